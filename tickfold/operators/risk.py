@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickfold.functions.scalars import literal_of
+
 from tickfold.operators import stats
 
 
@@ -45,7 +47,7 @@ def normalize_losses(losses: DataFrame) -> DataFrame:
     loss; otherwise every loss is shifted by ``|m| + 1`` so the smallest
     becomes 1. ``m`` is a scalar subquery, not a one-partition window.
     """
-    m = losses.select(F.min("avg_loss")).scalar()
+    m = literal_of(losses.select(F.min("avg_loss")))
     shift = F.when(m > 0, F.lit(0.0)).otherwise(F.abs(m) + F.lit(1.0))
     return losses.select("symbol", "avg_loss", (F.col("avg_loss") + shift).alias("risk"))
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickfold.functions.scalars import literal_of
+
 from tickfold.functions.hashing import seeded_hash, uniform_index
 
 # Symbols are spread over this many hash buckets to number them 0..N-1
@@ -51,7 +53,7 @@ def sample_pool(spark: SparkSession, universe: DataFrame, pool_size: int, seed:
     if pool_size < 1:
         raise ValueError("pool_size must be at least 1")
     indexed = dense_index(universe.select("symbol").distinct(), "symbol")
-    n = indexed.select(F.count(F.lit(1))).scalar()
+    n = literal_of(indexed.select(F.count(F.lit(1))))
     draws = spark.range(1, pool_size + 1).select(F.col("id").alias("draw"))
     picks = draws.select("draw", uniform_index(seed, "pool", n, F.col("draw")).alias("idx"))
     return picks.join(indexed, "idx").select("draw", "symbol")
@@ -126,7 +128,7 @@ def sample_baskets(
     numbered = dense_index(quotes.select("trade_date", "symbol"), "symbol", ["trade_date"])
     per_day = quotes.groupBy("trade_date").agg(F.count(F.lit(1)).alias("q"))
     run_days = per_day.select(
-        "trade_date", "q", F.explode(F.sequence(F.lit(1), F.lit(runs))).cast("long").alias("run_id")
+        "trade_date", "q", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(runs).cast("long"))).alias("run_id")
     )
     span = max_size - min_size + 1
     keys = [F.col("run_id"), F.col("trade_date")]
