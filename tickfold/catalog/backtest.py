@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tickfold.functions.scalars import literal_of
 
 from tickfold.catalog import common as c
+from tickfold.catalog import sampling as csa
 from tickfold.catalog import stats as cst
 from tickfold.operators import cleaning, risk, sampling, selection, calendar
 from tickfold.plans import backtest
@@ -52,13 +53,18 @@ def initial_allocation(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def replay_sql(on_missing: str = c.ON_MISSING) -> str:
-    """The single-portfolio replay as a recursive query, one day per step."""
+def replay_sql(select: str, on_missing: str = c.ON_MISSING, start=c.START, end=c.END) -> str:
+    """The single-portfolio replay as a recursive query, one day per step.
+
+    ``h(day_no, symbol, shares, close)`` holds every symbol's shares after
+    trading (0 when not held) and its mark; ``g`` is the day grid of quotes,
+    p75 and weights; ``days`` numbers the trading days. ``select`` reads them.
+    """
     drop = "TRUE" if on_missing == "drop" else "FALSE"
     return f"""
 WITH RECURSIVE
-w AS ({_WEIGHTS_SQL}),
-cal AS ({c.trading_days_sql(c.START, c.END)}),
+w AS (SELECT * FROM ({_WEIGHTS_SQL}) WHERE trade_date BETWEEN {c.sql_date(start)} AND {c.sql_date(end)}),
+cal AS ({c.trading_days_sql(start, end)}),
 days AS (SELECT trade_date, row_number() OVER (ORDER BY trade_date) AS day_no
          FROM cal WHERE trade_date >= (SELECT min(trade_date) FROM w)),
 syms AS (SELECT DISTINCT symbol FROM w),
@@ -74,13 +80,21 @@ h(day_no, symbol, shares, close) AS (
          + coalesce(g.weight / g.close, 0.0)
            * sum(CASE WHEN g.close > g.p75 THEN h.shares * g.close ELSE 0.0 END) OVER (),
          CASE WHEN {drop} THEN g.close ELSE coalesce(g.close, h.close) END
-  FROM h JOIN g ON g.symbol = h.symbol AND g.day_no = h.day_no + 1)
-SELECT d.trade_date, h.symbol, h.close, h.shares FROM h JOIN days d USING (day_no) WHERE h.shares > 0
+  FROM h JOIN g ON g.symbol = h.symbol AND g.day_no = h.day_no + 1),
+held AS (SELECT d.trade_date, g.symbol, g.day_no, g.close AS qclose, g.p75, g.weight,
+                hp.shares AS prev_shares, hp.close AS prev_close
+         FROM h hp JOIN g ON g.symbol = hp.symbol AND g.day_no = hp.day_no + 1
+         JOIN days d ON d.day_no = g.day_no
+         WHERE hp.shares > 0)
+{select}
 """
 
 
+_HOLDINGS_SELECT = "SELECT d.trade_date, h.symbol, h.close, h.shares FROM h JOIN days d USING (day_no) WHERE h.shares > 0"
+
+
 BACKTEST_HOLDINGS_SQL = f"""
-SELECT trade_date, symbol, close, {R('shares')} AS shares FROM ({replay_sql()})
+SELECT trade_date, symbol, close, {R('shares')} AS shares FROM ({replay_sql(_HOLDINGS_SELECT)})
 """
 
 
@@ -92,9 +106,32 @@ def backtest_holdings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 BACKTEST_VALUATIONS_SQL = f"""
-SELECT trade_date, {R('sum(shares * close)')} AS value FROM ({replay_sql()}) GROUP BY trade_date
+SELECT trade_date, {R('sum(shares * close)')} AS value FROM ({replay_sql(_HOLDINGS_SELECT)}) GROUP BY trade_date
 """
 
+_DROP = "TRUE" if c.ON_MISSING == "drop" else "FALSE"
+
+SELL_POSITIONS_SQL = replay_sql(f"""
+SELECT trade_date, symbol,
+       CASE WHEN {_DROP} THEN qclose ELSE coalesce(qclose, prev_close) END AS close,
+       {R('prev_shares')} AS shares, qclose IS NOT NULL AS quoted, coalesce(qclose > p75, false) AS sell
+FROM held WHERE NOT {_DROP} OR qclose IS NOT NULL
+""")
+
+_PROCEEDS = "SELECT trade_date, sum(CASE WHEN qclose > p75 THEN prev_shares * qclose ELSE 0.0 END) AS cash FROM held GROUP BY trade_date"
+
+SALE_PROCEEDS_SQL = replay_sql(f"SELECT trade_date, {R('cash')} AS cash FROM ({_PROCEEDS})")
+
+REINVEST_SQL = replay_sql(f"""
+SELECT w.trade_date, w.symbol, w.close, {R('w.weight * p.cash / w.close')} AS bought
+FROM ({_PROCEEDS}) p JOIN w USING (trade_date) WHERE p.cash > 0
+""")
+
+REBALANCE_DAY_SQL = replay_sql(f"""
+SELECT h.symbol, h.close, {R('h.shares')} AS shares FROM h JOIN days d USING (day_no)
+WHERE h.shares > 0 AND d.trade_date = {c.sql_date(c.REBALANCE_DAY)}
+""")
+
 
 def backtest_valuations(spark: SparkSession, folder: str) -> DataFrame:
     return _single(spark, folder).valuations().select("trade_date", c.rounded("value").alias("value"))
@@ -132,6 +169,16 @@ def rebalance_day(spark: SparkSession, folder: str) -> DataFrame:
     return merged.where(F.col("shares") > 0).select("symbol", "close", c.rounded("shares").alias("shares"))
 
 
+HOLDING_EXPOSURE_SQL = replay_sql(f"""
+SELECT hd.trade_date, x.exchange, {R('sum(hd.shares * hd.close)')} AS value,
+       {R('sum(hd.shares * hd.close) / max(t.total)')} AS share
+FROM ({_HOLDINGS_SELECT}) hd LEFT JOIN ({cst.SYMBOL_EXCHANGE_SQL}) x USING (symbol)
+JOIN (SELECT trade_date, sum(shares * close) AS total FROM ({_HOLDINGS_SELECT}) GROUP BY trade_date) t
+  USING (trade_date)
+GROUP BY hd.trade_date, x.exchange
+""")
+
+
 def holding_exposure_by_exchange(spark: SparkSession, folder: str) -> DataFrame:
     """Share of each day's portfolio value per listing exchange."""
     rep = _single(spark, folder)
@@ -145,6 +192,12 @@ def holding_exposure_by_exchange(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+EXTEND_BACKTEST_SQL = replay_sql(f"""
+SELECT trade_date, symbol, close, {R('shares')} AS shares FROM ({_HOLDINGS_SELECT})
+WHERE trade_date > {c.sql_date(c.EXTEND_END1)}
+""")
+
+
 def extend_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Extend the default backtest stored up to ``EXTEND_END1`` to ``END``.
 
@@ -167,48 +220,13 @@ def extend_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return ext.holdings().select("trade_date", "symbol", "close", c.rounded("shares").alias("shares"))
 
 
-# Sampling and many-run queries: rows depend on the seed, not fixed.
-
-
-def sample_pool(spark: SparkSession, folder: str) -> DataFrame:
-    return sampling.sample_pool(spark, c.clean(spark, folder), c.POOL_SIZE, c.SEED)
-
-
-def sample_observations(spark: SparkSession, folder: str) -> DataFrame:
-    return sampling.sample_observations(c.clean(spark, folder), c.SAMPLE_SIZE, c.SEED)
-
-
-def sample_anchor(spark: SparkSession, folder: str) -> DataFrame:
-    return sampling.sample_anchor(c.clean(spark, folder), c.SEED)
-
-
-def _pool_quotes(spark: SparkSession, folder: str):
-    prices = c.clean(spark, folder)
-    pool = sampling.sample_pool(spark, prices, c.POOL_SIZE, c.SEED)
-    pooled = selection.restrict_to_pool(prices, pool)
-    quotes = calendar.trading_day_quotes(pooled, c.holidays(spark, folder), c.START, c.END)
-    return pooled, quotes
-
-
-def sample_baskets(spark: SparkSession, folder: str) -> DataFrame:
-    _, quotes = _pool_quotes(spark, folder)
-    return sampling.sample_baskets(spark, quotes, c.RUNS, c.SEED)
-
-
-def restrict_to_pool(spark: SparkSession, folder: str) -> DataFrame:
-    prices = c.clean(spark, folder)
-    pool = sampling.sample_pool(spark, prices, c.POOL_SIZE, c.SEED)
-    return selection.restrict_to_pool(prices, pool)
-
-
-def symbol_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return risk.symbol_profile(c.clean(spark, folder), c.SAMPLE_SIZE, c.SEED)
+# Many-run queries: values depend on the seeded draws.
 
 
 def _runs(spark: SparkSession, folder: str):
     from tickfold.operators import signals
 
-    pooled, quotes = _pool_quotes(spark, folder)
+    pooled, quotes = csa.pool_quotes(spark, folder)
     profile = risk.symbol_profile(pooled, c.SAMPLE_SIZE, c.SEED)
     enriched = signals.enrich_quotes(quotes, profile)
     return backtest.many_runs(

@@ -23,7 +23,7 @@ CUTOFF = dt.date(2022, 1, 1)         # point-in-time profile cutoff
 AS_OF = dt.datetime(2027, 1, 5)      # moment for the as-of rebuild
 REBALANCE_DAY = dt.date(2022, 6, 15) # day shown by the one-day trading step
 EXTEND_END1 = dt.date(2022, 6, 30)   # stored backtest end before extension
-WATCH_LIST = ["OZOOI", "QTKDP", "QTKDP ", "YGEKT", "OZOOI", "NOTLISTED"]
+ABSENT_SYMBOL = "NOT-LISTED"         # a watch-list name no ticker can have
 
 
 def price_bars(spark: SparkSession, folder: str) -> DataFrame:

@@ -117,17 +117,6 @@ def prices_in_range(spark: SparkSession, folder: str) -> DataFrame:
     return selection.prices_in_range(c.clean(spark, folder), c.START, c.END)
 
 
-PRICES_FOR_SYMBOLS_SQL = f"""
-SELECT * FROM ({CLEAN_PRICES_SQL})
-WHERE symbol IN ({", ".join("'" + s + "'" for s in c.WATCH_LIST)})
-"""
-
-
-def prices_for_symbols(spark: SparkSession, folder: str) -> DataFrame:
-    """History of the default watch list (repeats and unknown names included)."""
-    return selection.prices_for_symbols(spark, c.clean(spark, folder), c.WATCH_LIST)
-
-
 def approx_universe_size(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct symbols per exchange and month of valid lines."""
     valid = cleaning.valid_lines(c.price_bars(spark, folder))

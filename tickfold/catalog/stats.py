@@ -130,12 +130,12 @@ FROM ({_PROFILE_RAW_SQL})
 """
 
 
-def _rounded_profile(df: DataFrame) -> DataFrame:
+def rounded_profile(df: DataFrame) -> DataFrame:
     return df.withColumns({k: c.rounded(k) for k in ["avg_close", "avg_loss", "risk"] if k in df.columns})
 
 
 def full_history_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return _rounded_profile(risk.full_history_profile(c.clean(spark, folder)))
+    return rounded_profile(risk.full_history_profile(c.clean(spark, folder)))
 
 
 def enriched(spark: SparkSession, folder: str, start=c.START, end=c.END) -> DataFrame:
@@ -159,7 +159,7 @@ FROM ({ENRICHED_RAW_SQL})
 
 
 def enrich_quotes(spark: SparkSession, folder: str) -> DataFrame:
-    return _rounded_profile(enriched(spark, folder))
+    return rounded_profile(enriched(spark, folder))
 
 
 SELL_SIGNAL_DAYS_SQL = f"""

@@ -31,7 +31,7 @@ def dense_index(
     on the data, not on partitioning.
     """
     groups = list(groups or [])
-    b = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).alias("bucket")
+    b = F.pmod(seeded_hash(0, "bucket", F.col(key)), F.lit(buckets)).alias("bucket")
     tagged = keys.select(*groups, key, b)
     sizes = tagged.groupBy(*groups, "bucket").agg(F.count(F.lit(1)).alias("size"))
     before = Window.partitionBy(*groups).orderBy("bucket") if groups else Window.orderBy("bucket")
