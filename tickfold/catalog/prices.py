@@ -7,15 +7,11 @@ from pyspark.sql import functions as F
 
 from tickfold.catalog import common as c
 from tickfold.operators import cleaning, selection, stats
+from tickfold.sources import store, tables
 
 CLEAN_PRICES_SQL = c.CLEAN_PRICES_SQL
 
 
-def load_prices(spark: SparkSession, folder: str) -> DataFrame:
-    """One validated close per symbol and date, the latest delivery winning."""
-    return c.clean(spark, folder)
-
-
 QUARANTINE_SQL = """
 SELECT "timestamp", symbol, close, exchange, received_at, source_file,
   CASE WHEN "timestamp" IS NULL THEN 'null_timestamp'
@@ -28,24 +24,11 @@ WHERE "timestamp" IS NULL OR symbol IS NULL OR close IS NULL OR NOT isfinite(clo
 """
 
 
-def quarantine_prices(spark: SparkSession, folder: str) -> DataFrame:
-    """Every rejected price line with the first check it fails."""
-    return cleaning.quarantine(c.price_bars(spark, folder))
-
-
 ALL_LINES = "(SELECT * FROM price_bars UNION ALL SELECT * FROM price_updates)"
 
 MERGED_PRICES_SQL = c.clean_prices_sql(ALL_LINES)
 
 
-def merge_price_updates(spark: SparkSession, folder: str) -> DataFrame:
-    """The clean table after upserting the revision deliveries."""
-    stored = cleaning.clean_prices_stored(c.price_bars(spark, folder))
-    return cleaning.merge_updates(stored, c.price_updates(spark, folder)).select(
-        "symbol", "trade_date", "close"
-    )
-
-
 PRICES_AS_OF_SQL = c.clean_prices_sql(
     ALL_LINES, f"received_at <= TIMESTAMP '{c.AS_OF.isoformat(sep=' ')}'"
 )
@@ -121,3 +104,86 @@ def approx_universe_size(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct symbols per exchange and month of valid lines."""
     valid = cleaning.valid_lines(c.price_bars(spark, folder))
     return stats.approx_universe_size(valid)
+
+
+# Jobs that write: the load, the quarantine, the merge and the stream.
+# Each call works in a fresh folder under the session's shared work folder.
+
+
+def _job_folder(spark: SparkSession, name: str) -> str:
+    import uuid
+
+    from tickfold.session import work_path
+
+    return work_path(spark, name, uuid.uuid4().hex)
+
+
+def load_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Load ``price_bars`` into a stored clean table (invalid lines to the
+    quarantine, one row per key checked before publishing) and read it back."""
+    work = _job_folder(spark, "load_prices")
+    store.load_lines(spark, c.price_bars(spark, folder), f"{work}/clean_prices", f"{work}/quarantine", "price_bars")
+    return store.read_clean(spark, f"{work}/clean_prices")
+
+
+def quarantine_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the rejected lines of ``price_bars`` with their reasons and read them back."""
+    work = _job_folder(spark, "quarantine_prices")
+    store.write_quarantine(c.price_bars(spark, folder), f"{work}/quarantine", "price_bars")
+    return store.read_quarantine(spark, f"{work}/quarantine", "price_bars").drop("batch")
+
+
+def merge_price_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Load ``price_bars``, then upsert the ``price_updates`` delivery in place."""
+    work = _job_folder(spark, "merge_price_updates")
+    table, quarantine = f"{work}/clean_prices", f"{work}/quarantine"
+    store.load_lines(spark, c.price_bars(spark, folder), table, quarantine, "price_bars")
+    store.load_lines(spark, c.price_updates(spark, folder), table, quarantine, "price_updates")
+    return store.read_clean(spark, table)
+
+
+STREAM_PRICE_INGEST_SQL = MERGED_PRICES_SQL
+
+
+def stream_price_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Load ``price_bars``, then ingest ``price_updates`` as a file stream
+    until it is drained, and read the resulting clean table."""
+    from tickfold.streaming import ingest
+
+    work = _job_folder(spark, "stream_price_ingest")
+    table, quarantine = f"{work}/clean_prices", f"{work}/quarantine"
+    store.load_lines(spark, c.price_bars(spark, folder), table, quarantine, "price_bars")
+    ingest.ingest_price_stream(
+        spark, tables.table_path(folder, "price_updates"), table, quarantine, f"{work}/checkpoint"
+    )
+    return store.read_clean(spark, table)
+
+
+STREAM_SELL_SIGNALS_SQL = f"""
+WITH m AS ({MERGED_PRICES_SQL}),
+u AS (SELECT DISTINCT symbol, CAST("timestamp" AS DATE) AS trade_date FROM price_updates
+      WHERE "timestamp" IS NOT NULL AND symbol IS NOT NULL AND close IS NOT NULL
+        AND isfinite(close) AND close > 0),
+p AS (SELECT symbol, quantile_disc(close, 0.75) AS p75 FROM ({CLEAN_PRICES_SQL}) GROUP BY symbol)
+SELECT m.symbol, m.trade_date, m.close, p.p75, coalesce(m.close > p.p75, false) AS sell
+FROM m JOIN u USING (symbol, trade_date) LEFT JOIN p USING (symbol)
+WHERE isodow(m.trade_date) < 6
+  AND m.trade_date NOT IN (SELECT holiday FROM market_holidays WHERE holiday IS NOT NULL)
+"""
+
+
+def stream_sell_signals(spark: SparkSession, folder: str) -> DataFrame:
+    """Store each symbol's whole-history p75 of ``price_bars``, then stream
+    ``price_updates`` and keep a signal per touched trading-day key."""
+    from tickfold.streaming import ingest
+
+    work = _job_folder(spark, "stream_sell_signals")
+    table, quarantine = f"{work}/clean_prices", f"{work}/quarantine"
+    bars = c.price_bars(spark, folder)
+    store.load_lines(spark, bars, table, quarantine, "price_bars")
+    stats.close_quantiles(store.read_clean(spark, table), {"p75": 0.75}).write.parquet(f"{work}/p75")
+    ingest.stream_sell_signals(
+        spark, tables.table_path(folder, "price_updates"), table, quarantine, f"{work}/signals",
+        spark.read.parquet(f"{work}/p75"), c.holidays(spark, folder), f"{work}/checkpoint",
+    )
+    return ingest.read_signals(spark, f"{work}/signals")
