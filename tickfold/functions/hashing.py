@@ -14,13 +14,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def seeded_hash(seed: int, tag: str, *keys: Column) -> Column:
-    """Non-negative 60-bit hash of (seed, tag, keys)."""
-    text = F.concat_ws("|", F.lit(str(int(seed))), F.lit(tag), *[k.cast("string") for k in keys])
+def seed_column(seed: int | Column) -> Column:
+    """A seed given as a number, or a column holding one seed per row."""
+    return seed.cast("long").cast("string") if isinstance(seed, Column) else F.lit(str(int(seed)))
+
+
+def seeded_hash(seed: int | Column, tag: str, *keys: Column) -> Column:
+    """Non-negative 60-bit hash of (seed, tag, keys); ``seed`` may be a column."""
+    text = F.concat_ws("|", seed_column(seed), F.lit(tag), *[k.cast("string") for k in keys])
     return F.conv(F.substring(F.md5(text), 1, 15), 16, 10).cast("long")
 
 
-def uniform_index(seed: int, tag: str, n: Column, *keys: Column) -> Column:
+def uniform_index(seed: int | Column, tag: str, n: Column, *keys: Column) -> Column:
     """A uniform integer in ``[0, n)`` for each row."""
     return F.pmod(seeded_hash(seed, tag, *keys), n)
 

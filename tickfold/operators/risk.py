@@ -10,24 +10,26 @@ from tickfold.functions.scalars import literal_of
 from tickfold.operators import stats
 
 
-def average_loss(observations: DataFrame, anchors: DataFrame) -> DataFrame:
+def average_loss(observations: DataFrame, anchors: DataFrame, group: list[str] | None = None) -> DataFrame:
     """Mean price drop between each observation and its symbol's anchor.
 
     For an observation (d, c) and anchor (d0, c0) the loss is ``c - c0`` when
     ``d < d0`` and ``c0 - c`` otherwise: the earlier price minus the later,
     positive when the price fell. Repeated observations all count. The
-    anchors table has one row per symbol, so the join never multiplies rows.
+    anchors table has one row per symbol (and group), so the join never
+    multiplies rows.
     """
+    group = list(group or [])
     a = anchors.select(
-        "symbol", F.col("trade_date").alias("d0"), F.col("close").alias("c0")
+        *group, "symbol", F.col("trade_date").alias("d0"), F.col("close").alias("c0")
     )
     loss = F.when(
         F.col("trade_date") < F.col("d0"), F.col("close") - F.col("c0")
     ).otherwise(F.col("c0") - F.col("close"))
     return (
-        observations.select("symbol", "trade_date", "close")
-        .join(a, "symbol")
-        .groupBy("symbol")
+        observations.select(*group, "symbol", "trade_date", "close")
+        .join(a, [*group, "symbol"])
+        .groupBy(*group, "symbol")
         .agg(F.avg(loss).alias("avg_loss"))
     )
 
@@ -40,16 +42,24 @@ def latest_rows(prices: DataFrame) -> DataFrame:
     )
 
 
-def normalize_losses(losses: DataFrame) -> DataFrame:
+def normalize_losses(losses: DataFrame, group: list[str] | None = None) -> DataFrame:
     """Shift losses so that risk is positive.
 
-    With ``m`` the smallest loss over all symbols: if ``m > 0`` risk is the
-    loss; otherwise every loss is shifted by ``|m| + 1`` so the smallest
-    becomes 1. ``m`` is a scalar subquery, not a one-partition window.
+    With ``m`` the smallest loss over all symbols (of the group): if
+    ``m > 0`` risk is the loss; otherwise every loss is shifted by
+    ``|m| + 1`` so the smallest becomes 1. Without a group ``m`` is computed
+    once and put into the plan as a constant; with one, a grouped minimum is
+    joined back - never a one-partition window.
     """
-    m = literal_of(losses.select(F.min("avg_loss")))
+    group = list(group or [])
+    if group:
+        mins = losses.groupBy(*group).agg(F.min("avg_loss").alias("_m"))
+        losses = losses.join(mins, group)
+        m = F.col("_m")
+    else:
+        m = literal_of(losses.select(F.min("avg_loss")))
     shift = F.when(m > 0, F.lit(0.0)).otherwise(F.abs(m) + F.lit(1.0))
-    return losses.select("symbol", "avg_loss", (F.col("avg_loss") + shift).alias("risk"))
+    return losses.select(*group, "symbol", "avg_loss", (F.col("avg_loss") + shift).alias("risk"))
 
 
 PROFILE_COLUMNS = [

@@ -7,7 +7,7 @@ the same rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickfold.functions.scalars import literal_of
@@ -59,33 +59,50 @@ def sample_pool(spark: SparkSession, universe: DataFrame, pool_size: int, seed:
     return picks.join(indexed, "idx").select("draw", "symbol")
 
 
-def sample_observations(prices: DataFrame, k: int, seed: int) -> DataFrame:
-    """Up to ``k`` rows per symbol, uniformly without replacement.
+def sample_observations(prices: DataFrame, k, seed, group: list[str] | None = None) -> DataFrame:
+    """Up to ``k`` rows per symbol (and group), uniformly without replacement.
 
     Rows are ranked by a seeded hash within their symbol and the first ``k``
-    kept; Spark applies the limit per group before the shuffle, so a symbol
-    with a huge history ships at most ``k`` rows per map task.
+    kept. ``k`` and ``seed`` are numbers or columns of ``prices`` (one value
+    per group). The window holds one symbol's history, which has at most one
+    row per date, so it is bounded by the length of the calendar.
     """
-    if k < 1:
+    group = list(group or [])
+    if not isinstance(k, Column) and k < 1:
         raise ValueError("sample size must be at least 1")
+    limit = k if isinstance(k, Column) else F.lit(int(k))
     h = seeded_hash(seed, "obs", F.col("symbol"), F.col("trade_date"))
-    w = Window.partitionBy("symbol").orderBy(h, F.col("trade_date"))
+    w = Window.partitionBy(*group, "symbol").orderBy(h, F.col("trade_date"))
     return (
         prices.withColumn("rn", F.row_number().over(w))
-        .where(F.col("rn") <= k)
+        .where(F.col("rn") <= limit)
         .drop("rn")
     )
 
 
-def sample_anchor(prices: DataFrame, seed: int) -> DataFrame:
-    """One uniformly chosen row per symbol, independent of the observations."""
+def sample_anchor(prices: DataFrame, seed, group: list[str] | None = None) -> DataFrame:
+    """One uniformly chosen row per symbol (and group), independent of the
+    observations. A partially aggregated minimum over a hash."""
+    group = list(group or [])
     h = seeded_hash(seed, "anchor", F.col("symbol"), F.col("trade_date"))
     pick = F.min(F.struct(h.alias("h"), F.col("trade_date"), F.col("close"))).alias("a")
-    return prices.groupBy("symbol").agg(pick).select(
-        "symbol", F.col("a.trade_date").alias("trade_date"), F.col("a.close").alias("close")
+    return prices.groupBy(*group, "symbol").agg(pick).select(
+        *group, "symbol", F.col("a.trade_date").alias("trade_date"), F.col("a.close").alias("close")
     )
 
 
+def draw_pools(spark: SparkSession, universe: DataFrame, settings: DataFrame, group: list[str]) -> DataFrame:
+    """Pools for many backtests: ``settings`` has ``*group, pool_size, seed``;
+    each group gets draws 1..pool_size exactly as ``sample_pool`` draws them."""
+    indexed = dense_index(universe.select("symbol").distinct(), "symbol")
+    n = literal_of(indexed.select(F.count(F.lit(1))))
+    draws = settings.select(
+        *group, "seed", F.explode(F.sequence(F.lit(1).cast("long"), F.col("pool_size").cast("long"))).alias("draw")
+    )
+    picks = draws.select(*group, "draw", uniform_index(F.col("seed"), "pool", n, F.col("draw")).alias("idx"))
+    return picks.join(indexed, "idx").select(*group, "draw", "symbol")
+
+
 def _floyd_subset(q, m, key_cols, seed: int):
     """Floyd's algorithm: ``m`` distinct uniform indices in ``[0, q)``.
 
@@ -113,28 +130,46 @@ def sample_baskets(
     min_size: int = 3,
     max_size: int = 6,
 ) -> DataFrame:
-    """Each run's purchase basket on each quoted day.
-
-    The size is uniform over ``min_size..max_size``, then that many distinct
-    quoted symbols are drawn (all of them if fewer are quoted). Baskets are
-    drawn as index sets per (run, day) with Floyd's algorithm and resolved by
-    an equi-join to the day's numbered quotes, so quotes are never copied
-    once per run.
-    """
+    """Each run's purchase basket on each quoted day (one set of settings)."""
     if runs < 1:
         raise ValueError("runs must be at least 1")
     if not 1 <= min_size <= max_size:
         raise ValueError("need 1 <= min_size <= max_size")
-    numbered = dense_index(quotes.select("trade_date", "symbol"), "symbol", ["trade_date"])
-    per_day = quotes.groupBy("trade_date").agg(F.count(F.lit(1)).alias("q"))
+    settings = {"runs": runs, "seed": seed, "min_size": min_size, "max_size": max_size}
+    return draw_baskets(quotes, {k: F.lit(v).cast("long") for k, v in settings.items()})
+
+
+def draw_baskets(quotes: DataFrame, settings, group: list[str] | None = None) -> DataFrame:
+    """Baskets for many backtests at once.
+
+    ``quotes`` has ``*group, trade_date, symbol``. ``settings`` gives each
+    group's ``runs, seed, min_size, max_size``: either a DataFrame keyed by
+    ``group`` or a dict of literal columns. For each group, run 1..runs and
+    quoted day, a size is drawn uniformly from min_size..max_size, then that
+    many distinct quoted symbols (all of them if fewer are quoted).
+
+    Baskets are drawn as index sets per (run, day) with Floyd's algorithm -
+    at most max_size hash draws each - and resolved by an equi-join to the
+    day's numbered quotes, so quotes are never copied once per run and no
+    run-day ever materialises its whole cross-section.
+    """
+    group = list(group or [])
+    numbered = dense_index(quotes.select(*group, "trade_date", "symbol"), "symbol", [*group, "trade_date"])
+    per_day = quotes.groupBy(*group, "trade_date").agg(F.count(F.lit(1)).alias("q"))
+    if isinstance(settings, DataFrame):
+        per_day = per_day.join(settings.select(*group, "runs", "seed", "min_size", "max_size"), group)
+    else:
+        per_day = per_day.withColumns(settings)
     run_days = per_day.select(
-        "trade_date", "q", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(runs).cast("long"))).alias("run_id")
+        *group, "trade_date", "q", "seed", "min_size", "max_size",
+        F.explode(F.sequence(F.lit(1).cast("long"), F.col("runs").cast("long"))).alias("run_id"),
     )
-    span = max_size - min_size + 1
+    seed = F.col("seed")
     keys = [F.col("run_id"), F.col("trade_date")]
-    size = F.lit(min_size) + uniform_index(seed, "size", F.lit(span), *keys)
+    span = F.col("max_size") - F.col("min_size") + F.lit(1)
+    size = F.col("min_size") + uniform_index(seed, "size", span, *keys)
     m = F.least(size, F.col("q"))
     picks = run_days.select(
-        "run_id", "trade_date", F.explode(_floyd_subset(F.col("q"), m, keys, seed)).alias("idx")
+        *group, "run_id", "trade_date", F.explode(_floyd_subset(F.col("q"), m, keys, seed)).alias("idx")
     )
-    return picks.join(numbered, ["trade_date", "idx"]).select("run_id", "trade_date", "symbol")
+    return picks.join(numbered, [*group, "trade_date", "idx"]).select(*group, "run_id", "trade_date", "symbol")

@@ -44,6 +44,7 @@ from tickfold.functions.scalars import literal_of
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from tickfold.operators import calendar, risk, sampling
+from tickfold.session import cut
 
 ON_MISSING = ("carry", "drop")
 
@@ -242,6 +243,7 @@ def replay(
         }
     )
 
+    grid = cut(grid)
     kernel = grid.where((F.col("b") > 0) & F.col("next_reset.sale")).groupBy(
         *keys, F.col("next_reset.e").alias("e"), F.col("day_no").alias("j")
     ).agg(F.sum(F.col("next_reset.c") * F.col("b")).alias("k"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit these jobs at any scale: adaptive execution re-plans
 # joins and partition counts from measured sizes and splits skewed joins.
@@ -37,3 +37,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared work folder."""
     return "/".join([checkpoint_dir(spark), *parts])
+
+
+def cut(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` as a reliable checkpoint in the shared folder and
+    return it with a fresh, short lineage. Used where a plan would otherwise
+    repeat a large subplan many times; a lost executor recomputes nothing
+    before the checkpoint."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
