@@ -16,7 +16,7 @@ from tickfold.catalog import common as c
 from tickfold.catalog import sampling as csa
 from tickfold.catalog import stats as cst
 from tickfold.operators import cleaning, risk, sampling, selection, calendar
-from tickfold.plans import backtest
+from tickfold.plans import backtest, jobs
 
 R = c.sql_rounded
 HOLIDAY_SET = cst.HOLIDAY_SET
@@ -98,11 +98,28 @@ SELECT trade_date, symbol, close, {R('shares')} AS shares FROM ({replay_sql(_HOL
 """
 
 
+def _folder(spark: SparkSession, name: str) -> str:
+    import uuid
+
+    from tickfold.session import work_path
+
+    return work_path(spark, name, uuid.uuid4().hex)
+
+
+def stored_single(spark: SparkSession, folder: str) -> str:
+    """Replay the default single-portfolio backtest and store its holdings and
+    valuations partitioned by trade date; returns the output folder. Start
+    after end and a range without trading days are rejected before any
+    price work."""
+    work = _folder(spark, "backtest")
+    jobs.write_backtest(work, _single(spark, folder).holdings())
+    return work
+
+
 def backtest_holdings(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily holdings of the default single-portfolio backtest."""
-    return _single(spark, folder).holdings().select(
-        "trade_date", "symbol", "close", c.rounded("shares").alias("shares")
-    )
+    """Daily holdings of the default single-portfolio backtest, as stored."""
+    stored = spark.read.schema(jobs.STORED_HOLDING).parquet(f"{stored_single(spark, folder)}/holdings")
+    return stored.select("trade_date", "symbol", "close", c.rounded("shares").alias("shares"))
 
 
 BACKTEST_VALUATIONS_SQL = f"""
@@ -134,7 +151,10 @@ WHERE h.shares > 0 AND d.trade_date = {c.sql_date(c.REBALANCE_DAY)}
 
 
 def backtest_valuations(spark: SparkSession, folder: str) -> DataFrame:
-    return _single(spark, folder).valuations().select("trade_date", c.rounded("value").alias("value"))
+    """Daily value of the default single-portfolio backtest, as stored beside
+    its holdings."""
+    stored = spark.read.schema(jobs.STORED_VALUATION).parquet(f"{stored_single(spark, folder)}/valuations")
+    return stored.select("trade_date", c.rounded("value").alias("value"))
 
 
 def sell_positions(spark: SparkSession, folder: str) -> DataFrame:
@@ -199,25 +219,19 @@ WHERE trade_date > {c.sql_date(c.EXTEND_END1)}
 
 
 def extend_backtest(spark: SparkSession, folder: str) -> DataFrame:
-    """Extend the default backtest stored up to ``EXTEND_END1`` to ``END``.
-
-    The first part is replayed and written as the stored table a production
-    run would have left; the extension reads it back and computes only the
-    later days from its last positions.
-    """
-    import uuid
-
-    from tickfold.plans import jobs
-    from tickfold.session import work_path
-
-    path = work_path(spark, "extend_backtest", uuid.uuid4().hex, "holdings")
-    _single(spark, folder, c.START, c.EXTEND_END1).holdings().write.parquet(path)
-    stored = spark.read.parquet(path)
-    ext = jobs.extend_holdings(
-        spark, stored, cst.enriched(spark, folder, c.START, c.END), c.holidays(spark, folder),
-        c.END, c.ON_MISSING,
+    """Store the default backtest up to ``EXTEND_END1``, extend it in two
+    daily-production steps to ``EXTEND_MID`` and ``END``, and return the
+    appended holdings (days after ``EXTEND_END1``)."""
+    work = _folder(spark, "extend_backtest")
+    holidays = c.holidays(spark, folder)
+    jobs.write_backtest(work, _single(spark, folder, c.START, c.EXTEND_END1).holdings())
+    enriched = cst.enriched(spark, folder, c.START, c.END)
+    for step_end in (c.EXTEND_MID, c.END):
+        jobs.extend_stored_backtest(spark, work, enriched, holidays, step_end, c.ON_MISSING)
+    stored = spark.read.schema(jobs.STORED_HOLDING).parquet(f"{work}/holdings")
+    return stored.where(F.col("trade_date") > F.lit(c.EXTEND_END1)).select(
+        "trade_date", "symbol", "close", c.rounded("shares").alias("shares")
     )
-    return ext.holdings().select("trade_date", "symbol", "close", c.rounded("shares").alias("shares"))
 
 
 # Many-run queries: values depend on the seeded draws.
@@ -235,8 +249,17 @@ def _runs(spark: SparkSession, folder: str):
 
 
 def backtest_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """Value curves of the default runs."""
-    return _runs(spark, folder).valuations().select("run_id", "trade_date", "value")
+    """Value curves of the default runs. Holdings are written partitioned by
+    run and date and valuations by run, into a new folder (an existing one
+    is an error); the valuations are read back."""
+    from tickfold import schemas
+    from tickfold.sources import outputs
+
+    work = _folder(spark, "backtest_runs")
+    outputs.write_holdings(_runs(spark, folder).holdings(), f"{work}/holdings")
+    written = spark.read.schema(schemas.HOLDING).parquet(f"{work}/holdings")
+    outputs.write_valuations(backtest.portfolio_value(written), f"{work}/valuations")
+    return spark.read.schema(schemas.VALUATION).parquet(f"{work}/valuations").select("run_id", "trade_date", "value")
 
 
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
