@@ -24,6 +24,7 @@ AS_OF = dt.datetime(2027, 1, 5)      # moment for the as-of rebuild
 REBALANCE_DAY = dt.date(2022, 6, 15) # day shown by the one-day trading step
 EXTEND_END1 = dt.date(2022, 6, 30)   # stored backtest end before extension
 EXTEND_MID = dt.date(2022, 9, 30)    # end of the first extension step
+FORECAST_CUTOFF = dt.date(2024, 1, 1)  # forecast: fit before, predict from
 ABSENT_SYMBOL = "NOT-LISTED"         # a watch-list name no ticker can have
 
 
