@@ -237,15 +237,18 @@ def extend_backtest(spark: SparkSession, folder: str) -> DataFrame:
 # Many-run queries: values depend on the seeded draws.
 
 
-def _runs(spark: SparkSession, folder: str):
-    from tickfold.operators import signals
-
-    pooled, quotes = csa.pool_quotes(spark, folder)
-    profile = risk.symbol_profile(pooled, c.SAMPLE_SIZE, c.SEED)
-    enriched = signals.enrich_quotes(quotes, profile)
-    return backtest.many_runs(
-        spark, enriched, c.holidays(spark, folder), c.START, c.END, c.RUNS, c.SEED, c.FUND, c.ON_MISSING
-    )
+def _runs(spark: SparkSession, folder: str) -> backtest.Replay:
+    """The default runs: the default parameters as one request of a batch."""
+    from tickfold.catalog.jobs import parameter_request
+    from tickfold.operators import requests
+    from tickfold.plans import batch
+
+    prices, holidays = c.clean(spark, folder), c.holidays(spark, folder)
+    request = parameter_request(spark)
+    checks = requests.validate_requests(request, prices, holidays)
+    jobs.check_request(checks)
+    settings = batch.request_settings(requests.valid_requests(request, checks))
+    return batch.run_requests(spark, prices, holidays, settings)
 
 
 def backtest_runs(spark: SparkSession, folder: str) -> DataFrame:
@@ -256,7 +259,7 @@ def backtest_runs(spark: SparkSession, folder: str) -> DataFrame:
     from tickfold.sources import outputs
 
     work = _folder(spark, "backtest_runs")
-    outputs.write_holdings(_runs(spark, folder).holdings(), f"{work}/holdings")
+    outputs.write_holdings(_runs(spark, folder).holdings().drop("request_id"), f"{work}/holdings")
     written = spark.read.schema(schemas.HOLDING).parquet(f"{work}/holdings")
     outputs.write_valuations(backtest.portfolio_value(written), f"{work}/valuations")
     return spark.read.schema(schemas.VALUATION).parquet(f"{work}/valuations").select("run_id", "trade_date", "value")

@@ -313,48 +313,6 @@ def single_portfolio(
     return replay(enriched, days, buys, fund=fund, on_missing=on_missing)
 
 
-def first_day_weights(enriched: DataFrame, runs: int) -> DataFrame:
-    """Day-1 weights over every quoted symbol, repeated for runs 1..R."""
-    first = literal_of(enriched.select(F.min("trade_date")))
-    day1 = risk.loss_weights(
-        enriched.where(F.col("trade_date") == first).select("symbol", "trade_date", "risk"), ["trade_date"]
-    )
-    return day1.select(
-        F.explode(F.sequence(F.lit(1).cast("long"), F.lit(runs).cast("long"))).alias("run_id"), "trade_date", "symbol", "weight"
-    )
-
-
-def basket_weights(enriched: DataFrame, baskets: DataFrame) -> DataFrame:
-    """Risk weights within each run's basket, after the first day."""
-    first = literal_of(enriched.select(F.min("trade_date")))
-    picked = baskets.where(F.col("trade_date") > first).join(
-        enriched.select("symbol", "trade_date", "risk"), ["symbol", "trade_date"]
-    )
-    return risk.loss_weights(picked, ["run_id", "trade_date"]).select("run_id", "trade_date", "symbol", "weight")
-
-
-def many_runs(
-    spark: SparkSession,
-    enriched: DataFrame,
-    holidays: DataFrame,
-    start,
-    end,
-    runs: int,
-    seed: int,
-    fund: float = 1000.0,
-    on_missing: str = "carry",
-    min_size: int = 3,
-    max_size: int = 6,
-) -> Replay:
-    """Independent runs sharing quotes and profile, differing in baskets."""
-    days = replay_days(spark, enriched, holidays, start, end)
-    baskets = sampling.sample_baskets(
-        spark, enriched.select("symbol", "trade_date"), runs, seed, min_size, max_size
-    )
-    buys = first_day_weights(enriched, runs).unionByName(basket_weights(enriched, baskets))
-    return replay(enriched, days, buys, fund=fund, on_missing=on_missing)
-
-
 def run_summary(valuations: DataFrame) -> DataFrame:
     """Opening, closing, lowest and highest value and closing rank per run."""
     per_run = valuations.groupBy("run_id").agg(
