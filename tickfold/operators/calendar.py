@@ -12,6 +12,35 @@ from pyspark.sql import functions as F
 from tickfold.functions.dates import as_date, is_weekend
 
 
+# The built-in market holiday list used when no holiday table is given:
+# 2017-11-23 to 2019-09-02, as dates in order.
+DEFAULT_HOLIDAYS = [
+    "2017-11-23", "2017-12-25",
+    "2018-01-01", "2018-01-15", "2018-02-19", "2018-03-30", "2018-05-28",
+    "2018-07-04", "2018-09-03", "2018-11-22", "2018-12-05", "2018-12-25",
+    "2019-01-01", "2019-01-21", "2019-02-18", "2019-04-19", "2019-05-27",
+    "2019-07-04", "2019-09-02",
+]
+
+
+def default_holidays(spark: SparkSession) -> DataFrame:
+    """The built-in holiday list as a ``holiday, name`` table."""
+    return spark.createDataFrame(
+        [(as_date(d), None) for d in DEFAULT_HOLIDAYS], "holiday date, name string"
+    )
+
+
+def flag_holidays(df: DataFrame, holidays: DataFrame, col: str = "trade_date") -> DataFrame:
+    """Add ``is_weekend`` and ``is_holiday`` for the date column ``col``;
+    neither is ever null, and repeated holiday rows count once."""
+    hol = holiday_dates(holidays).select(F.col("holiday").alias(col), F.lit(True).alias("_h"))
+    return df.join(hol, col, "left").select(
+        *df.columns,
+        is_weekend(F.col(col)).alias("is_weekend"),
+        F.coalesce(F.col("_h"), F.lit(False)).alias("is_holiday"),
+    )
+
+
 def holiday_dates(holidays: DataFrame) -> DataFrame:
     """Distinct holiday dates; names and repeated rows do not matter."""
     return holidays.where(F.col("holiday").isNotNull()).select("holiday").distinct()
@@ -25,13 +54,7 @@ def is_trading_day(holidays: DataFrame, df: DataFrame, col: str = "trade_date")
 
 def day_flags(prices: DataFrame, holidays: DataFrame) -> DataFrame:
     """Each distinct priced date with its weekend and holiday flags."""
-    days = prices.select("trade_date").distinct()
-    hol = holiday_dates(holidays).select(F.col("holiday").alias("trade_date"), F.lit(True).alias("h"))
-    return days.join(hol, "trade_date", "left").select(
-        "trade_date",
-        is_weekend(F.col("trade_date")).alias("is_weekend"),
-        F.coalesce(F.col("h"), F.lit(False)).alias("is_holiday"),
-    )
+    return flag_holidays(prices.select("trade_date").distinct(), holidays)
 
 
 def check_range(start, end) -> tuple:

@@ -45,3 +45,25 @@ def symbol_coverage(prices: DataFrame) -> DataFrame:
         F.max("trade_date").alias("last_date"),
         F.count(F.lit(1)).alias("days"),
     )
+
+
+def lookup_scalar(
+    df: DataFrame, dim: DataFrame, key: str, value: str, order: str, default: float = 0.0
+) -> DataFrame:
+    """Attach ``dim``'s ``value`` for each row's ``key``.
+
+    When a key repeats in ``dim`` the row with the smallest ``order`` wins;
+    a key missing from ``dim`` gets ``default`` (0). ``dim`` is reduced to
+    one row per key first, so the join never multiplies rows.
+    """
+    first = dim.groupBy(key).agg(F.min_by(value, order).alias(value))
+    return df.join(first, key, "left").withColumn(value, F.coalesce(F.col(value), F.lit(default)))
+
+
+def lookup_array(df: DataFrame, dim: DataFrame, key: str, value: str, order: str, names: list[str]) -> DataFrame:
+    """Attach ``dim``'s array ``value`` for each row's ``key``, unpacked by
+    position into the columns ``names``. First match by ``order`` wins; a
+    missing key, or a position past the array's end, gives null."""
+    first = dim.groupBy(key).agg(F.min_by(value, order).alias("_vec"))
+    joined = df.join(first, key, "left")
+    return joined.select(*df.columns, *[F.get("_vec", i).alias(n) for i, n in enumerate(names)])

@@ -25,15 +25,16 @@ from tickfold.sources import fs, store
 
 
 def read_line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Price lines arriving as Parquet files in the folder ``source``. A
-    single file is streamed by watching its folder for that name only."""
+    """Price lines arriving as Parquet files anywhere under the folder
+    ``source`` (deliveries may come in dated sub-folders). A single file is
+    streamed by watching its folder for that name only."""
     reader = spark.readStream.schema(schemas.PRICE_LINE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     if not fs.is_dir(spark, source):
         folder, _, name = source.rstrip("/").rpartition("/")
         return reader.option("pathGlobFilter", name).parquet(folder or ".")
-    return reader.parquet(source)
+    return reader.option("recursiveFileLookup", "true").parquet(source)
 
 
 def _run(stream: DataFrame, handle, checkpoint: str, until_done: bool) -> None:
