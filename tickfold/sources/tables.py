@@ -49,15 +49,17 @@ def read_price_csv(spark: SparkSession, path: str) -> DataFrame:
 
     The header names the columns; anything beyond the declared price-line
     columns is ignored, and missing optional columns come back as null.
+    Text that is not a valid value of its column's type becomes null, so
+    the line is quarantined instead of failing the whole read.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    present = set(raw.columns)
     from pyspark.sql import functions as F
 
+    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    present = set(raw.columns)
     cols = []
     for f in schemas.PRICE_LINE.fields:
         if f.name in present:
-            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
+            cols.append(F.col(f.name).try_cast(f.dataType).alias(f.name))
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
     return raw.select(*cols)
