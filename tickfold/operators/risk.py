@@ -34,6 +34,35 @@ def average_loss(observations: DataFrame, anchors: DataFrame, group: list[str] |
     )
 
 
+def sampled_losses(prices: DataFrame, k, seed, group: list[str] | None = None) -> DataFrame:
+    """``average_loss`` of the sampled observations against the sampled
+    anchor, in one pass.
+
+    Equal to ``average_loss(sample_observations(prices, k, seed),
+    sample_anchor(prices, seed))`` (per group), but each symbol's rows are
+    ranked by the observation hash and the anchor is taken as a minimum over
+    the same window, so the history is shuffled once and no anchor join is
+    needed. The window holds one symbol's history (one row per date).
+    """
+    from pyspark.sql import Column, Window
+
+    from tickfold.functions.hashing import seeded_hash
+
+    group = list(group or [])
+    limit = k if isinstance(k, Column) else F.lit(int(k))
+    date, close = F.col("trade_date"), F.col("close")
+    order = Window.partitionBy(*group, "symbol").orderBy(seeded_hash(seed, "obs", F.col("symbol"), date), date)
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    anchor = F.struct(seeded_hash(seed, "anchor", F.col("symbol"), date).alias("h"), date.alias("d0"), close.alias("c0"))
+    ranked = prices.select(
+        *group, "symbol", "trade_date", "close",
+        F.row_number().over(order).alias("rn"),
+        F.min(anchor).over(whole).alias("a"),
+    )
+    loss = F.when(date < F.col("a.d0"), close - F.col("a.c0")).otherwise(F.col("a.c0") - close)
+    return ranked.where(F.col("rn") <= limit).groupBy(*group, "symbol").agg(F.avg(loss).alias("avg_loss"))
+
+
 def latest_rows(prices: DataFrame) -> DataFrame:
     """Each symbol's row with the latest trade_date."""
     last = F.max(F.struct("trade_date", "close")).alias("l")
@@ -76,11 +105,7 @@ def full_history_profile(prices: DataFrame) -> DataFrame:
 def symbol_profile(prices: DataFrame, sample_size: int, seed: int) -> DataFrame:
     """Profile with a sampled loss: ``sample_size`` observations drawn without
     replacement and a separately drawn anchor per symbol."""
-    from tickfold.operators import sampling
-
-    obs = sampling.sample_observations(prices, sample_size, seed)
-    anchor = sampling.sample_anchor(prices, seed)
-    losses = normalize_losses(average_loss(obs, anchor))
+    losses = normalize_losses(sampled_losses(prices, sample_size, seed))
     return stats.close_statistics(prices).join(losses, "symbol").select(*PROFILE_COLUMNS)
 
 

@@ -54,12 +54,12 @@ def request_profiles(spark: SparkSession, prices: DataFrame, settings: DataFrame
     """
     g = GROUP
     pools = sampling.draw_pools(spark, prices, settings, g)
-    members = pools.select(*g, "symbol").distinct()
+    # One row per request and pooled symbol (parameter-sized); it feeds three
+    # branches, so it is materialised once rather than re-drawn in each.
+    members = cut(pools.select(*g, "symbol").distinct())
     pooled = prices.select("symbol", "trade_date", "close").join(members, "symbol")
     keyed = pooled.join(settings.select(*g, "seed", "sample_size"), g)
-    obs = sampling.sample_observations(keyed, F.col("sample_size"), F.col("seed"), g)
-    anchors = sampling.sample_anchor(keyed, F.col("seed"), g)
-    losses = risk.normalize_losses(risk.average_loss(obs, anchors, g), g)
+    losses = risk.normalize_losses(risk.sampled_losses(keyed, F.col("sample_size"), F.col("seed"), g), g)
     shared = stats.close_statistics(prices.join(members.select("symbol").distinct(), "symbol", "left_semi"))
     profile = members.join(shared, "symbol").join(losses, [*g, "symbol"])
     return pooled, profile
