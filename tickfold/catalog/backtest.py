@@ -238,16 +238,13 @@ def extend_backtest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _runs(spark: SparkSession, folder: str) -> backtest.Replay:
-    """The default runs: the default parameters as one request of a batch."""
-    from tickfold.catalog.jobs import parameter_request
-    from tickfold.operators import requests
+    """The default runs, replayed by the batch plan as a batch of one."""
     from tickfold.plans import batch
 
     prices, holidays = c.clean(spark, folder), c.holidays(spark, folder)
-    request = parameter_request(spark)
-    checks = requests.validate_requests(request, prices, holidays)
-    jobs.check_request(checks)
-    settings = batch.request_settings(requests.valid_requests(request, checks))
+    settings = batch.parameter_settings(
+        spark, holidays, c.START, c.END, c.POOL_SIZE, c.RUNS, c.SAMPLE_SIZE, c.FUND, c.SEED, c.ON_MISSING
+    )
     return batch.run_requests(spark, prices, holidays, settings)
 
 

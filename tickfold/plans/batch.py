@@ -45,6 +45,43 @@ def request_settings(valid: DataFrame) -> DataFrame:
     )
 
 
+def parameter_settings(
+    spark: SparkSession,
+    holidays: DataFrame,
+    start,
+    end,
+    pool_size: int,
+    runs: int,
+    sample_size: int,
+    fund: float,
+    seed: int,
+    on_missing: str = "carry",
+    request_id: int = 0,
+) -> DataFrame:
+    """One backtest's parameters as a one-row settings table.
+
+    Raises ``ValueError`` before any price work for a reversed range, a
+    range without a trading day, non-positive sizes or fund, or an unknown
+    missing-quote rule. A pool larger than the universe is allowed: draws
+    are with replacement.
+    """
+    from tickfold.operators.calendar import check_range, trading_calendar
+
+    s, e = check_range(start, end)
+    if min(pool_size, runs, sample_size) < 1 or not fund > 0:
+        raise ValueError("pool_size, runs and sample_size must be at least 1 and fund above 0")
+    if on_missing not in backtest.ON_MISSING:
+        raise ValueError(f"on_missing must be one of {backtest.ON_MISSING}")
+    if trading_calendar(spark, holidays, s, e).isEmpty():
+        raise ValueError(f"no trading day between {s} and {e}")
+    row = (request_id, s, e, pool_size, runs, sample_size, float(fund), seed, on_missing == "drop")
+    schema = (
+        "request_id long, start_day date, end_day date, pool_size long, runs long, sample_size long, "
+        "fund double, seed long, drop boolean"
+    )
+    return spark.createDataFrame([row], schema)
+
+
 def request_profiles(spark: SparkSession, prices: DataFrame, settings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each request's pool history and its profile.
 
