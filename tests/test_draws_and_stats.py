@@ -139,3 +139,22 @@ def test_value_bands_match_sql(spark):
         "SELECT trade_date, count(*), avg(value), min(value), max(value), quantile_disc(value, 0.5) "
         "FROM v GROUP BY trade_date").fetchall())
     assert got == [tuple(r) for r in want]
+
+
+def test_run_drawdowns_brute_force(spark):
+    rnd = random.Random(8)
+    rows = []
+    for run in (1, 2, 3):
+        for i in range(30):
+            rows.append((run, D(2022, 1, 1) + dt.timedelta(days=i), float(rnd.randint(50, 150))))
+    v = spark.createDataFrame(rows, "run_id long, trade_date date, value double")
+    got = {r.run_id: r for r in backtest.run_drawdowns(v).collect()}
+    for run in (1, 2, 3):
+        curve = [(d, x) for r, d, x in rows if r == run]
+        candidates = []
+        for j, (dj, xj) in enumerate(curve):
+            peak_d, peak_x = max(curve[: j + 1], key=lambda t: (t[1], t[0]))
+            candidates.append((xj / peak_x - 1.0, dj, peak_d))
+        best = min(candidates)
+        assert got[run].max_drawdown == pytest.approx(best[0])
+        assert got[run].trough_date == best[1] and got[run].peak_date == best[2]

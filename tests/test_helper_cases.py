@@ -1,4 +1,5 @@
-"""The helper cases the original application tested, plus their edge cases."""
+"""Small cases for the loss, date, calendar, sampling and lookup helpers,
+with their edge cases. Symbols and values are made up for the tests."""
 
 import datetime as dt
 

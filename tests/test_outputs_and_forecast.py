@@ -27,6 +27,15 @@ def test_price_csv_round_trip(spark, scratch):
     assert [tuple(r) for r in clean.collect()] == [("ABC", D(2019, 10, 1), 12.5)]
 
 
+def test_project_prices_by_name(spark):
+    # made-up rows in another column naming, with text values
+    raw = spark.createDataFrame(
+        [("2019-10-01 00:00:00", "ABC", "12.5", "x"), ("bad", "ABC", "oops", "y")], "ts string, tick string, px string, z string"
+    )
+    out = [tuple(r) for r in cleaning.project_prices(raw, "ts", "tick", "px").collect()]
+    assert out == [(D(2019, 10, 1), "ABC", 12.5), (None, "ABC", None)]
+
+
 def holdings_frame(spark):
     return spark.createDataFrame(
         [(1, D(2019, 10, 3), "AAA", 10.0, 90.0), (1, D(2019, 10, 3), "BBB", 20.0, 0.5)], schemas.HOLDING

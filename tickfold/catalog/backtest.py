@@ -268,3 +268,8 @@ def run_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def value_bands_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return backtest.value_bands(backtest_runs(spark, folder))
+
+
+def run_drawdowns(spark: SparkSession, folder: str) -> DataFrame:
+    """Largest fall from a running peak of each default run."""
+    return backtest.run_drawdowns(backtest_runs(spark, folder))

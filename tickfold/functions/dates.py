@@ -18,6 +18,11 @@ def strict_date(text: Column) -> Column:
     return F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
 
 
+def date_key(day: Column) -> Column:
+    """A date as ``yyyy-MM-dd`` text, for grouping keys and text output."""
+    return F.date_format(day, "yyyy-MM-dd")
+
+
 def is_weekend(day: Column) -> Column:
     """True on Saturday and Sunday (``weekday`` is 0 for Monday)."""
     return F.weekday(day) >= 5

@@ -23,6 +23,19 @@ def _finite(c: Column) -> Column:
     return ~F.isnan(c) & (c != F.lit(float("inf"))) & (c != F.lit(float("-inf")))
 
 
+def project_prices(
+    raw: DataFrame, date_col: str = "timestamp", symbol_col: str = "symbol", close_col: str = "close"
+) -> DataFrame:
+    """Typed ``trade_date, symbol, close`` from any table that has a date or
+    timestamp, a symbol and a close column under the given names; other
+    columns are ignored. Text that does not convert becomes null."""
+    return raw.select(
+        F.to_date(F.col(date_col).try_cast("timestamp_ntz")).alias("trade_date"),
+        F.col(symbol_col).cast("string").alias("symbol"),
+        F.col(close_col).try_cast("double").alias("close"),
+    )
+
+
 def reject_reason(lines: DataFrame) -> Column:
     """The first failing check of a line, or null when it is valid."""
     close = lines["close"]

@@ -326,6 +326,33 @@ def run_summary(valuations: DataFrame) -> DataFrame:
     return per_run.withColumn("rank", rank.cast("int"))
 
 
+def run_drawdowns(valuations: DataFrame) -> DataFrame:
+    """Largest peak-to-trough fall of each run's value curve.
+
+    ``drawdown`` is ``value / running peak - 1`` (0 at a new high); per run
+    the most negative one is reported with the peak day before it and its
+    trough day. The window covers one run's days, which are bounded by the
+    requested range.
+    """
+    w = Window.partitionBy("run_id").orderBy("trade_date")
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    curve = valuations.select(
+        "run_id", "trade_date", "value",
+        F.max("value").over(upto).alias("peak_value"),
+    ).withColumn("drawdown", F.col("value") / F.col("peak_value") - F.lit(1.0))
+    peak_day = F.max_by("trade_date", F.struct("value", "trade_date")).over(upto)
+    curve = curve.withColumn("peak_date", peak_day)
+    worst = F.min(F.struct("drawdown", "trade_date", "peak_date", "peak_value", "value"))
+    return curve.groupBy("run_id").agg(worst.alias("w")).select(
+        "run_id",
+        F.col("w.drawdown").alias("max_drawdown"),
+        F.col("w.peak_date").alias("peak_date"),
+        F.col("w.trade_date").alias("trough_date"),
+        F.col("w.peak_value").alias("peak_value"),
+        F.col("w.value").alias("trough_value"),
+    )
+
+
 def value_bands(valuations: DataFrame) -> DataFrame:
     """Spread of values across runs per day; p50 is the value at rank
     ceil(runs / 2)."""
