@@ -44,3 +44,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 def is_dir(spark: SparkSession, path: str) -> bool:
     p, fs = _path(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
+def rename(spark: SparkSession, src: str, dst: str) -> bool:
+    """Move ``src`` to ``dst`` (a metadata operation on HDFS-like stores)."""
+    p, fs = _path(spark, src)
+    jvm = spark.sparkContext._jvm
+    q = jvm.org.apache.hadoop.fs.Path(dst)
+    fs.mkdirs(q.getParent())
+    return bool(fs.rename(p, q))
