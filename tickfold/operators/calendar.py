@@ -134,7 +134,7 @@ def calendar_gaps(prices: DataFrame, holidays: DataFrame) -> DataFrame:
 
 
 def daily_cross_section_size(prices: DataFrame, holidays: DataFrame) -> DataFrame:
-    """Number of symbols quoted on each trading day with a quote."""
-    return trading_quotes(prices, holidays).groupBy("trade_date").agg(
-        F.count_distinct("symbol").alias("symbols")
-    )
+    """Number of symbols quoted on each trading day with a quote. The clean
+    table has one row per symbol and date, so a plain (partially
+    aggregated) count is the distinct count."""
+    return trading_quotes(prices, holidays).groupBy("trade_date").agg(F.count(F.lit(1)).alias("symbols"))

@@ -322,6 +322,7 @@ def run_summary(valuations: DataFrame) -> DataFrame:
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
     )
+    # One row per run of one backtest: the ranking window sees ``runs`` rows.
     rank = F.rank().over(Window.orderBy(F.col("last_value").desc()))
     return per_run.withColumn("rank", rank.cast("int"))
 
