@@ -20,14 +20,18 @@ RECOMMENDED_CONF = {
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs put checkpoints, staging tables and stream progress there. When the
-    session has none (a local run or a test), a fresh folder is created and
-    set, so a cluster's own setting is never overridden.
+    Jobs put checkpoints, staging tables and stream progress there. When a
+    local-mode session has none (a test or a laptop run), a fresh folder is
+    created and set; a cluster session without one is an error, since a
+    machine-local folder would not be shared by the executors. A setting
+    the session already has is never overridden.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         path = tempfile.mkdtemp(prefix="tickfold-")
         spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
