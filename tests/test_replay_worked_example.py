@@ -105,3 +105,39 @@ def test_extension_equals_full_replay(spark):
     assert a.keys() == b.keys()
     for k in a:
         assert a[k] == pytest.approx(b[k], rel=1e-12)
+
+
+def test_doubling_the_fund_doubles_every_share(spark):
+    quotes, days, buys = _inputs(spark)
+    one = backtest.replay(quotes, days, buys, fund=3000.0, on_missing="drop").holdings().collect()
+    two = backtest.replay(quotes, days, buys, fund=6000.0, on_missing="drop").holdings().collect()
+    a = {(r.trade_date, r.symbol): r.shares for r in one}
+    b = {(r.trade_date, r.symbol): r.shares for r in two}
+    assert a.keys() == b.keys()
+    assert all(b[k] == pytest.approx(2 * a[k], rel=1e-12) for k in a)
+
+
+def test_replay_ignores_partitioning(spark):
+    quotes, days, buys = _inputs(spark)
+    base = backtest.replay(quotes, days, buys, fund=3000.0).holdings().collect()
+    shuffled = backtest.replay(
+        quotes.repartition(3, "symbol"), days.repartition(2), buys.repartition(4, "trade_date"), fund=3000.0
+    ).holdings().collect()
+    a = {(r.trade_date, r.symbol): r.shares for r in base}
+    b = {(r.trade_date, r.symbol): r.shares for r in shuffled}
+    assert a.keys() == b.keys()
+    assert all(b[k] == pytest.approx(a[k], rel=1e-12) for k in a)
+
+
+def test_carry_conserves_value_through_trading(spark):
+    quotes, days, buys = _inputs(spark)
+    rep = backtest.replay(quotes, days, buys, fund=3000.0, on_missing="carry")
+    held = rep.holdings().collect()
+    vals = {r.trade_date: r.value for r in rep.valuations().collect()}
+
+    def mark(symbol, i):
+        return [c for c in CLOSES[symbol][: i + 1] if c is not None][-1]
+
+    for i in range(1, len(D)):
+        before = sum(r.shares * mark(r.symbol, i) for r in held if r.trade_date == D[i - 1])
+        assert vals[D[i]] == pytest.approx(before, rel=1e-12)
