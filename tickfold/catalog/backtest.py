@@ -273,3 +273,17 @@ def value_bands_by_day(spark: SparkSession, folder: str) -> DataFrame:
 def run_drawdowns(spark: SparkSession, folder: str) -> DataFrame:
     """Largest fall from a running peak of each default run."""
     return backtest.run_drawdowns(backtest_runs(spark, folder))
+
+
+def run_turnover(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each default run the sell rule trades each day: the value
+    sold (and reinvested in full), and that value as a share of the day's
+    portfolio value."""
+    rep = _runs(spark, folder)
+    keys = ["request_id", "run_id", "trade_date"]
+    sold = rep.sale_proceeds().select(*keys, F.col("cash").alias("sold_value"))
+    value = rep.valuations().select(*keys, "value")
+    return sold.join(value, keys).select(
+        "run_id", "trade_date", c.rounded("sold_value").alias("sold_value"),
+        c.rounded(F.col("sold_value") / F.col("value")).alias("turnover"),
+    )
