@@ -10,6 +10,7 @@ distinct closes of a symbol, not with its rows.
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -64,14 +65,17 @@ def approx_close_quantiles(
     """Approximate per-symbol percentiles with bounded memory.
 
     Uses Spark's Greenwald-Khanna sketch: each answer is a close whose rank
-    is within ``rank_error * n`` of ``ceil(level * n)``. A zero error falls
-    back to the exact discrete percentile.
+    is within ``rank_error * n`` of ``ceil(level * n)``. Merging partial
+    sketches from many partitions adds to the sketch's own error, so the
+    sketch is built four times finer than the promised error; its memory is
+    still a few hundred entries per symbol, whatever the history length. A
+    zero error falls back to the exact discrete percentile.
     """
     levels = tuple(float(x) for x in levels)
     if rank_error <= 0:
         vals = F.array(*[exact_quantile(p) for p in levels])
     else:
-        accuracy = max(1, int(round(1.0 / rank_error)))
+        accuracy = max(1, int(math.ceil(4.0 / rank_error)))
         vals = F.percentile_approx("close", list(levels), accuracy)
     lv = F.array(*[F.lit(p) for p in levels])
     return (
