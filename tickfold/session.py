@@ -7,13 +7,18 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit these jobs at any scale: adaptive execution re-plans
-# joins and partition counts from measured sizes and splits skewed joins.
+# joins and partition counts from measured sizes and splits skewed joins;
+# scan and shuffle partitions aim at a few hundred MB each; checkpoints are
+# removed once nothing refers to them any more.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
