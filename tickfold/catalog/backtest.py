@@ -248,6 +248,123 @@ def _runs(spark: SparkSession, folder: str) -> backtest.Replay:
     return batch.run_requests(spark, prices, holidays, settings)
 
 
+def _runs_sql(select: str) -> str:
+    """The default runs as one recursive query: the pool, its sampled
+    profile, each run's seeded baskets (Floyd's algorithm over the day's
+    numbered quotes), and the replay one day per step for all runs at once.
+    ``select`` reads ``h(run_id, day_no, symbol, shares, close)`` and
+    ``days``."""
+    from tickfold.catalog import sampling as csa
+    from tickfold.functions.hashing import sql_seeded_hash as hh
+    from tickfold.operators.sampling import INDEX_BUCKETS
+
+    drop = "TRUE" if c.ON_MISSING == "drop" else "FALSE"
+    pick = f"{hh(c.SEED, 'basket', 'run_id', 'trade_date', 'j')} % (j + 1)"
+    return f"""
+WITH RECURSIVE
+pool AS ({csa.POOL_SQL}),
+prof AS ({csa.sampled_profile_sql("symbol IN (SELECT symbol FROM pool)")}),
+q AS (SELECT p.symbol, p.trade_date, p.close, prof.p75, prof.risk
+      FROM ({c.CLEAN_PRICES_SQL}) p JOIN prof USING (symbol)
+      WHERE p.trade_date BETWEEN {c.sql_date(c.START)} AND {c.sql_date(c.END)}
+        AND isodow(p.trade_date) < 6 AND p.trade_date NOT IN {HOLIDAY_SET}),
+cal AS ({c.trading_days_sql(c.START, c.END)}),
+days AS (SELECT trade_date, row_number() OVER (ORDER BY trade_date) AS day_no
+         FROM cal WHERE trade_date >= (SELECT min(trade_date) FROM q)),
+runs AS (SELECT range + 1 AS run_id FROM range({c.RUNS})),
+nq AS (SELECT trade_date, symbol, risk,
+              row_number() OVER (PARTITION BY trade_date
+                                 ORDER BY {hh(0, 'bucket', 'symbol')} % {INDEX_BUCKETS}, symbol) - 1 AS idx
+       FROM q),
+qd AS (SELECT trade_date, count(*) AS qn FROM q GROUP BY trade_date),
+rd AS (SELECT r.run_id, qd.trade_date, qd.qn,
+              least(3 + {hh(c.SEED, 'size', 'r.run_id', 'qd.trade_date')} % 4, qd.qn) AS m
+       FROM runs r CROSS JOIN qd),
+picks AS (SELECT run_id, trade_date,
+                 unnest(list_reduce(range(qn - m, qn),
+                   lambda acc, j: CASE WHEN list_contains(acc, {pick}) THEN list_append(acc, j)
+                                       ELSE list_append(acc, {pick}) END,
+                   []::BIGINT[])) AS idx
+          FROM rd),
+basket AS (SELECT k.run_id, k.trade_date, nq.symbol, nq.risk FROM picks k JOIN nq USING (trade_date, idx)),
+bt AS (SELECT run_id, trade_date, sum(risk) AS L, count(*) AS n FROM basket GROUP BY run_id, trade_date),
+d1 AS (SELECT trade_date, sum(risk) AS L, count(*) AS n FROM q
+       WHERE trade_date = (SELECT min(trade_date) FROM q) GROUP BY trade_date),
+wts AS (
+  SELECT r.run_id, q.trade_date, q.symbol,
+         CASE WHEN d1.n = 1 THEN 1.0 ELSE (d1.L - q.risk) / ((d1.n - 1) * d1.L) END AS weight
+  FROM q JOIN d1 USING (trade_date) CROSS JOIN runs r
+  UNION ALL
+  SELECT b.run_id, b.trade_date, b.symbol,
+         CASE WHEN bt.n = 1 THEN 1.0 ELSE (bt.L - b.risk) / ((bt.n - 1) * bt.L) END
+  FROM basket b JOIN bt USING (run_id, trade_date)
+  WHERE b.trade_date > (SELECT min(trade_date) FROM q)),
+syms AS (SELECT DISTINCT symbol FROM q),
+g AS (SELECT r.run_id, s.symbol, d.day_no, d.trade_date, q.close, q.p75, w.weight
+      FROM runs r CROSS JOIN syms s CROSS JOIN days d
+      LEFT JOIN q ON q.symbol = s.symbol AND q.trade_date = d.trade_date
+      LEFT JOIN wts w ON w.run_id = r.run_id AND w.symbol = s.symbol AND w.trade_date = d.trade_date),
+h(run_id, day_no, symbol, shares, close) AS (
+  SELECT run_id, day_no, symbol, coalesce(weight * {c.FUND} / close, 0.0), close FROM g WHERE day_no = 1
+  UNION ALL
+  SELECT g.run_id, g.day_no, g.symbol,
+         CASE WHEN g.close > g.p75 THEN 0.0
+              WHEN g.close IS NULL AND {drop} THEN 0.0
+              ELSE h.shares END
+         + coalesce(g.weight / g.close, 0.0)
+           * sum(CASE WHEN g.close > g.p75 THEN h.shares * g.close ELSE 0.0 END) OVER (PARTITION BY g.run_id),
+         CASE WHEN {drop} THEN g.close ELSE coalesce(g.close, h.close) END
+  FROM h JOIN g ON g.run_id = h.run_id AND g.symbol = h.symbol AND g.day_no = h.day_no + 1)
+{select}
+"""
+
+
+BACKTEST_RUNS_SQL = _runs_sql(
+    "SELECT h.run_id, d.trade_date, sum(h.shares * h.close) AS value "
+    "FROM h JOIN days d USING (day_no) WHERE h.shares > 0 GROUP BY h.run_id, d.trade_date"
+)
+
+
+_VALUES_SELECT = (
+    "SELECT h.run_id, d.trade_date, sum(h.shares * h.close) AS value "
+    "FROM h JOIN days d USING (day_no) WHERE h.shares > 0 GROUP BY h.run_id, d.trade_date"
+)
+
+SAMPLE_BASKETS_SQL = _runs_sql("SELECT run_id, trade_date, symbol FROM basket")
+
+RUN_SUMMARY_SQL = _runs_sql(f"""
+, v AS ({_VALUES_SELECT}),
+s AS (SELECT run_id, count(*) AS days, arg_min(value, trade_date) AS fv, arg_max(value, trade_date) AS lv,
+             min(value) AS min_value, max(value) AS max_value FROM v GROUP BY run_id)
+SELECT run_id, days, fv AS first_value, lv AS last_value, min_value, max_value,
+       CAST(rank() OVER (ORDER BY lv DESC) AS INTEGER) AS rank
+FROM s
+""")
+
+VALUE_BANDS_SQL = _runs_sql(f"""
+, v AS ({_VALUES_SELECT})
+SELECT trade_date, count(*) AS runs, avg(value) AS mean_value, min(value) AS min_value, max(value) AS max_value,
+       quantile_disc(value, 0.5) AS p50_value
+FROM v GROUP BY trade_date
+""")
+
+RUN_DRAWDOWNS_SQL = _runs_sql(f"""
+, v AS ({_VALUES_SELECT}),
+cv AS (SELECT run_id, trade_date, value,
+              max(value) OVER w AS peak_value,
+              arg_max(trade_date, (value, trade_date)) OVER w AS peak_date
+       FROM v WINDOW w AS (PARTITION BY run_id ORDER BY trade_date
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+dd AS (SELECT *, value / peak_value - 1.0 AS drawdown FROM cv)
+SELECT run_id, min(drawdown) AS max_drawdown,
+       arg_min(peak_date, (drawdown, trade_date)) AS peak_date,
+       arg_min(trade_date, (drawdown, trade_date)) AS trough_date,
+       arg_min(peak_value, (drawdown, trade_date)) AS peak_value,
+       arg_min(value, (drawdown, trade_date)) AS trough_value
+FROM dd GROUP BY run_id
+""")
+
+
 def backtest_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Value curves of the default runs. Holdings are written partitioned by
     run and date and valuations by run, into a new folder (an existing one
