@@ -365,6 +365,18 @@ FROM dd GROUP BY run_id
 """)
 
 
+RUN_TURNOVER_SQL = _runs_sql(f"""
+, sold AS (SELECT g.run_id, d.trade_date,
+                  sum(CASE WHEN g.close > g.p75 THEN hp.shares * g.close ELSE 0.0 END) AS cash
+           FROM h hp JOIN g ON g.run_id = hp.run_id AND g.symbol = hp.symbol AND g.day_no = hp.day_no + 1
+           JOIN days d ON d.day_no = g.day_no
+           WHERE hp.shares > 0 GROUP BY g.run_id, d.trade_date),
+v AS ({_VALUES_SELECT})
+SELECT run_id, trade_date, {R('cash')} AS sold_value, {R('cash / value')} AS turnover
+FROM sold JOIN v USING (run_id, trade_date)
+""")
+
+
 def backtest_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Value curves of the default runs. Holdings are written partitioned by
     run and date and valuations by run, into a new folder (an existing one
