@@ -248,77 +248,104 @@ def _runs(spark: SparkSession, folder: str) -> backtest.Replay:
     return batch.run_requests(spark, prices, holidays, settings)
 
 
-def _runs_sql(select: str) -> str:
-    """The default runs as one recursive query: the pool, its sampled
+def _settings_runs_sql(select: str, levels, sizes) -> str:
+    """Runs of the default backtest for every setting of a grid of sell
+    levels and basket sizes, as one recursive query: the pool, its sampled
     profile, each run's seeded baskets (Floyd's algorithm over the day's
-    numbered quotes), and the replay one day per step for all runs at once.
-    ``select`` reads ``h(run_id, day_no, symbol, shares, close)`` and
-    ``days``."""
+    numbered quotes), and the replay one day per step for all settings and
+    runs at once. Setting ids number levels, then sizes, from 1. ``select``
+    reads ``h(setting_id, run_id, day_no, symbol, shares, close)``, ``days``
+    and ``st(setting_id, level_pos, level, min_size, max_size)``."""
     from tickfold.catalog import sampling as csa
     from tickfold.functions.hashing import sql_seeded_hash as hh
     from tickfold.operators.sampling import INDEX_BUCKETS
 
     drop = "TRUE" if c.ON_MISSING == "drop" else "FALSE"
     pick = f"{hh(c.SEED, 'basket', 'run_id', 'trade_date', 'j')} % (j + 1)"
+    grid = ", ".join(
+        f"({i * len(sizes) + k + 1}, {i + 1}, {float(level)!r}, {mn}, {mx})"
+        for i, level in enumerate(levels)
+        for k, (mn, mx) in enumerate(sizes)
+    )
+    level_list = ", ".join(repr(float(x)) for x in levels)
     return f"""
 WITH RECURSIVE
+st AS (SELECT setting_id, level_pos, CAST(level AS DOUBLE) AS level, min_size, max_size
+       FROM (VALUES {grid}) t(setting_id, level_pos, level, min_size, max_size)),
 pool AS ({csa.POOL_SQL}),
 prof AS ({csa.sampled_profile_sql("symbol IN (SELECT symbol FROM pool)")}),
-q AS (SELECT p.symbol, p.trade_date, p.close, prof.p75, prof.risk
-      FROM ({c.CLEAN_PRICES_SQL}) p JOIN prof USING (symbol)
-      WHERE p.trade_date BETWEEN {c.sql_date(c.START)} AND {c.sql_date(c.END)}
-        AND isodow(p.trade_date) < 6 AND p.trade_date NOT IN {HOLIDAY_SET}),
+thr AS (SELECT symbol, quantile_disc(close, [{level_list}]) AS qs FROM ({c.CLEAN_PRICES_SQL})
+        WHERE symbol IN (SELECT symbol FROM pool) GROUP BY symbol),
+q0 AS (SELECT p.symbol, p.trade_date, p.close, prof.risk
+       FROM ({c.CLEAN_PRICES_SQL}) p JOIN prof USING (symbol)
+       WHERE p.trade_date BETWEEN {c.sql_date(c.START)} AND {c.sql_date(c.END)}
+         AND isodow(p.trade_date) < 6 AND p.trade_date NOT IN {HOLIDAY_SET}),
+q AS (SELECT st.setting_id, q0.symbol, q0.trade_date, q0.close, thr.qs[st.level_pos] AS p75
+      FROM q0 JOIN thr USING (symbol) CROSS JOIN st),
 cal AS ({c.trading_days_sql(c.START, c.END)}),
 days AS (SELECT trade_date, row_number() OVER (ORDER BY trade_date) AS day_no
-         FROM cal WHERE trade_date >= (SELECT min(trade_date) FROM q)),
-runs AS (SELECT range + 1 AS run_id FROM range({c.RUNS})),
+         FROM cal WHERE trade_date >= (SELECT min(trade_date) FROM q0)),
+runs AS (SELECT st.setting_id, r.range + 1 AS run_id, st.min_size, st.max_size
+         FROM st CROSS JOIN range({c.RUNS}) r),
 nq AS (SELECT trade_date, symbol, risk,
               row_number() OVER (PARTITION BY trade_date
                                  ORDER BY {hh(0, 'bucket', 'symbol')} % {INDEX_BUCKETS}, symbol) - 1 AS idx
-       FROM q),
-qd AS (SELECT trade_date, count(*) AS qn FROM q GROUP BY trade_date),
-rd AS (SELECT r.run_id, qd.trade_date, qd.qn,
-              least(3 + {hh(c.SEED, 'size', 'r.run_id', 'qd.trade_date')} % 4, qd.qn) AS m
+       FROM q0),
+qd AS (SELECT trade_date, count(*) AS qn FROM q0 GROUP BY trade_date),
+rd AS (SELECT r.setting_id, r.run_id, qd.trade_date, qd.qn,
+              least(r.min_size + {hh(c.SEED, 'size', 'r.run_id', 'qd.trade_date')} % (r.max_size - r.min_size + 1),
+                    qd.qn) AS m
        FROM runs r CROSS JOIN qd),
-picks AS (SELECT run_id, trade_date,
+picks AS (SELECT setting_id, run_id, trade_date,
                  unnest(list_reduce(range(qn - m, qn),
                    lambda acc, j: CASE WHEN list_contains(acc, {pick}) THEN list_append(acc, j)
                                        ELSE list_append(acc, {pick}) END,
                    []::BIGINT[])) AS idx
           FROM rd),
-basket AS (SELECT k.run_id, k.trade_date, nq.symbol, nq.risk FROM picks k JOIN nq USING (trade_date, idx)),
-bt AS (SELECT run_id, trade_date, sum(risk) AS L, count(*) AS n FROM basket GROUP BY run_id, trade_date),
-d1 AS (SELECT trade_date, sum(risk) AS L, count(*) AS n FROM q
-       WHERE trade_date = (SELECT min(trade_date) FROM q) GROUP BY trade_date),
+basket AS (SELECT k.setting_id, k.run_id, k.trade_date, nq.symbol, nq.risk
+           FROM picks k JOIN nq USING (trade_date, idx)),
+bt AS (SELECT setting_id, run_id, trade_date, sum(risk) AS L, count(*) AS n
+       FROM basket GROUP BY setting_id, run_id, trade_date),
+d1 AS (SELECT trade_date, sum(risk) AS L, count(*) AS n FROM q0
+       WHERE trade_date = (SELECT min(trade_date) FROM q0) GROUP BY trade_date),
 wts AS (
-  SELECT r.run_id, q.trade_date, q.symbol,
-         CASE WHEN d1.n = 1 THEN 1.0 ELSE (d1.L - q.risk) / ((d1.n - 1) * d1.L) END AS weight
-  FROM q JOIN d1 USING (trade_date) CROSS JOIN runs r
+  SELECT r.setting_id, r.run_id, q0.trade_date, q0.symbol,
+         CASE WHEN d1.n = 1 THEN 1.0 ELSE (d1.L - q0.risk) / ((d1.n - 1) * d1.L) END AS weight
+  FROM q0 JOIN d1 USING (trade_date) CROSS JOIN runs r
   UNION ALL
-  SELECT b.run_id, b.trade_date, b.symbol,
+  SELECT b.setting_id, b.run_id, b.trade_date, b.symbol,
          CASE WHEN bt.n = 1 THEN 1.0 ELSE (bt.L - b.risk) / ((bt.n - 1) * bt.L) END
-  FROM basket b JOIN bt USING (run_id, trade_date)
-  WHERE b.trade_date > (SELECT min(trade_date) FROM q)),
-syms AS (SELECT DISTINCT symbol FROM q),
-g AS (SELECT r.run_id, s.symbol, d.day_no, d.trade_date, q.close, q.p75, w.weight
+  FROM basket b JOIN bt USING (setting_id, run_id, trade_date)
+  WHERE b.trade_date > (SELECT min(trade_date) FROM q0)),
+syms AS (SELECT DISTINCT symbol FROM q0),
+g AS (SELECT r.setting_id, r.run_id, s.symbol, d.day_no, d.trade_date, q.close, q.p75, w.weight
       FROM runs r CROSS JOIN syms s CROSS JOIN days d
-      LEFT JOIN q ON q.symbol = s.symbol AND q.trade_date = d.trade_date
-      LEFT JOIN wts w ON w.run_id = r.run_id AND w.symbol = s.symbol AND w.trade_date = d.trade_date),
-h(run_id, day_no, symbol, shares, close) AS (
-  SELECT run_id, day_no, symbol, coalesce(weight * {c.FUND} / close, 0.0), close FROM g WHERE day_no = 1
+      LEFT JOIN q ON q.setting_id = r.setting_id AND q.symbol = s.symbol AND q.trade_date = d.trade_date
+      LEFT JOIN wts w ON w.setting_id = r.setting_id AND w.run_id = r.run_id AND w.symbol = s.symbol
+                     AND w.trade_date = d.trade_date),
+h(setting_id, run_id, day_no, symbol, shares, close) AS (
+  SELECT setting_id, run_id, day_no, symbol, coalesce(weight * {c.FUND} / close, 0.0), close
+  FROM g WHERE day_no = 1
   UNION ALL
-  SELECT g.run_id, g.day_no, g.symbol,
+  SELECT g.setting_id, g.run_id, g.day_no, g.symbol,
          CASE WHEN g.close > g.p75 THEN 0.0
               WHEN g.close IS NULL AND {drop} THEN 0.0
               ELSE h.shares END
          + coalesce(g.weight / g.close, 0.0)
-           * sum(CASE WHEN g.close > g.p75 THEN h.shares * g.close ELSE 0.0 END) OVER (PARTITION BY g.run_id),
+           * sum(CASE WHEN g.close > g.p75 THEN h.shares * g.close ELSE 0.0 END)
+             OVER (PARTITION BY g.setting_id, g.run_id),
          CASE WHEN {drop} THEN g.close ELSE coalesce(g.close, h.close) END
-  FROM h JOIN g ON g.run_id = h.run_id AND g.symbol = h.symbol AND g.day_no = h.day_no + 1)
+  FROM h JOIN g ON g.setting_id = h.setting_id AND g.run_id = h.run_id AND g.symbol = h.symbol
+                AND g.day_no = h.day_no + 1)
 {select}
 """
 
 
+def _runs_sql(select: str) -> str:
+    """The default runs: the one setting of level 0.75 and baskets of 3 to 6."""
+    return _settings_runs_sql(select, (0.75,), ((3, 6),))
+
+
 BACKTEST_RUNS_SQL = _runs_sql(
     "SELECT h.run_id, d.trade_date, sum(h.shares * h.close) AS value "
     "FROM h JOIN days d USING (day_no) WHERE h.shares > 0 GROUP BY h.run_id, d.trade_date"

@@ -26,3 +26,25 @@ def close_direction_forecast(spark: SparkSession, folder: str) -> DataFrame:
     next-close direction on the days after it."""
     quotes = calendar.trading_quotes(c.clean(spark, folder), c.holidays(spark, folder))
     return forecast.close_direction_forecast(quotes, c.FORECAST_CUTOFF)
+
+
+def _threshold_search_sql() -> str:
+    from tickfold.catalog.backtest import _settings_runs_sql
+
+    return _settings_runs_sql(
+        """
+, v AS (SELECT h.setting_id, h.run_id, d.trade_date, sum(h.shares * h.close) AS value
+        FROM h JOIN days d USING (day_no) WHERE h.shares > 0 GROUP BY h.setting_id, h.run_id, d.trade_date),
+f AS (SELECT setting_id, run_id, arg_max(value, trade_date) AS final FROM v GROUP BY setting_id, run_id),
+s AS (SELECT setting_id, count(*) AS runs, avg(final) AS mean_final_value, min(final) AS min_final_value,
+             max(final) AS max_final_value FROM f GROUP BY setting_id)
+SELECT s.setting_id, st.level, st.min_size, st.max_size, s.runs, s.mean_final_value, s.min_final_value,
+       s.max_final_value, CAST(rank() OVER (ORDER BY s.mean_final_value DESC) AS INTEGER) AS rank
+FROM s JOIN st USING (setting_id)
+""",
+        search.LEVELS,
+        search.BASKET_SIZES,
+    )
+
+
+THRESHOLD_SEARCH_SQL = _threshold_search_sql()
