@@ -108,3 +108,13 @@ def test_stream_sell_signals_follow_revisions(spark, scratch):
     ingest.stream_sell_signals(spark, src, t, q, sig, p75, holidays, ck)
     second = {(r.symbol, r.trade_date.day): (r.close, r.sell) for r in ingest.read_signals(spark, sig).collect()}
     assert second == {("AAA", 6): (9.0, False), ("EEE", 8): (4.0, False)}
+
+
+def test_pure_merge_equals_loading_everything(spark):
+    bars = frame(spark, BARS)
+    stored = cleaning.clean_prices_stored(bars)
+    merged = stored
+    for batch in UPDATES:
+        merged = cleaning.merge_updates(merged, frame(spark, batch))
+    everything = BARS + [r for b in UPDATES for r in b]
+    assert sorted(merged.select("symbol", "trade_date", "close").collect()) == expected(spark, everything)

@@ -28,10 +28,6 @@ def is_weekend(day: Column) -> Column:
     return F.weekday(day) >= 5
 
 
-def month_start(day: Column) -> Column:
-    return F.trunc(day, "month")
-
-
 def as_date(value) -> _dt.date:
     """Accept a ``date`` or ``yyyy-MM-dd`` text as a Python date."""
     if isinstance(value, _dt.datetime):

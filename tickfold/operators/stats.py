@@ -11,7 +11,6 @@ distinct closes of a symbol, not with its rows.
 from __future__ import annotations
 
 import math
-from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -86,12 +85,6 @@ def approx_close_quantiles(
     )
 
 
-def rank_at(level: float, n: Column) -> Column:
-    """``ceil(level * n)`` in exact integer arithmetic (level read as a decimal)."""
-    fr = Fraction(str(level))
-    return F.floor((n * F.lit(fr.numerator) + F.lit(fr.denominator - 1)) / F.lit(fr.denominator)).cast("long")
-
-
 def approx_universe_size(valid_lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct symbols per exchange and month (HyperLogLog++)."""
     return valid_lines.groupBy(
