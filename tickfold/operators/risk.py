@@ -86,6 +86,11 @@ def normalize_losses(losses: DataFrame, group: list[str] | None = None) -> DataF
         losses = losses.join(mins, group)
         m = F.col("_m")
     else:
+        # One row per symbol: materialised once so the minimum and the
+        # shifted scores do not each recompute the losses.
+        from tickfold.session import cut
+
+        losses = cut(losses)
         m = literal_of(losses.select(F.min("avg_loss")))
     shift = F.when(m > 0, F.lit(0.0)).otherwise(F.abs(m) + F.lit(1.0))
     return losses.select(*group, "symbol", "avg_loss", (F.col("avg_loss") + shift).alias("risk"))

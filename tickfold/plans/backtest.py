@@ -44,6 +44,7 @@ from tickfold.functions.scalars import literal_of
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from tickfold.operators import calendar, risk, sampling
+from tickfold.operators.calendar import check_range
 from tickfold.session import cut
 
 ON_MISSING = ("carry", "drop")
@@ -306,7 +307,10 @@ def single_portfolio(
     """One portfolio whose basket each day is every quoted symbol.
 
     ``enriched`` holds the quotes of the range with ``p75`` and ``risk``.
+    The replay reads it several times, so it is materialised once.
     """
+    check_range(start, end)
+    enriched = cut(enriched)
     days = replay_days(spark, enriched, holidays, start, end)
     weights = risk.loss_weights(enriched.select("symbol", "trade_date", "risk"), ["trade_date"])
     buys = weights.select(F.lit(1).cast("long").alias("run_id"), "trade_date", "symbol", "weight")
