@@ -30,7 +30,9 @@ def uniform_index(seed: int | Column, tag: str, n: Column, *keys: Column) -> Col
     return F.pmod(seeded_hash(seed, tag, *keys), n)
 
 
-def sql_seeded_hash(seed: int, tag: str, *keys: str) -> str:
-    """The same hash as ``seeded_hash`` in SQL (DuckDB dialect)."""
-    parts = ", ".join([f"'{int(seed)}'", f"'{tag}'", *[f"CAST({k} AS VARCHAR)" for k in keys]])
+def sql_seeded_hash(seed: int | str, tag: str, *keys: str) -> str:
+    """The same hash as ``seeded_hash`` in SQL (DuckDB dialect); ``seed`` is a
+    number or an SQL expression of a seed column."""
+    seed_text = f"'{int(seed)}'" if isinstance(seed, int) else f"CAST(CAST({seed} AS BIGINT) AS VARCHAR)"
+    parts = ", ".join([seed_text, f"'{tag}'", *[f"CAST({k} AS VARCHAR)" for k in keys]])
     return f"CAST('0x' || substr(md5(concat_ws('|', {parts})), 1, 15) AS BIGINT)"
