@@ -21,3 +21,12 @@ def literal_of(agg: DataFrame) -> Column:
     """The value of a one-row, one-column aggregate as a typed literal."""
     v = value_of(agg)
     return F.lit(v).cast(agg.schema[0].dataType)
+
+
+def literals_of(agg: DataFrame) -> dict[str, Column]:
+    """Every column of a one-row aggregate as a typed literal, computed in
+    one job."""
+    row = agg.first()
+    return {
+        f.name: F.lit(None if row is None else row[f.name]).cast(f.dataType) for f in agg.schema.fields
+    }
