@@ -94,16 +94,17 @@ def _forest_links(texts: DataFrame, trees: int, length: int, threshold: float) -
         branch, ids, signatures = None, [], []
 
         def links() -> pd.DataFrame:
-            left, own = np.array(ids, np.int64), np.frombuffer(b"".join(signatures), np.uint32).reshape(len(ids), -1)
-            out = []
+            """Every text of the branch with the smallest one it hangs together with."""
+            all_ids, own = np.array(ids, np.int64), np.frombuffer(b"".join(signatures), np.uint32).reshape(len(ids), -1)
+            left, root = np.arange(len(ids)), np.arange(len(ids))
             while len(left) > 1:
-                alike = (own == own[0]).mean(axis=1)
-                linked = left[alike >= wide]
-                out.append(pd.DataFrame({"a": linked[1:], "b": left[0]}))
+                alike = (own[left] == own[left[0]]).mean(axis=1)
+                near_by = root[left[alike >= wide]]
+                root[np.isin(root, near_by)] = near_by.min()
                 far = alike < near
                 far[0] = False
-                left, own = left[far], own[far]
-            return pd.concat(out) if out else pd.DataFrame({"a": [], "b": []}, dtype=np.int64)
+                left = left[far]
+            return pd.DataFrame({"a": all_ids, "b": all_ids[root]})[root != np.arange(len(ids))]
 
         found = []
         for part in parts:
