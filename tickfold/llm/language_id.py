@@ -11,10 +11,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 LETTERS = re.compile(r"[^\W\d_]+")
-START, END = "\x02", "\x03"
+START, END = "\U0010fffe", "\U0010ffff"
 DISCOUNT = 0.75
 ALPHABET = 1000  # characters that an unseen one shares its probability with
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -28,8 +27,8 @@ def _grams(words: list[str], order: int) -> tuple[np.ndarray, list[np.ndarray]]:
     end there."""
     text = "".join(f"{START}{w}{END}" for w in words).encode("utf-32-le", "surrogatepass")
     codes = np.frombuffer(text, np.uint32).astype(np.uint64)
-    starts = np.flatnonzero(codes == ord(START))
-    place = np.arange(len(codes)) - np.repeat(starts, np.diff(np.append(starts, len(codes))))
+    size = np.fromiter(map(len, words), np.int64, len(words)) + 2
+    place = np.arange(len(codes)) - np.repeat(np.cumsum(size) - size, size)
     spread = (codes + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93)
     spread ^= spread >> np.uint64(29)
     grams = [spread]
@@ -143,19 +142,16 @@ def train(labelled: DataFrame, texts_per_language: int = 2000, chars_per_text: i
     """Learn from ``labelled`` (``text``, ``lang``); rows with a null are left
     out.
 
-    The models are fitted on a bounded sample: of each language, the
-    ``texts_per_language`` texts with the smallest hash, and of each of those
+    The models are fitted on a bounded sample: of each language, about
+    ``texts_per_language`` texts, chosen by their hash, and of each of those
     at most ``chars_per_text`` characters. One text in five only calibrates
     the rejection: a text is rejected if its cross-entropy is at least twice
     what these texts have and well above their highest, with more room for
     shorter texts.
     """
     rows = labelled.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("hash"))
-    nth = Window.partitionBy("lang").orderBy("hash")
-    cuts = (
-        rows.select("lang", "hash").withColumn("n", F.row_number().over(nth)).where(F.col("n") <= texts_per_language)
-        .groupBy("lang").agg(F.max("hash").alias("cut"))
-    )
+    share = F.least(F.lit(1.0), texts_per_language / F.count("*"))
+    cuts = rows.groupBy("lang").agg(((share * 2 - 1) * 2.0**63).alias("cut"))  # hashes are spread evenly
     chosen = (
         rows.join(F.broadcast(cuts), "lang").where("hash <= cut").dropDuplicates(["lang", "hash"])
         .select("lang", "hash", F.substring("text", 1, chars_per_text).alias("text"))
