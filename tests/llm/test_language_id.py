@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tickfold.llm.language_id import ALPHABET, END, CharacterModel, _grams, identify, train
+from tickfold.llm.language_id import ALPHABET, END, CharacterModel, character_grams, identify, train
 
 # Made-up languages: each draws its words from its own syllables.
 SYLLABLES = {"aa": ["ka", "to", "ri", "mu"], "bb": ["sch", "en", "er", "ung"], "cc": ["ção", "lh", "os", "ri"]}
@@ -27,7 +27,7 @@ def test_probabilities_sum_to_one():
     for before in ("", "a", "ab", "bb", "x"):
         total = 0.0
         for last, characters in (("a", 1), ("b", 1), (END, 1), ("?", ALPHABET - 3)):  # all unseen ones are alike
-            place, grams = _grams([before + last], 3)
+            place, grams = character_grams([before + last], 3)
             total += characters * np.exp(model.log_probabilities(place, grams)[1 + len(before)])
         assert np.isclose(total, 1.0)
 

@@ -21,7 +21,7 @@ STEP = np.uint64(0x9E3779B97F4A7C15)
 RESULT = "lang_pred string, score double, cross_entropy double, accepted boolean"
 
 
-def _grams(words: list[str], order: int) -> tuple[np.ndarray, list[np.ndarray]]:
+def character_grams(words: list[str], order: int) -> tuple[np.ndarray, list[np.ndarray]]:
     """For all characters of the words (each between a start and an end sign):
     their place in the word, and hashes of the 1 to ``order`` characters that
     end there."""
@@ -72,7 +72,7 @@ class CharacterModel:
     def fit(cls, counts: Counter, order: int) -> CharacterModel:
         words = list(counts)
         weight = np.array([counts[w] for w in words], float)
-        place, grams = _grams(words, order)
+        place, grams = character_grams(words, order)
         weight = np.repeat(weight, [len(w) + 2 for w in words])
         model = cls([], [])
         p = np.full(len(place), 1.0 / ALPHABET)
@@ -108,7 +108,7 @@ class LanguageModels:
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Log probability of each word (rows) in each language."""
-        place, grams = _grams(words, self.order)
+        place, grams = character_grams(words, self.order)
         starts = np.flatnonzero(place == 0)
         return np.stack([np.add.reduceat(m.log_probabilities(place, grams), starts) for m in self.models], axis=1)
 
