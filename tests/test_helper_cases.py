@@ -1,5 +1,6 @@
 """Small cases for the loss, date, calendar, sampling and lookup helpers,
-with their edge cases. Symbols and values are made up for the tests."""
+with their edge cases. The loss examples are the worked ones that define the
+rules; the other rows are made up for the tests."""
 
 import datetime as dt
 
@@ -58,11 +59,11 @@ def test_strict_dates(spark):
     assert got == [D(2019, 8, 19), None, None, None, None, None, None]
 
 
-def test_sample_pool_two_draws(spark):
-    fruit = spark.createDataFrame([("apple",), ("banana",), ("peach",), ("oranges",)], "symbol string")
-    rows = sampling.sample_pool(spark, fruit, 2, seed=7).orderBy("draw").collect()
-    assert [r.draw for r in rows] == [1, 2]
-    assert all(r.symbol in {"apple", "banana", "peach", "oranges"} for r in rows)
+def test_sample_pool_draws_from_the_universe(spark):
+    universe = spark.createDataFrame([(f"T{i}",) for i in range(7)], "symbol string")
+    rows = sampling.sample_pool(spark, universe, 3, seed=7).orderBy("draw").collect()
+    assert [r.draw for r in rows] == [1, 2, 3]
+    assert {r.symbol for r in rows} <= {f"T{i}" for i in range(7)}
 
 
 def test_sample_pool_more_draws_than_symbols(spark):
@@ -96,25 +97,32 @@ def test_holiday_flags(spark):
     assert got == {D(2018, 12, 25): True, D(2019, 1, 1): True, D(2018, 10, 3): False}
 
 
-def _dim(spark, values, kind):
-    rows = [(s, v, i) for i, (s, v) in enumerate(values)]
-    return spark.createDataFrame(rows, f"symbol string, value {kind}, pos int")
-
-
 def test_lookup_scalar(spark):
-    dim = _dim(spark, [("AAPL", 3.0), ("RHI", 9.0), ("HPQ", 3.5), ("DIS", 9.5), ("DIS", 1.0)], "double")
-    probe = spark.createDataFrame([("DIS",), ("MISSING",)], "symbol string")
-    got = {r.symbol: r.value for r in selection.lookup_scalar(probe, dim, "symbol", "value", "pos").collect()}
-    assert got == {"DIS": 9.5, "MISSING": 0.0}
+    """The first match by order wins, for every row that asks, and a null or
+    absent key gets the default."""
+    table = spark.createDataFrame([("b", 2.0, 5), ("b", 8.0, 1), ("c", None, 1), (None, 4.0, 1)], "k string, v double, pos int")
+    asked = spark.createDataFrame([("b",), ("b",), ("c",), ("B",), (None,)], "k string")
+    got = selection.lookup_scalar(asked, table, "k", "v", "pos").collect()
+    assert sorted((r.k or "", r.v) for r in got) == [("", 0.0), ("B", 0.0), ("b", 8.0), ("b", 8.0), ("c", 0.0)]
 
 
 def test_lookup_array(spark):
-    dim = _dim(
-        spark,
-        [("AAPL", [3.0, 9.5]), ("RHI", [7.0, 3.5]), ("HPQ", [3.0, 2.5]), ("DIS", [9.5, 1.0]), ("DIS", [0.0, 0.0])],
-        "array<double>",
-    )
-    probe = spark.createDataFrame([("DIS",), ("MISSING",)], "symbol string")
-    out = selection.lookup_array(probe, dim, "symbol", "value", "pos", ["a", "b"]).collect()
-    got = {r.symbol: (r.a, r.b) for r in out}
-    assert got == {"DIS": (9.5, 1.0), "MISSING": (None, None)}
+    """Arrays may be shorter than the list of names; misses are null."""
+    table = spark.createDataFrame([("x", [1.5], 2), ("y", [6.0, 7.0, 8.0], 2), ("y", [], 3)], "k string, v array<double>, pos int")
+    asked = spark.createDataFrame([("x",), ("y",), ("z",)], "k string")
+    got = selection.lookup_array(asked, table, "k", "v", "pos", ["first", "second"]).collect()
+    assert sorted(tuple(r) for r in got) == [("x", 1.5, None), ("y", 6.0, 7.0), ("z", None, None)]
+
+
+def test_watch_list_names_every_name_once(spark):
+    profile = spark.createDataFrame([("A", 2.5, 1.0, 2.0, 3.0, 4.0)], "symbol string, risk double, p25 double, p50 double, p75 double, p95 double")
+    names = spark.createDataFrame([("A",), ("A",), ("a",), ("gone",), (None,)], "symbol string")
+    got = sorted(tuple(r) for r in selection.watch_list_profile(names, profile).collect())
+    assert got == [("A", 2.5, 1.0, 2.0, 3.0, 4.0), ("a", 0.0, None, None, None, None), ("gone", 0.0, None, None, None, None)]
+
+
+def test_full_history_loss_is_the_mean_less_the_last_close(spark):
+    rows = [("S", D(2020, 1, 1), 10.0), ("S", D(2020, 1, 3), 4.0), ("S", D(2020, 1, 2), 7.0), ("T", D(2020, 1, 1), 5.0)]
+    prices = spark.createDataFrame(rows, "symbol string, trade_date date, close double")
+    got = {r.symbol: (r.avg_close, r.avg_loss, r.risk) for r in risk.full_history_profile(prices).collect()}
+    assert got == {"S": (7.0, 3.0, 4.0), "T": (5.0, 0.0, 1.0)}

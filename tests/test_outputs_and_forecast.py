@@ -27,6 +27,25 @@ def test_price_csv_round_trip(spark, scratch):
     assert [tuple(r) for r in clean.collect()] == [("ABC", D(2019, 10, 1), 12.5)]
 
 
+def test_price_csv_matches_columns_by_name(spark, scratch):
+    # made-up files in different column orders, with text that needs quoting
+    files = {
+        "a.csv": 'timestamp,open,close,symbol,remarks\n2019-10-01 00:00:00,1,12.5," A,B","two\nlines, ""quoted"""\n',
+        "b.csv": "close,symbol,timestamp,open\n7.25,C ,2019-10-02 16:00:00.000001,99\n8,\"\",2019-10-03 00:00:00,99\n",
+    }
+    for name, text in files.items():
+        with open(os.path.join(scratch, name), "w") as f:
+            f.write(text)
+    got = tables.read_price_csv(spark, scratch).select("symbol", "close", F.col("timestamp").cast("string")).collect()
+    assert sorted(tuple(r) for r in got) == [
+        ("", 8.0, "2019-10-03 00:00:00"), (" A,B", 12.5, "2019-10-01 00:00:00"), ("C ", 7.25, "2019-10-02 16:00:00.000001")
+    ]
+    with open(os.path.join(scratch, "c.csv"), "w") as f:
+        f.write("symbol,timestamp\nA,2019-10-01 00:00:00\n")
+    with pytest.raises(ValueError, match="close"):
+        tables.read_price_csv(spark, scratch)
+
+
 def test_project_prices_by_name(spark):
     # made-up rows in another column naming, with text values
     raw = spark.createDataFrame(
@@ -76,3 +95,12 @@ def test_forecast_learns_a_mean_reverting_series(spark):
     acc = forecast.forecast_accuracy(pred).collect()[0]
     assert acc.days > 100
     assert acc.accuracy > 0.95
+
+
+def test_forecast_returns_days_without_look_back(spark):
+    days = [(D(2020, 1, 1) + dt.timedelta(n), 10.0 + (n * 7 % 5)) for n in range(120)]
+    rows = [("OLD", d, c) for d, c in days] + [("NEW", d, c) for d, c in days[-5:]]
+    quotes = spark.createDataFrame(rows, "symbol string, trade_date date, close double")
+    got = forecast.close_direction_forecast(quotes, days[100][0]).collect()
+    assert len(got) == 25
+    assert all((r.prob_up is None) == (r.symbol == "NEW") for r in got)

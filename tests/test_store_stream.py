@@ -6,11 +6,12 @@ All price lines here are made up for the tests.
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tickfold import schemas
 from tickfold.operators import cleaning
-from tickfold.sources import store
+from tickfold.sources import fs, store
 from tickfold.streaming import ingest
 
 T = dt.datetime
@@ -118,3 +119,26 @@ def test_pure_merge_equals_loading_everything(spark):
         merged = cleaning.merge_updates(merged, frame(spark, batch))
     everything = BARS + [r for b in UPDATES for r in b]
     assert sorted(merged.select("symbol", "trade_date", "close").collect()) == expected(spark, everything)
+
+
+def test_refused_move_is_an_error_and_a_retry_completes(spark, scratch, monkeypatch):
+    """Neither a first load nor an update loses rows when a move fails."""
+    table, quarantine = f"{scratch}/t", f"{scratch}/q"
+    real = fs.rename
+    rows = [*BARS, (T(2020, 2, 3), "AAA", 13.0, None, None, None, 100, "MKT01", T(2020, 2, 3, 18), "f", None)]
+    for batch in ("bars", "again"):
+        calls = []
+
+        def refuse(*args):
+            calls.append(args)
+            if len(calls) == 2:
+                raise OSError("refused")
+            real(*args)
+
+        monkeypatch.setattr(fs, "rename", refuse)
+        with pytest.raises(OSError):
+            store.load_lines(spark, frame(spark, rows), table, quarantine, batch)
+        monkeypatch.setattr(fs, "rename", real)
+        store.load_lines(spark, frame(spark, rows), table, quarantine, batch)
+        got = sorted(tuple(r) for r in store.read_clean(spark, table).collect())
+        assert got == sorted(tuple(r) for r in cleaning.clean_prices(frame(spark, rows)).collect())

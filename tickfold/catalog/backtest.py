@@ -18,7 +18,6 @@ from tickfold.catalog import stats as cst
 from tickfold.operators import cleaning, risk, sampling, selection, calendar
 from tickfold.plans import backtest, jobs
 
-R = c.sql_rounded
 HOLIDAY_SET = cst.HOLIDAY_SET
 
 
@@ -39,7 +38,7 @@ FROM q JOIN t USING (trade_date)
 
 INITIAL_ALLOCATION_SQL = f"""
 WITH w AS ({_WEIGHTS_SQL})
-SELECT trade_date, symbol, close, {R(f'weight * {c.FUND} / close')} AS shares
+SELECT trade_date, symbol, close, weight * {c.FUND} / close AS shares
 FROM w WHERE trade_date = (SELECT min(trade_date) FROM w)
 """
 
@@ -49,7 +48,7 @@ def initial_allocation(spark: SparkSession, folder: str) -> DataFrame:
     w = risk.loss_weights(cst.enriched(spark, folder), ["trade_date"])
     first = literal_of(w.select(F.min("trade_date")))
     return w.where(F.col("trade_date") == first).select(
-        "trade_date", "symbol", "close", c.rounded(F.col("weight") * F.lit(c.FUND) / F.col("close")).alias("shares")
+        "trade_date", "symbol", "close", (F.col("weight") * F.lit(c.FUND) / F.col("close")).alias("shares")
     )
 
 
@@ -94,7 +93,7 @@ _HOLDINGS_SELECT = "SELECT d.trade_date, h.symbol, h.close, h.shares FROM h JOIN
 
 
 BACKTEST_HOLDINGS_SQL = f"""
-SELECT trade_date, symbol, close, {R('shares')} AS shares FROM ({replay_sql(_HOLDINGS_SELECT)})
+SELECT trade_date, symbol, close, shares FROM ({replay_sql(_HOLDINGS_SELECT)})
 """
 
 
@@ -119,11 +118,11 @@ def stored_single(spark: SparkSession, folder: str) -> str:
 def backtest_holdings(spark: SparkSession, folder: str) -> DataFrame:
     """Daily holdings of the default single-portfolio backtest, as stored."""
     stored = spark.read.schema(jobs.STORED_HOLDING).parquet(f"{stored_single(spark, folder)}/holdings")
-    return stored.select("trade_date", "symbol", "close", c.rounded("shares").alias("shares"))
+    return stored.select("trade_date", "symbol", "close", "shares")
 
 
 BACKTEST_VALUATIONS_SQL = f"""
-SELECT trade_date, {R('sum(shares * close)')} AS value FROM ({replay_sql(_HOLDINGS_SELECT)}) GROUP BY trade_date
+SELECT trade_date, sum(shares * close) AS value FROM ({replay_sql(_HOLDINGS_SELECT)}) GROUP BY trade_date
 """
 
 _DROP = "TRUE" if c.ON_MISSING == "drop" else "FALSE"
@@ -131,21 +130,21 @@ _DROP = "TRUE" if c.ON_MISSING == "drop" else "FALSE"
 SELL_POSITIONS_SQL = replay_sql(f"""
 SELECT trade_date, symbol,
        CASE WHEN {_DROP} THEN qclose ELSE coalesce(qclose, prev_close) END AS close,
-       {R('prev_shares')} AS shares, qclose IS NOT NULL AS quoted, coalesce(qclose > p75, false) AS sell
+       prev_shares AS shares, qclose IS NOT NULL AS quoted, coalesce(qclose > p75, false) AS sell
 FROM held WHERE NOT {_DROP} OR qclose IS NOT NULL
 """)
 
 _PROCEEDS = "SELECT trade_date, sum(CASE WHEN qclose > p75 THEN prev_shares * qclose ELSE 0.0 END) AS cash FROM held GROUP BY trade_date"
 
-SALE_PROCEEDS_SQL = replay_sql(f"SELECT trade_date, {R('cash')} AS cash FROM ({_PROCEEDS})")
+SALE_PROCEEDS_SQL = replay_sql(f"SELECT trade_date, cash FROM ({_PROCEEDS})")
 
 REINVEST_SQL = replay_sql(f"""
-SELECT w.trade_date, w.symbol, w.close, {R('w.weight * p.cash / w.close')} AS bought
+SELECT w.trade_date, w.symbol, w.close, w.weight * p.cash / w.close AS bought
 FROM ({_PROCEEDS}) p JOIN w USING (trade_date) WHERE p.cash > 0
 """)
 
 REBALANCE_DAY_SQL = replay_sql(f"""
-SELECT h.symbol, h.close, {R('h.shares')} AS shares FROM h JOIN days d USING (day_no)
+SELECT h.symbol, h.close, h.shares FROM h JOIN days d USING (day_no)
 WHERE h.shares > 0 AND d.trade_date = {c.sql_date(c.REBALANCE_DAY)}
 """)
 
@@ -154,22 +153,22 @@ def backtest_valuations(spark: SparkSession, folder: str) -> DataFrame:
     """Daily value of the default single-portfolio backtest, as stored beside
     its holdings."""
     stored = spark.read.schema(jobs.STORED_VALUATION).parquet(f"{stored_single(spark, folder)}/valuations")
-    return stored.select("trade_date", c.rounded("value").alias("value"))
+    return stored.select("trade_date", "value")
 
 
 def sell_positions(spark: SparkSession, folder: str) -> DataFrame:
     return _single(spark, folder).sell_positions().select(
-        "trade_date", "symbol", "close", c.rounded("shares").alias("shares"), "quoted", "sell"
+        "trade_date", "symbol", "close", "shares", "quoted", "sell"
     )
 
 
 def sale_proceeds(spark: SparkSession, folder: str) -> DataFrame:
-    return _single(spark, folder).sale_proceeds().select("trade_date", c.rounded("cash").alias("cash"))
+    return _single(spark, folder).sale_proceeds().select("trade_date", "cash")
 
 
 def reinvest(spark: SparkSession, folder: str) -> DataFrame:
     return _single(spark, folder).reinvestments().select(
-        "trade_date", "symbol", "close", c.rounded("bought").alias("bought")
+        "trade_date", "symbol", "close", "bought"
     )
 
 
@@ -186,12 +185,12 @@ def rebalance_day(spark: SparkSession, folder: str) -> DataFrame:
     merged = kept.unionByName(bought).groupBy("symbol").agg(
         F.max("close").alias("close"), F.sum("shares").alias("shares")
     )
-    return merged.where(F.col("shares") > 0).select("symbol", "close", c.rounded("shares").alias("shares"))
+    return merged.where(F.col("shares") > 0).select("symbol", "close", "shares")
 
 
 HOLDING_EXPOSURE_SQL = replay_sql(f"""
-SELECT hd.trade_date, x.exchange, {R('sum(hd.shares * hd.close)')} AS value,
-       {R('sum(hd.shares * hd.close) / max(t.total)')} AS share
+SELECT hd.trade_date, x.exchange, sum(hd.shares * hd.close) AS value,
+       sum(hd.shares * hd.close) / max(t.total) AS share
 FROM ({_HOLDINGS_SELECT}) hd LEFT JOIN ({cst.SYMBOL_EXCHANGE_SQL}) x USING (symbol)
 JOIN (SELECT trade_date, sum(shares * close) AS total FROM ({_HOLDINGS_SELECT}) GROUP BY trade_date) t
   USING (trade_date)
@@ -207,13 +206,13 @@ def holding_exposure_by_exchange(spark: SparkSession, folder: str) -> DataFrame:
     per = h.groupBy("trade_date", "exchange").agg(F.sum(F.col("shares") * F.col("close")).alias("value"))
     total = rep.valuations().select("trade_date", F.col("value").alias("total"))
     return per.join(total, "trade_date").select(
-        "trade_date", "exchange", c.rounded("value").alias("value"),
-        c.rounded(F.col("value") / F.col("total")).alias("share"),
+        "trade_date", "exchange", "value",
+        (F.col("value") / F.col("total")).alias("share"),
     )
 
 
 EXTEND_BACKTEST_SQL = replay_sql(f"""
-SELECT trade_date, symbol, close, {R('shares')} AS shares FROM ({_HOLDINGS_SELECT})
+SELECT trade_date, symbol, close, shares FROM ({_HOLDINGS_SELECT})
 WHERE trade_date > {c.sql_date(c.EXTEND_END1)}
 """)
 
@@ -230,7 +229,7 @@ def extend_backtest(spark: SparkSession, folder: str) -> DataFrame:
         jobs.extend_stored_backtest(spark, work, enriched, holidays, step_end, c.ON_MISSING)
     stored = spark.read.schema(jobs.STORED_HOLDING).parquet(f"{work}/holdings")
     return stored.where(F.col("trade_date") > F.lit(c.EXTEND_END1)).select(
-        "trade_date", "symbol", "close", c.rounded("shares").alias("shares")
+        "trade_date", "symbol", "close", "shares"
     )
 
 
@@ -399,7 +398,7 @@ RUN_TURNOVER_SQL = _runs_sql(f"""
            JOIN days d ON d.day_no = g.day_no
            WHERE hp.shares > 0 GROUP BY g.run_id, d.trade_date),
 v AS ({_VALUES_SELECT})
-SELECT run_id, trade_date, {R('cash')} AS sold_value, {R('cash / value')} AS turnover
+SELECT run_id, trade_date, cash AS sold_value, cash / value AS turnover
 FROM sold JOIN v USING (run_id, trade_date)
 """)
 
@@ -440,6 +439,6 @@ def run_turnover(spark: SparkSession, folder: str) -> DataFrame:
     sold = rep.sale_proceeds().select(*keys, F.col("cash").alias("sold_value"))
     value = rep.valuations().select(*keys, "value")
     return sold.join(value, keys).select(
-        "run_id", "trade_date", c.rounded("sold_value").alias("sold_value"),
-        c.rounded(F.col("sold_value") / F.col("value")).alias("turnover"),
+        "run_id", "trade_date", "sold_value",
+        (F.col("sold_value") / F.col("value")).alias("turnover"),
     )

@@ -63,14 +63,14 @@ WITH d AS (
   FROM price_bars WHERE "timestamp" IS NOT NULL)
 SELECT exchange, month, count(*) AS lines, count(*) FILTER (WHERE lag_days > 1) AS late_lines,
        CAST(max(lag_days) AS INTEGER) AS max_lag_days,
-       {c.sql_rounded("count(*) FILTER (WHERE lag_days > 1) / count(*)")} AS late_share
+       count(*) FILTER (WHERE lag_days > 1) / count(*) AS late_share
 FROM d GROUP BY exchange, month
 """
 
 
 def late_price_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     out = cleaning.late_arrivals(c.price_bars(spark, folder))
-    return out.withColumn("late_share", c.rounded("late_share"))
+    return out
 
 
 SYMBOL_COVERAGE_SQL = f"""

@@ -15,7 +15,6 @@ from tickfold.functions.hashing import sql_seeded_hash as h
 from tickfold.operators import calendar, risk, sampling, selection
 
 CLEAN = c.CLEAN_PRICES_SQL
-R = c.sql_rounded
 
 POOL_SQL = f"""
 WITH u AS (SELECT DISTINCT symbol FROM ({CLEAN})),
@@ -98,7 +97,7 @@ GROUP BY o.symbol
 
 
 def sampled_profile_sql(where: str = "TRUE") -> str:
-    """``symbol_profile`` in SQL, unrounded, over clean prices passing ``where``."""
+    """``symbol_profile`` in SQL over clean prices passing ``where``."""
     return f"""
 WITH p AS (SELECT * FROM ({CLEAN}) WHERE {where}),
 l AS ({_sampled_loss_sql(where)}),
@@ -114,8 +113,8 @@ FROM s JOIN l USING (symbol), m
 
 
 SYMBOL_PROFILE_SQL = f"""
-SELECT symbol, {R('avg_close')} AS avg_close, max_close, p25, p50, p75, p95,
-       {R('avg_loss')} AS avg_loss, {R('risk')} AS risk
+SELECT symbol, avg_close, max_close, p25, p50, p75, p95,
+       avg_loss, risk
 FROM ({sampled_profile_sql()})
 """
 
@@ -123,7 +122,7 @@ FROM ({sampled_profile_sql()})
 def symbol_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Sampled profile of every symbol with the default sample size and seed."""
     out = risk.symbol_profile(c.clean(spark, folder), c.SAMPLE_SIZE, c.SEED)
-    return cst.rounded_profile(out)
+    return out
 
 
 def pool_quotes(spark: SparkSession, folder: str):

@@ -6,17 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickfold.catalog import common as c
-from tickfold.operators import calendar, cleaning, risk, signals, stats
+from tickfold.operators import calendar, cleaning, risk, selection, signals, stats
 
 CLEAN = c.CLEAN_PRICES_SQL
 HOLIDAY_SET = "(SELECT holiday FROM market_holidays WHERE holiday IS NOT NULL)"
-R = c.sql_rounded
 
-AVG_CLOSE_SQL = f"SELECT symbol, {R('avg(close)')} AS avg_close FROM ({CLEAN}) GROUP BY symbol"
+AVG_CLOSE_SQL = f"SELECT symbol, avg(close) AS avg_close FROM ({CLEAN}) GROUP BY symbol"
 
 
 def avg_close(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.avg_close(c.clean(spark, folder)).withColumn("avg_close", c.rounded("avg_close"))
+    return stats.avg_close(c.clean(spark, folder))
 
 
 MAX_CLOSE_SQL = f"SELECT symbol, max(close) AS max_close FROM ({CLEAN}) GROUP BY symbol"
@@ -43,7 +42,7 @@ def approx_close_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 POINT_IN_TIME_SQL = f"""
-SELECT symbol, count(*) AS days, {R('avg(close)')} AS avg_close, max(close) AS max_close,
+SELECT symbol, count(*) AS days, avg(close) AS avg_close, max(close) AS max_close,
        quantile_disc(close, 0.25) AS p25, quantile_disc(close, 0.50) AS p50,
        quantile_disc(close, 0.75) AS p75, quantile_disc(close, 0.95) AS p95
 FROM ({CLEAN}) WHERE trade_date < {c.sql_date(c.CUTOFF)} GROUP BY symbol
@@ -53,7 +52,7 @@ FROM ({CLEAN}) WHERE trade_date < {c.sql_date(c.CUTOFF)} GROUP BY symbol
 def point_in_time_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Profile from prices before the default cutoff only."""
     out = stats.point_in_time_profile(c.clean(spark, folder), c.CUTOFF)
-    return out.withColumn("avg_close", c.rounded("avg_close"))
+    return out
 
 
 EXPANDING_P75_SQL = f"""
@@ -79,40 +78,32 @@ WITH p AS ({CLEAN}),
 a AS (SELECT symbol, arg_max(trade_date, trade_date) AS d0, arg_max(close, trade_date) AS c0
       FROM p GROUP BY symbol)
 SELECT p.symbol,
-       {R('avg(CASE WHEN p.trade_date < a.d0 THEN p.close - a.c0 ELSE a.c0 - p.close END)')} AS avg_loss
+       avg(CASE WHEN p.trade_date < a.d0 THEN p.close - a.c0 ELSE a.c0 - p.close END) AS avg_loss
 FROM p JOIN a USING (symbol) GROUP BY p.symbol
 """
 
-_LOSS_SQL = AVERAGE_LOSS_SQL.replace(R('avg(CASE WHEN p.trade_date < a.d0 THEN p.close - a.c0 ELSE a.c0 - p.close END)'),
-                                     'avg(CASE WHEN p.trade_date < a.d0 THEN p.close - a.c0 ELSE a.c0 - p.close END)')
-
-
-def _full_losses(spark: SparkSession, folder: str) -> DataFrame:
-    prices = c.clean(spark, folder)
-    return risk.average_loss(prices, risk.latest_rows(prices))
-
 
 def average_loss(spark: SparkSession, folder: str) -> DataFrame:
     """All clean rows as observations against each symbol's latest row."""
-    return _full_losses(spark, folder).withColumn("avg_loss", c.rounded("avg_loss"))
+    return risk.full_history_losses(c.clean(spark, folder))
 
 
 NORMALIZED_LOSSES_SQL = f"""
-WITH l AS ({_LOSS_SQL}), m AS (SELECT min(avg_loss) AS m FROM l)
-SELECT symbol, {R('avg_loss')} AS avg_loss,
-       {R('CASE WHEN m > 0 THEN avg_loss ELSE avg_loss + abs(m) + 1 END')} AS risk
+WITH l AS ({AVERAGE_LOSS_SQL}), m AS (SELECT min(avg_loss) AS m FROM l)
+SELECT symbol, avg_loss,
+       CASE WHEN m > 0 THEN avg_loss ELSE avg_loss + abs(m) + 1 END AS risk
 FROM l, m
 """
 
 
 def normalize_losses(spark: SparkSession, folder: str) -> DataFrame:
-    out = risk.normalize_losses(_full_losses(spark, folder))
-    return out.select("symbol", c.rounded("avg_loss").alias("avg_loss"), c.rounded("risk").alias("risk"))
+    out = risk.normalize_losses(average_loss(spark, folder))
+    return out.select("symbol", "avg_loss", "risk")
 
 
 _PROFILE_RAW_SQL = f"""
 WITH p AS ({CLEAN}),
-l AS ({_LOSS_SQL}),
+l AS ({AVERAGE_LOSS_SQL}),
 m AS (SELECT min(avg_loss) AS m FROM l),
 s AS (SELECT symbol, avg(close) AS avg_close, max(close) AS max_close,
              quantile_disc(close, 0.25) AS p25, quantile_disc(close, 0.50) AS p50,
@@ -124,18 +115,14 @@ FROM s JOIN l USING (symbol), m
 """
 
 FULL_PROFILE_SQL = f"""
-SELECT symbol, {R('avg_close')} AS avg_close, max_close, p25, p50, p75, p95,
-       {R('avg_loss')} AS avg_loss, {R('risk')} AS risk
+SELECT symbol, avg_close, max_close, p25, p50, p75, p95,
+       avg_loss, risk
 FROM ({_PROFILE_RAW_SQL})
 """
 
 
-def rounded_profile(df: DataFrame) -> DataFrame:
-    return df.withColumns({k: c.rounded(k) for k in ["avg_close", "avg_loss", "risk"] if k in df.columns})
-
-
 def full_history_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return rounded_profile(risk.full_history_profile(c.clean(spark, folder)))
+    return risk.full_history_profile(c.clean(spark, folder))
 
 
 def enriched(spark: SparkSession, folder: str, start=c.START, end=c.END) -> DataFrame:
@@ -152,14 +139,14 @@ WHERE q.trade_date BETWEEN {c.sql_date(c.START)} AND {c.sql_date(c.END)}
 """
 
 ENRICH_QUOTES_SQL = f"""
-SELECT symbol, trade_date, close, {R('avg_close')} AS avg_close, max_close, p25, p50, p75, p95,
-       {R('risk')} AS risk
+SELECT symbol, trade_date, close, avg_close, max_close, p25, p50, p75, p95,
+       risk
 FROM ({ENRICHED_RAW_SQL})
 """
 
 
 def enrich_quotes(spark: SparkSession, folder: str) -> DataFrame:
-    return rounded_profile(enriched(spark, folder))
+    return enriched(spark, folder)
 
 
 SELL_SIGNAL_DAYS_SQL = f"""
@@ -210,8 +197,8 @@ def signal_breadth_by_exchange(spark: SparkSession, folder: str) -> DataFrame:
 LOSS_WEIGHTS_SQL = f"""
 WITH q AS ({ENRICHED_RAW_SQL}),
 t AS (SELECT trade_date, sum(risk) AS L, count(*) AS n FROM q GROUP BY trade_date)
-SELECT symbol, trade_date, {R('risk')} AS risk,
-       {R('CASE WHEN n = 1 THEN 1.0 ELSE (L - risk) / ((n - 1) * L) END')} AS weight
+SELECT symbol, trade_date, risk,
+       CASE WHEN n = 1 THEN 1.0 ELSE (L - risk) / ((n - 1) * L) END AS weight
 FROM q JOIN t USING (trade_date)
 """
 
@@ -219,4 +206,12 @@ FROM q JOIN t USING (trade_date)
 def loss_weights(spark: SparkSession, folder: str) -> DataFrame:
     """Risk weights of each trading day's cross-section in the default range."""
     w = risk.loss_weights(enriched(spark, folder), ["trade_date"])
-    return w.select("symbol", "trade_date", c.rounded("risk").alias("risk"), c.rounded("weight").alias("weight"))
+    return w.select("symbol", "trade_date", "risk", "weight")
+
+
+def watch_list_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """The risk and percentiles of every name that was ever delivered, also
+    of those without a valid price, and of a name that no exchange lists."""
+    names = c.price_bars(spark, folder).select("symbol").where("symbol is not null")
+    unknown = spark.createDataFrame([("NOT LISTED",), ("NOT LISTED",)], "symbol string")
+    return selection.watch_list_profile(names.unionByName(unknown), risk.full_history_profile(c.clean(spark, folder)))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickfold.functions.scalars import literal_of
@@ -44,7 +44,7 @@ def sampled_losses(prices: DataFrame, k, seed, group: list[str] | None = None) -
     the same window, so the history is shuffled once and no anchor join is
     needed. The window holds one symbol's history (one row per date).
     """
-    from pyspark.sql import Column, Window
+    from pyspark.sql import Window
 
     from tickfold.functions.hashing import seeded_hash
 
@@ -63,12 +63,14 @@ def sampled_losses(prices: DataFrame, k, seed, group: list[str] | None = None) -
     return ranked.where(F.col("rn") <= limit).groupBy(*group, "symbol").agg(F.avg(loss).alias("avg_loss"))
 
 
-def latest_rows(prices: DataFrame) -> DataFrame:
-    """Each symbol's row with the latest trade_date."""
-    last = F.max(F.struct("trade_date", "close")).alias("l")
-    return prices.groupBy("symbol").agg(last).select(
-        "symbol", F.col("l.trade_date").alias("trade_date"), F.col("l.close").alias("close")
-    )
+def _loss_to_latest() -> Column:
+    return (F.avg("close") - F.max_by("close", "trade_date")).alias("avg_loss")
+
+
+def full_history_losses(prices: DataFrame) -> DataFrame:
+    """``average_loss`` of all rows against each symbol's latest one: every
+    row is earlier than the anchor, so it is the mean close less the last."""
+    return prices.groupBy("symbol").agg(_loss_to_latest())
 
 
 def normalize_losses(losses: DataFrame, group: list[str] | None = None) -> DataFrame:
@@ -78,7 +80,7 @@ def normalize_losses(losses: DataFrame, group: list[str] | None = None) -> DataF
     ``m > 0`` risk is the loss; otherwise every loss is shifted by
     ``|m| + 1`` so the smallest becomes 1. Without a group ``m`` is computed
     once and put into the plan as a constant; with one, a grouped minimum is
-    joined back - never a one-partition window.
+    joined back - never a one-partition window. Other columns are kept.
     """
     group = list(group or [])
     if group:
@@ -93,7 +95,7 @@ def normalize_losses(losses: DataFrame, group: list[str] | None = None) -> DataF
         losses = cut(losses)
         m = literal_of(losses.select(F.min("avg_loss")))
     shift = F.when(m > 0, F.lit(0.0)).otherwise(F.abs(m) + F.lit(1.0))
-    return losses.select(*group, "symbol", "avg_loss", (F.col("avg_loss") + shift).alias("risk"))
+    return losses.withColumn("risk", F.col("avg_loss") + shift).drop("_m")
 
 
 PROFILE_COLUMNS = [
@@ -103,8 +105,8 @@ PROFILE_COLUMNS = [
 
 def full_history_profile(prices: DataFrame) -> DataFrame:
     """Deterministic profile: all rows are observations, the latest is the anchor."""
-    losses = normalize_losses(average_loss(prices, latest_rows(prices)))
-    return stats.close_statistics(prices).join(losses, "symbol").select(*PROFILE_COLUMNS)
+    profile = stats.close_statistics(prices, _loss_to_latest())
+    return normalize_losses(profile).select(*PROFILE_COLUMNS)
 
 
 def symbol_profile(prices: DataFrame, sample_size: int, seed: int) -> DataFrame:

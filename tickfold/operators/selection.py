@@ -67,3 +67,16 @@ def lookup_array(df: DataFrame, dim: DataFrame, key: str, value: str, order: str
     first = dim.groupBy(key).agg(F.min_by(value, order).alias("_vec"))
     joined = df.join(first, key, "left")
     return joined.select(*df.columns, *[F.get("_vec", i).alias(n) for i, n in enumerate(names)])
+
+
+def watch_list_profile(names: DataFrame, profile: DataFrame) -> DataFrame:
+    """``symbol``, ``risk`` and the four percentiles of every distinct name.
+
+    A name without a profile has risk 0 and null percentiles. Null names are
+    left out; names compare exactly.
+    """
+    levels = ["p25", "p50", "p75", "p95"]
+    known = profile.select("symbol", "risk", F.array(*levels).alias("levels"))
+    wanted = names.where("symbol is not null").select("symbol").distinct()
+    found = lookup_scalar(wanted, known, "symbol", "risk", "risk")
+    return lookup_array(found, known, "symbol", "levels", "risk", levels)

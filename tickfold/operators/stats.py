@@ -39,13 +39,15 @@ def close_quantiles(prices: DataFrame, levels: dict[str, float] = QUANTILE_LEVEL
     return prices.groupBy("symbol").agg(*quantile_columns(levels))
 
 
-def close_statistics(prices: DataFrame) -> DataFrame:
-    """Row count, mean, maximum and the four exact percentiles per symbol."""
+def close_statistics(prices: DataFrame, *more: Column) -> DataFrame:
+    """Row count, mean, maximum and the four exact percentiles per symbol, and
+    any further aggregates, in one pass."""
     return prices.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("days"),
         F.avg("close").alias("avg_close"),
         F.max("close").alias("max_close"),
         *quantile_columns(),
+        *more,
     )
 
 

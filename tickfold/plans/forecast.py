@@ -23,7 +23,7 @@ FEATURES = ["ret_1", "ret_5", "ret_20", "vol_10", "range_pos_20"]
 def direction_features(quotes: DataFrame) -> DataFrame:
     """``symbol, trade_date, close``, the feature columns and ``label``
     (1.0 when the next close is higher, 0.0 when not, null on the last day).
-    Rows without a full 20-day look-back are dropped."""
+    Features are null where the history is too short for them."""
     w = Window.partitionBy("symbol").orderBy("trade_date")
     last10 = w.rowsBetween(-9, Window.currentRow)
     last20 = w.rowsBetween(-19, Window.currentRow)
@@ -55,7 +55,6 @@ def direction_features(quotes: DataFrame) -> DataFrame:
                 "label"
             ),
         )
-        .where(F.col("ret_20").isNotNull() & F.col("vol_10").isNotNull())
     )
 
 
@@ -63,7 +62,8 @@ def close_direction_forecast(quotes: DataFrame, cutoff, max_iter: int = 50, reg:
     """Fit on days before ``cutoff``, predict days from ``cutoff`` on.
 
     Returns ``symbol, trade_date, close, prob_up, predicted_up, actual_up``
-    (``actual_up`` is null on a symbol's last day).
+    (``actual_up`` is null on a symbol's last day). Days without a full
+    20-day look-back are returned too, with a null prediction.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
@@ -72,18 +72,18 @@ def close_direction_forecast(quotes: DataFrame, cutoff, max_iter: int = 50, reg:
 
     day = F.lit(as_date(cutoff))
     feats = direction_features(quotes)
-    train = feats.where((F.col("trade_date") < day) & F.col("label").isNotNull())
+    full = F.col("ret_20").isNotNull() & F.col("vol_10").isNotNull()
+    train = feats.where((F.col("trade_date") < day) & F.col("label").isNotNull() & full)
     test = feats.where(F.col("trade_date") >= day)
     pipeline = Pipeline(
         stages=[
-            VectorAssembler(inputCols=FEATURES, outputCol="raw", handleInvalid="skip"),
+            VectorAssembler(inputCols=FEATURES, outputCol="raw", handleInvalid="error"),
             StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=reg),
         ]
     )
     model = pipeline.fit(train)
-    scored = model.transform(test)
-    return scored.select(
+    scored = model.transform(test.where(full)).select(
         "symbol",
         "trade_date",
         "close",
@@ -91,12 +91,18 @@ def close_direction_forecast(quotes: DataFrame, cutoff, max_iter: int = 50, reg:
         (F.col("prediction") == 1.0).alias("predicted_up"),
         (F.col("label") == 1.0).alias("actual_up"),
     )
+    unknown = test.where(~full).select(
+        "symbol", "trade_date", "close", F.lit(None).cast("double").alias("prob_up"),
+        F.lit(None).cast("boolean").alias("predicted_up"), (F.col("label") == 1.0).alias("actual_up"),
+    )
+    return scored.unionByName(unknown)
 
 
 def forecast_accuracy(predictions: DataFrame) -> DataFrame:
     """Held-out accuracy, and the accuracy of always predicting the more
-    frequent outcome of the same days, over rows with a known outcome."""
-    known = predictions.where(F.col("actual_up").isNotNull())
+    frequent outcome of the same days, over predicted rows with a known
+    outcome."""
+    known = predictions.where("actual_up is not null and predicted_up is not null")
     return known.agg(
         F.count(F.lit(1)).alias("days"),
         F.avg((F.col("predicted_up") == F.col("actual_up")).cast("double")).alias("accuracy"),

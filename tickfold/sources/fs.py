@@ -46,10 +46,12 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
 
 
-def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    """Move ``src`` to ``dst`` (a metadata operation on HDFS-like stores)."""
+def rename(spark: SparkSession, src: str, dst: str) -> None:
+    """Move ``src`` to ``dst`` (a metadata operation on HDFS-like stores);
+    an error if the file system refuses."""
     p, fs = _path(spark, src)
     jvm = spark.sparkContext._jvm
     q = jvm.org.apache.hadoop.fs.Path(dst)
     fs.mkdirs(q.getParent())
-    return bool(fs.rename(p, q))
+    if not fs.rename(p, q):
+        raise OSError(f"could not move {src} to {dst}")

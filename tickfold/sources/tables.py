@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickfold import schemas
 
@@ -44,22 +45,33 @@ def read_backtest_requests(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, schemas.BACKTEST_REQUEST)
 
 
-def read_price_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a folder of CSV price files with a header row.
+CSV = {"header": True, "multiLine": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
-    The header names the columns; anything beyond the declared price-line
-    columns is ignored, and missing optional columns come back as null.
-    Text that is not a valid value of its column's type becomes null, so
-    the line is quarantined instead of failing the whole read.
+def read_price_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a folder of CSV price files, each with a header line.
+
+    The header of each file names its columns, so files may differ in their
+    order; files with the same header are read together. Columns beyond the
+    declared price-line columns are ignored, and optional ones that a file
+    lacks are null; a file without ``timestamp``, ``symbol`` or ``close`` is
+    an error. Text that is not a valid value of its column's type becomes
+    null, so the line is quarantined instead of failing the whole read.
+    Quoted fields may hold commas, quotes (doubled) and line breaks.
     """
-    from pyspark.sql import functions as F
-
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    present = set(raw.columns)
-    cols = []
-    for f in schemas.PRICE_LINE.fields:
-        if f.name in present:
-            cols.append(F.col(f.name).try_cast(f.dataType).alias(f.name))
-        else:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    return raw.select(*cols)
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), "value", F.monotonically_increasing_id().alias("n"), F.col("_metadata.file_block_start").alias("at"))
+    headers = lines.where("at = 0").groupBy("file").agg(F.min_by("value", "n").alias("header"))
+    found = None
+    for header in headers.groupBy("header").agg(F.collect_list("file").alias("files")).collect():
+        # With a null value of its own, "" stays an empty text and only a
+        # field with nothing in it is null.
+        raw = spark.read.options(**CSV, nullValue="\0").csv(header["files"])
+        missing = {"timestamp", "symbol", "close"} - set(raw.columns)
+        if missing:
+            raise ValueError(f"no column {', '.join(sorted(missing))} in {header['files'][0]}")
+        part = raw.select(*[
+            (F.col(f.name).try_cast(f.dataType) if f.name in raw.columns else F.lit(None).cast(f.dataType)).alias(f.name)
+            for f in schemas.PRICE_LINE.fields
+        ])
+        found = part if found is None else found.unionByName(part)
+    return spark.createDataFrame([], schemas.PRICE_LINE) if found is None else found

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, DoubleType, StructField, StructType
 
 from tickfold import schemas
@@ -37,7 +38,7 @@ def read_line_stream(spark: SparkSession, source: str, max_files_per_trigger: in
     return reader.option("recursiveFileLookup", "true").parquet(source)
 
 
-def _run(stream: DataFrame, handle, checkpoint: str, until_done: bool) -> None:
+def _run(stream: DataFrame, handle, checkpoint: str, until_done: bool) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if until_done else writer.trigger(processingTime="30 seconds")
     query = writer.start()
@@ -45,6 +46,7 @@ def _run(stream: DataFrame, handle, checkpoint: str, until_done: bool) -> None:
         query.awaitTermination()
         if query.exception() is not None:
             raise RuntimeError(str(query.exception()))
+    return query
 
 
 def ingest_price_stream(
@@ -56,11 +58,12 @@ def ingest_price_stream(
     name: str = "updates",
     max_files_per_trigger: int | None = None,
     until_done: bool = True,
-) -> None:
+) -> StreamingQuery:
     """Upsert every line arriving under ``source`` into the store.
 
     ``until_done`` processes what has arrived and returns (a scheduled
-    run); otherwise the stream keeps running and polls for new files.
+    run); otherwise the stream keeps running and polls for new files. The
+    returned handle tells its progress and error, and stops it.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -70,7 +73,7 @@ def ingest_price_stream(
         finally:
             lines.unpersist()
 
-    _run(read_line_stream(spark, source, max_files_per_trigger), handle, checkpoint, until_done)
+    return _run(read_line_stream(spark, source, max_files_per_trigger), handle, checkpoint, until_done)
 
 
 SIGNAL_EXTRA = StructType([StructField("p75", DoubleType()), StructField("sell", BooleanType())])
@@ -88,7 +91,7 @@ def stream_sell_signals(
     name: str = "signals",
     max_files_per_trigger: int | None = None,
     until_done: bool = True,
-) -> None:
+) -> StreamingQuery:
     """Keep the store current and, for every trading-day key a batch
     touches, store its final close, p75 and sell flag.
 
@@ -115,7 +118,7 @@ def stream_sell_signals(
         finally:
             lines.unpersist()
 
-    _run(read_line_stream(spark, source, max_files_per_trigger), handle, checkpoint, until_done)
+    return _run(read_line_stream(spark, source, max_files_per_trigger), handle, checkpoint, until_done)
 
 
 def read_signals(spark: SparkSession, signals_path: str) -> DataFrame:
