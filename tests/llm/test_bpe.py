@@ -32,8 +32,10 @@ def test_same_ids_as_the_library(library):
 def test_columns_round_trip(spark, library):
     vocabulary = Vocabulary(spark, PATH)
     docs = spark.createDataFrame([(i, t) for i, t in enumerate([*ODD, None])], "ids int, text string")
-    got = docs.withColumn("tokens", vocabulary.encode("text")).withColumn("back", vocabulary.decode("tokens")).collect()
+    got = docs.withColumn("tokens", vocabulary.encode("text")).withColumn("back", vocabulary.decode("tokens"))
+    got = got.withColumn("both", vocabulary.recode("text")).collect()
     for row in got:
         ids = library.encode(row["text"] or "", add_special_tokens=False).ids
+        assert row["both"]["ids"] == ids and row["both"]["text"] == row["back"]
         assert row["tokens"] == ids and row["back"] == library.decode(ids, skip_special_tokens=False)
     assert docs.limit(0).select(vocabulary.encode("text")).count() == 0

@@ -238,6 +238,20 @@ class Vocabulary:
         decode.__annotations__ = {"parts": Iterator[pd.Series], "return": Iterator[pd.Series]}
         return F.pandas_udf(decode, "string")(ids)
 
+    def recode(self, text: Column | str) -> Column:
+        """``ids`` and the decoded ``text`` in one pass, as :meth:`encode` and
+        :meth:`decode` give them one after the other."""
+        shared = self.shared
+
+        def recode(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+            encoder, table = _encoder(shared.value), _offset_table(shared.value)
+            for part in parts:
+                ids = [encoder.encode(t or "") for t in part]
+                yield pd.DataFrame({"ids": ids, "text": [table.spell(i) if len(i) else "" for i in ids]})
+
+        recode.__annotations__ = {"parts": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
+        return F.pandas_udf(recode, "ids array<int>, text string")(text)
+
 
 def bpe_round_trip(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
     """Encode every document and decode it again: the number of tokens and
@@ -246,9 +260,9 @@ def bpe_round_trip(spark: SparkSession, folder: str, vocabulary: str | None = No
     ``vocabulary`` defaults to ``word_bpe_49k.json`` in ``$TOKENIZER_DIR``.
     """
     vocabulary = Vocabulary(spark, vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    ids = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", vocabulary.encode("text").alias("ids"))
-    return ids.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("ids", " ").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(vocabulary.decode("ids").cast("binary"), 256).alias("decoded_sha256"),
+    documents = spark.read.parquet(f"{folder}/documents.parquet")
+    return documents.select("doc_id", vocabulary.recode("text").alias("coded")).select(
+        "doc_id", F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("coded.ids", " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("coded.text").cast("binary"), 256).alias("decoded_sha256"),
     )
