@@ -10,7 +10,7 @@ import json
 import math
 import os
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -47,6 +47,17 @@ def _settled(text: str) -> str:
     return "".join("\ue000" if unicodedata.category(c) == "Cn" else c for c in text)
 
 
+class _Memo(dict):
+    """Values that a function works out the first time they are asked for."""
+
+    def __init__(self, function: Callable[[str], bytes]):
+        self.function = function
+
+    def __missing__(self, key: str) -> bytes:
+        self[key] = value = self.function(key)
+        return value
+
+
 class Encoder:
     """Exact merges in linear time, without running the merges.
 
@@ -88,7 +99,7 @@ class Encoder:
         self.tokens.make_automaton()
         # Known pieces and chunks with their ids as packed 32-bit numbers:
         # plain bytes are small and cost the garbage collector nothing.
-        self.memo: dict[str, bytes] = {}
+        self.memo = _Memo(self.chunk)
         self.pieces: dict[str, bytes] = {}
 
     def _first_across(self, a: int, b: int) -> tuple[int, int] | None:
@@ -168,10 +179,7 @@ class Encoder:
         for known in (self.memo, self.pieces):
             if len(known) > MEMO:
                 known.clear()
-        memo = self.memo
-        for chunk in set(chunks).difference(memo):
-            memo[chunk] = self.chunk(chunk)
-        return np.frombuffer(b"".join(map(memo.__getitem__, chunks)), np.int32)
+        return np.frombuffer(b"".join(map(self.memo.__getitem__, chunks)), np.int32)
 
 
 class OffsetTable:
@@ -246,8 +254,9 @@ class Vocabulary:
         def recode(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
             encoder, table = _encoder(shared.value), _offset_table(shared.value)
             for part in parts:
-                ids = [encoder.encode(t or "") for t in part]
-                yield pd.DataFrame({"ids": ids, "text": [table.spell(i) if len(i) else "" for i in ids]})
+                for low in range(0, len(part), 1000):  # results are larger than the texts
+                    ids = [encoder.encode(t or "") for t in part.iloc[low : low + 1000]]
+                    yield pd.DataFrame({"ids": ids, "text": [table.spell(i) if len(i) else "" for i in ids]})
 
         recode.__annotations__ = {"parts": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
         return F.pandas_udf(recode, "ids array<int>, text string")(text)
