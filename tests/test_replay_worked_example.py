@@ -141,3 +141,12 @@ def test_carry_conserves_value_through_trading(spark):
     for i in range(1, len(D)):
         before = sum(r.shares * mark(r.symbol, i) for r in held if r.trade_date == D[i - 1])
         assert vals[D[i]] == pytest.approx(before, rel=1e-12)
+
+
+def test_profit_by_symbol(spark):
+    quotes, days, buys = _inputs(spark)
+    rep = backtest.replay(quotes, days, buys, fund=3000.0, on_missing="carry")
+    rows = {r.symbol: r for r in rep.profit_by_symbol().collect()}
+    assert {s: r.profit for s, r in rows.items()} == pytest.approx({"AAA": 450, "BBB": 1400, "CCC": 112.5, "DDD": -360})
+    assert {s: r.end_value for s, r in rows.items()} == pytest.approx({"AAA": 1525, "BBB": 0, "CCC": 2137.5, "DDD": 940})
+    assert {s: r.days_held for s, r in rows.items()} == {"AAA": 4, "BBB": 3, "CCC": 4, "DDD": 4}

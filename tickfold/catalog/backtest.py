@@ -15,17 +15,17 @@ from tickfold.functions.scalars import literal_of
 from tickfold.catalog import common as c
 from tickfold.catalog import sampling as csa
 from tickfold.catalog import stats as cst
-from tickfold.operators import cleaning, risk, sampling, selection, calendar
-from tickfold.plans import backtest, jobs
+from tickfold.operators import adjustments, cleaning, risk, sampling, selection, calendar
+from tickfold.plans import backtest, jobs, walk_forward
 
 HOLIDAY_SET = cst.HOLIDAY_SET
 
 
 def _single(spark: SparkSession, folder: str, start=c.START, end=c.END, on_missing=c.ON_MISSING):
+    holidays = c.holidays(spark, folder)
+    backtest.range_calendar(spark, holidays, start, end)
     enriched = cst.enriched(spark, folder, start, end)
-    return backtest.single_portfolio(
-        spark, enriched, c.holidays(spark, folder), start, end, c.FUND, on_missing
-    )
+    return backtest.single_portfolio(spark, enriched, holidays, start, end, c.FUND, on_missing)
 
 
 _WEIGHTS_SQL = f"""
@@ -156,6 +156,31 @@ def backtest_valuations(spark: SparkSession, folder: str) -> DataFrame:
     return stored.select("trade_date", "value")
 
 
+def adjusted_backtest_valuations(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily value of the same backtest on closes adjusted for splits and
+    dividends, so that a split is neither a loss nor a reason to keep."""
+    holidays = c.holidays(spark, folder)
+    backtest.range_calendar(spark, holidays, c.START, c.END)
+    prices = adjustments.adjusted_closes(c.clean(spark, folder), c.corporate_actions(spark, folder))
+    enriched = cst.enriched_prices(prices, holidays, c.START, c.END)
+    replayed = backtest.single_portfolio(spark, enriched, holidays, c.START, c.END, c.FUND)
+    return replayed.valuations().select("trade_date", "value")
+
+
+def profit_by_symbol(spark: SparkSession, folder: str) -> DataFrame:
+    """What each symbol earned or lost in the default backtest."""
+    replayed = _single(spark, folder, on_missing="carry")
+    return replayed.profit_by_symbol().select("symbol", "days_held", "profit", "end_value")
+
+
+def walk_forward_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """The default backtest with monthly profiles of earlier prices only,
+    beside keeping the first purchase."""
+    return walk_forward.walk_forward_backtest(
+        spark, c.clean(spark, folder), c.holidays(spark, folder), c.START, c.END, c.FUND
+    )
+
+
 def sell_positions(spark: SparkSession, folder: str) -> DataFrame:
     return _single(spark, folder).sell_positions().select(
         "trade_date", "symbol", "close", "shares", "quoted", "sell"

@@ -43,6 +43,10 @@ def requests(spark: SparkSession, folder: str) -> DataFrame:
     return tables.read_backtest_requests(spark, tables.table_path(folder, "backtest_requests"))
 
 
+def corporate_actions(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.read_corporate_actions(spark, tables.table_path(folder, "corporate_actions"))
+
+
 def clean(spark: SparkSession, folder: str) -> DataFrame:
     """The clean price table of ``price_bars``."""
     return cleaning.clean_prices(price_bars(spark, folder))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickfold.catalog import common as c
-from tickfold.operators import cleaning, selection, stats
+from tickfold.operators import adjustments, cleaning, selection, stats
 from tickfold.sources import store, tables
 
 CLEAN_PRICES_SQL = c.CLEAN_PRICES_SQL
@@ -83,6 +83,16 @@ def symbol_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return selection.symbol_coverage(c.clean(spark, folder))
 
 
+def suspect_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Closes ten times off both neighbouring days."""
+    return cleaning.suspect_prices(c.clean(spark, folder))
+
+
+def adjust_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean prices with closes adjusted for splits and dividends."""
+    return adjustments.adjust_prices(c.clean(spark, folder), c.corporate_actions(spark, folder))
+
+
 SYMBOL_UNIVERSE_SQL = f"SELECT DISTINCT symbol FROM ({CLEAN_PRICES_SQL})"
 
 

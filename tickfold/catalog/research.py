@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickfold.catalog import common as c
 from tickfold.catalog import sampling as csa
-from tickfold.operators import calendar
-from tickfold.plans import backtest, forecast, search
+from tickfold.operators import adjustments, calendar
+from tickfold.plans import backtest, forecast, price_range, search
 
 
 def threshold_search(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,6 +28,13 @@ def close_direction_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.close_direction_forecast(quotes, c.FORECAST_CUTOFF)
 
 
+def forecast_price_range(spark: SparkSession, folder: str) -> DataFrame:
+    """The range in which each symbol's adjusted close will probably lie 21
+    prices ahead."""
+    adjusted = adjustments.adjust_prices(c.clean(spark, folder), c.corporate_actions(spark, folder))
+    return price_range.forecast_price_range(adjusted, seed=c.SEED)
+
+
 def _threshold_search_sql() -> str:
     from tickfold.catalog.backtest import _settings_runs_sql
 

@@ -126,8 +126,12 @@ def full_history_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enriched(spark: SparkSession, folder: str, start=c.START, end=c.END) -> DataFrame:
-    prices = c.clean(spark, folder)
-    quotes = calendar.trading_day_quotes(prices, c.holidays(spark, folder), start, end)
+    return enriched_prices(c.clean(spark, folder), c.holidays(spark, folder), start, end)
+
+
+def enriched_prices(prices: DataFrame, holidays: DataFrame, start, end) -> DataFrame:
+    """Trading-day quotes of the range with each symbol's whole-history profile."""
+    quotes = calendar.trading_day_quotes(prices, holidays, start, end)
     return signals.enrich_quotes(quotes, risk.full_history_profile(prices))
 
 

@@ -10,7 +10,7 @@ lines in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 KEY = ["symbol", "trade_date"]
@@ -134,6 +134,24 @@ def conflicting_versions(lines: DataFrame) -> DataFrame:
     )
 
 
+def suspect_prices(prices: DataFrame, f: float = 10.0) -> DataFrame:
+    """Clean prices more than ``f`` times off both neighbouring ones, in the
+    same direction: wrong units, mostly. The neighbours are the symbol's nearest
+    earlier and later prices, so a lasting change of level such as a split is
+    not listed, nor is a first or last price."""
+    if not f > 1:
+        raise ValueError("f must be above 1")
+    by_date = Window.partitionBy("symbol").orderBy("trade_date")
+    close, before, after = F.col("close"), F.col("previous_close"), F.col("next_close")
+    above = (close > before * f) & (close > after * f)
+    below = (close < before / f) & (close < after / f)
+    return prices.select(
+        "symbol", "trade_date", "close",
+        F.lag("close").over(by_date).alias("previous_close"),
+        F.lead("close").over(by_date).alias("next_close"),
+    ).where(above | below)
+
+
 def late_arrivals(lines: DataFrame) -> DataFrame:
     """Delivery lateness per exchange and month of the price date."""
     dated = lines.where(F.col("timestamp").isNotNull()).select(

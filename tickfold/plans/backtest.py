@@ -79,7 +79,8 @@ class Replay:
     batch keys such as ``request_id``).
 
     Columns: keys, symbol, day_no, trade_date, quoted, close (the day's
-    close, or the carried close), sell, prev_shares, b, cash, shares.
+    close, or the carried close), sell, prev_shares, prev_close, b, cash,
+    shares.
     """
 
     grid: DataFrame
@@ -118,6 +119,36 @@ class Replay:
         ).select(*self.keys, "trade_date", "symbol", "close", (F.col("b") * F.col("cash")).alias("bought"))
 
 
+    def profit_by_symbol(self) -> DataFrame:
+        """Days held, profit and final worth of each symbol ever held.
+
+        A position earns its shares times the change of its close since the
+        day before; trading at the close is neither gain nor loss. So profits
+        sum to the last value less the fund, unless positions are dropped.
+        """
+        held = (F.col("day_no") >= 1) & (F.col("shares") > 0)
+        earning = (F.col("day_no") >= self.first_sale_day) & (F.col("prev_shares") > 0)
+        gain = F.col("prev_shares") * (F.col("close") - F.col("prev_close"))
+        worth = F.when(held, F.col("shares") * F.col("close")).otherwise(0.0)
+        return self.grid.groupBy(*self.keys, "symbol").agg(
+            F.count_if(held).alias("days_held"),
+            F.coalesce(F.sum(F.when(earning, gain)), F.lit(0.0)).alias("profit"),
+            F.max_by(worth, "day_no").alias("end_value"),
+        ).where("days_held > 0")
+
+    def against_holding(self) -> DataFrame:
+        """Each day's ``value`` and ``hold_value``, the worth of the first
+        day's purchase had it never been traded; for carried positions."""
+        upto = Window.partitionBy(*self.keys, "symbol").orderBy("day_no").rowsBetween(
+            Window.unboundedPreceding, Window.currentRow
+        )
+        first = F.max(F.when(F.col("day_no") == 1, F.col("shares"))).over(upto)
+        return self.grid.withColumn("first_shares", first).groupBy(*self.keys, "trade_date").agg(
+            F.sum(F.col("shares") * F.col("close")).alias("value"),
+            F.sum(F.col("first_shares") * F.col("close")).alias("hold_value"),
+        )
+
+
 def portfolio_value(holdings: DataFrame, keys: list[str] = ["run_id"]) -> DataFrame:
     """Sum of shares times close per portfolio and day (no row for an empty day)."""
     return holdings.groupBy(*keys, "trade_date").agg(
@@ -271,26 +302,30 @@ def replay(
         "cash", F.coalesce(F.col("cash"), F.lit(0.0))
     )
     grid = grid.withColumn("shares", F.sum(F.col("b") * F.col("cash")).over(seg_w))
-    grid = grid.withColumn("prev_shares", F.lag("shares").over(w))
+    grid = grid.withColumns({"prev_shares": F.lag("shares").over(w), "prev_close": F.lag("close").over(w)})
     return Replay(
         grid.select(
             *keys, "symbol", "day_no", "trade_date", "drop", "quoted", "close", "sell",
-            "prev_shares", "b", "cash", "shares",
+            "prev_shares", "prev_close", "b", "cash", "shares",
         ),
         first_sale_day,
         keys,
     )
 
 
-def replay_days(spark: SparkSession, quotes: DataFrame, holidays: DataFrame, start, end) -> DataFrame:
-    """Trading days of the range from the first day with a quote.
-
-    Raises ``ValueError`` for start after end or a range without a trading
-    day; both checks run on the calendar alone, before any price work.
-    """
+def range_calendar(spark: SparkSession, holidays: DataFrame, start, end) -> DataFrame:
+    """Trading days of the range. Raises ``ValueError`` for start after end or
+    a range without a trading day; call it before any price work."""
     cal = calendar.trading_calendar(spark, holidays, start, end)
     if not cal.take(1):
         raise ValueError(f"no trading day between {start} and {end}")
+    return cal
+
+
+def replay_days(spark: SparkSession, quotes: DataFrame, holidays: DataFrame, start, end) -> DataFrame:
+    """Trading days of the range from the first day with a quote, checked as
+    by ``range_calendar``."""
+    cal = range_calendar(spark, holidays, start, end)
     first = literal_of(quotes.select(F.min("trade_date")))
     return cal.where(F.col("trade_date") >= first)
 

@@ -57,6 +57,19 @@ BACKTEST_REQUEST = StructType(
     ]
 )
 
+# One announced split or cash dividend.
+CORPORATE_ACTION = StructType(
+    [
+        StructField("action_id", LongType()),
+        StructField("symbol", StringType()),
+        StructField("ex_date", DateType()),
+        StructField("kind", StringType()),
+        StructField("ratio", DoubleType()),
+        StructField("amount", DoubleType()),
+        StructField("announced_at", TimestampNTZType()),
+    ]
+)
+
 # The clean price table: one close per symbol and trading date.
 CLEAN_PRICE = StructType(
     [

@@ -45,6 +45,10 @@ def read_backtest_requests(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, schemas.BACKTEST_REQUEST)
 
 
+def read_corporate_actions(spark: SparkSession, path: str) -> DataFrame:
+    return read_table(spark, path, schemas.CORPORATE_ACTION)
+
+
 CSV = {"header": True, "multiLine": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
