@@ -1,6 +1,6 @@
 """Small cases for the loss, date, calendar, sampling and lookup helpers,
-with their edge cases. The loss examples are the worked ones that define the
-rules; the other rows are made up for the tests."""
+with their edge cases. The figures of the loss examples are the worked ones
+that define the rules."""
 
 import datetime as dt
 
@@ -15,10 +15,10 @@ D = dt.date
 
 def test_normalize_losses_shifts_when_min_not_positive(spark):
     losses = spark.createDataFrame(
-        [("AAPL", -3.0), ("RHI", -9.0), ("HPQ", 3.5), ("DIS", 9.5)], "symbol string, avg_loss double"
+        [("fell", -3.0), ("lowest", -9.0), ("rose", 3.5), ("highest", 9.5)], "symbol string, avg_loss double"
     )
     got = {r.symbol: r.risk for r in risk.normalize_losses(losses).collect()}
-    assert got == {"AAPL": 7.0, "RHI": 1.0, "HPQ": 13.5, "DIS": 19.5}
+    assert got == {"fell": 7.0, "lowest": 1.0, "rose": 13.5, "highest": 19.5}
 
 
 @pytest.mark.parametrize("values,expected", [((0.5, 2.0), (0.5, 2.0)), ((0.0, 2.0), (1.0, 3.0))])
@@ -53,10 +53,10 @@ def test_average_loss_anchor_only_is_zero(spark):
 
 
 def test_strict_dates(spark):
-    texts = ["2019-08-19", "2019-02-30", " 2019-08-19", "10/01/2019", "", None, "2019-8-19"]
+    texts = ["2024-02-29", "2023-02-29", " 2024-02-29", "02/29/2024", "", None, "2024-2-29"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r.d for r in df.select(strict_date(F.col("t")).alias("d")).collect()]
-    assert got == [D(2019, 8, 19), None, None, None, None, None, None]
+    assert got == [D(2024, 2, 29), None, None, None, None, None, None]
 
 
 def test_sample_pool_draws_from_the_universe(spark):
@@ -92,9 +92,11 @@ def test_trading_calendar_rejects_reversed_range(spark):
 
 
 def test_holiday_flags(spark):
-    days = spark.createDataFrame([(D(2018, 12, 25),), (D(2019, 1, 1),), (D(2018, 10, 3),)], "trade_date date")
-    got = {r.trade_date: r.is_holiday for r in calendar.flag_holidays(days, calendar.default_holidays(spark)).collect()}
-    assert got == {D(2018, 12, 25): True, D(2019, 1, 1): True, D(2018, 10, 3): False}
+    """A day listed twice flags its dates once; a null day flags nothing."""
+    closed = spark.createDataFrame([(D(2021, 5, 5), "x"), (D(2021, 5, 5), None), (None, "y")], "holiday date, name string")
+    days = spark.createDataFrame([(D(2021, 5, 4),), (D(2021, 5, 5),), (D(2021, 5, 5),), (None,)], "trade_date date")
+    got = [(r.trade_date, r.is_holiday) for r in calendar.flag_holidays(days, closed).collect()]
+    assert sorted(got, key=str) == [(None, False), (D(2021, 5, 4), False), (D(2021, 5, 5), True), (D(2021, 5, 5), True)]
 
 
 def test_lookup_scalar(spark):

@@ -443,16 +443,16 @@ def backtest_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return backtest.run_summary(backtest_runs(spark, folder))
+    return backtest.run_summary(_runs(spark, folder).valuations())
 
 
 def value_bands_by_day(spark: SparkSession, folder: str) -> DataFrame:
-    return backtest.value_bands(backtest_runs(spark, folder))
+    return backtest.value_bands(_runs(spark, folder).valuations())
 
 
 def run_drawdowns(spark: SparkSession, folder: str) -> DataFrame:
     """Largest fall from a running peak of each default run."""
-    return backtest.run_drawdowns(backtest_runs(spark, folder))
+    return backtest.run_drawdowns(_runs(spark, folder).valuations())
 
 
 def run_turnover(spark: SparkSession, folder: str) -> DataFrame:

@@ -57,13 +57,13 @@ def _cash_solver(keys: list[str]):
         ``j = -1`` marking a fixed amount ``k`` (the opening fund).
         """
         pdf = pdf.sort_values(["e", "j"], kind="mergesort")
-        cash: dict[int, float] = {}
-        for e, grp in pdf.groupby("e", sort=True):
-            j = grp["j"].to_numpy()
-            k = grp["k"].to_numpy()
-            src = np.array([1.0 if x < 0 else cash.get(int(x), 0.0) for x in j])
-            cash[int(e)] = float(np.dot(k, src))
-        out = pd.DataFrame({"day_no": list(cash.keys()), "cash": list(cash.values())})
+        j, k = pdf["j"].to_numpy(), pdf["k"].to_numpy()
+        days, starts = np.unique(pdf["e"].to_numpy(), return_index=True)
+        cash = np.zeros(max(days[-1], j.max()) + 2)
+        cash[-1] = 1.0  # the last place is that of j = -1
+        for e, at, end in zip(days, starts, [*starts[1:], len(j)]):
+            cash[e] = k[at:end] @ cash[j[at:end]]
+        out = pd.DataFrame({"day_no": days, "cash": cash[days]})
         for key in keys:
             out.insert(0, key, pdf[key].iloc[0])
         return out[[*keys, "day_no", "cash"]]
