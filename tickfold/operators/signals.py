@@ -56,22 +56,6 @@ _EXPANDING_SCHEMA = StructType(
 )
 
 
-def _expanding_p75(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Walk one symbol's history in date order keeping a sorted list of the
-    closes seen so far; the p75 of earlier closes is the element at rank
-    ceil(3m/4). O(n log n) per symbol."""
-    pdf = pdf.sort_values("trade_date", kind="mergesort")
-    seen: list[float] = []
-    out = []
-    for c in pdf["close"].to_numpy():
-        m = len(seen)
-        out.append(seen[(3 * m + 3) // 4 - 1] if m else None)
-        bisect.insort(seen, c)
-    res = pdf[["symbol", "trade_date", "close"]].copy()
-    res["p75_before"] = pd.array(out, dtype="Float64")
-    return res
-
-
 def expanding_p75_signal(prices: DataFrame, holidays: DataFrame) -> DataFrame:
     """Sell signal without look-ahead, on every trading-day quote.
 
@@ -81,9 +65,23 @@ def expanding_p75_signal(prices: DataFrame, holidays: DataFrame) -> DataFrame:
     one row per date - is processed as one Arrow batch; symbols run in
     parallel.
     """
-    walked = prices.select("symbol", "trade_date", "close").groupBy("symbol").applyInPandas(
-        _expanding_p75, _EXPANDING_SCHEMA
-    )
+
+    def walk(pdf: pd.DataFrame) -> pd.DataFrame:
+        """Walk one symbol's history in date order keeping a sorted list of the
+        closes seen so far; the p75 of earlier closes is the element at rank
+        ceil(3m/4). O(n log n) per symbol."""
+        pdf = pdf.sort_values("trade_date", kind="mergesort")
+        seen: list[float] = []
+        out = []
+        for c in pdf["close"].to_numpy():
+            m = len(seen)
+            out.append(seen[(3 * m + 3) // 4 - 1] if m else None)
+            bisect.insort(seen, c)
+        res = pdf[["symbol", "trade_date", "close"]].copy()
+        res["p75_before"] = pd.array(out, dtype="Float64")
+        return res
+
+    walked = prices.select("symbol", "trade_date", "close").groupBy("symbol").applyInPandas(walk, _EXPANDING_SCHEMA)
     return calendar.trading_quotes(walked, holidays).select(
         "symbol",
         "trade_date",
