@@ -31,9 +31,14 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each class of near copies."""
+    """Keep the first document of each class of near copies. Texts without
+    words have nothing to compare; of those, equal ones are copies."""
+    with_words = F.coalesce(F.col("text").rlike(r"[0-9A-Za-z]|[^\x00-\x7F]"), F.lit(False))
     copies = near_duplicates.near_duplicates(docs.select("doc_id", "text")).where("class_id <> doc_id")
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    left = docs.where(with_words).join(copies.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", F.struct(docs.columns).alias("row")))
+    wordless = docs.where(~with_words).groupBy(F.coalesce("text", F.lit("")).alias("key")).agg(first.alias("first"))
+    return left.unionByName(wordless.select("first.row.*"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

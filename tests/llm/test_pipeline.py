@@ -43,3 +43,14 @@ def test_each_stage_takes_effect(spark, corpus):
 def test_run(spark, corpus):
     rows = corpus_pipeline.run(spark, corpus).collect()
     assert len(rows) == 123 and all(r["token_ids"] for r in rows)
+
+
+def test_one_of_equal_texts_without_words_stays(spark):
+    """Made-up copies: line dedup leaves all but the first of them empty."""
+    text = "a line of some length\nand another one below it"
+    rows = [(i, text, "en", "s", 0) for i in range(1, 30)] + [(40, "?!", "en", "s", 0), (41, "?!", None, None, None), (42, "...", "en", "s", 0), (43, None, "en", "s", 0), (44, "é", "en", "s", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    docs = corpus_pipeline.drop_shared_lines(spark, docs, "")
+    left = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert left.columns == docs.columns
+    assert sorted(r["doc_id"] for r in left.collect()) == [1, 2, 40, 42, 44]
