@@ -48,6 +48,15 @@ def test_frame_without_marks_is_found_by_comparison(spark):
     assert extract_text(pages.limit(0)).count() == 0
 
 
+def test_copies_are_not_the_frame(spark):
+    page = "<div>My site</div><div>Story {0} begins.</div><div>And so {0} ends.</div><div>All about us</div>"
+    rows = [(10 * i + copy, f"http://a/{i}?{copy}", page.format(i)) for i in range(4) for copy in range(3)] + [(100, "http://b/", page.format(9))] * 2
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = sorted((r["page_id"], r["text"]) for r in extract_text(pages.coalesce(1)).collect())
+    alone = "My site\nStory 9 begins.\nAnd so 9 ends.\nAll about us"
+    assert got == [(10 * i + copy, f"Story {i} begins.\nAnd so {i} ends.") for i in range(4) for copy in range(3)] + [(100, alone)] * 2
+
+
 def test_broken_markup():
     for page in ("<", "<p", "<p a='", "<<p>>x", "</div></p>", "<script>x", "<!-- x", "<p a=\"" + "x" * 100_000, "<" * 50_000):
         blocks(page)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import html
+import itertools
 import re
 from collections.abc import Iterator
 
@@ -133,43 +134,61 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and the main ``text`` of every row of ``pages``
     (``page_id``, ``url``, ``html``; other columns are ignored).
 
-    Pages are sorted by host and path, and each is compared with the one
-    before or after it on the same host whose path has more in common with
-    its own (at the edge of a partition, with the one that is there). Lines
-    that both have, in the same order, are the site's frame and go.
+    Pages are sorted by host and path, and each is compared with the nearest
+    one before or after it on the same host that has other text: the one whose
+    path has more in common with its own (at the edge of a partition, the one
+    that is there). Lines that both have, in the same order, are the site's
+    frame and go. Where a partition holds only copies of one page of a host,
+    they keep all lines of their body.
 
     A null or empty page gives the empty text. Pages without a URL count as
-    one host. Repeated rows are pages like any other; copies of a page keep
-    what is marked as an article. Character references are decoded; the
-    white space of a block becomes single spaces; blocks are lines.
+    one host. Repeated rows are pages like any other. Character references are
+    decoded; the white space of a block becomes single spaces; blocks are
+    lines.
 
-    Sorting by path deals a large host out to many tasks, and each holds
-    three pages at a time besides its batch.
+    Sorting by path deals a large host out to many tasks. Each holds the text
+    of three pages at a time besides its batch, and of copies in a row only
+    their ids and URLs.
     """
     host, path = host_and_path(F.col("url"))
     keyed = pages.select("page_id", "url", "html", host.alias("host"), path.alias("path"))
     dealt = keyed.repartitionByRange("host", "path", "page_id").sortWithinPartitions("host", "path", "page_id")
 
+    def runs(parts: Iterator[pd.DataFrame]) -> Iterator[tuple[str, list]]:
+        """Pages in a row with the same host and text: host, and for each page
+        its id, URL, path and blocks (one list for all that have the same)."""
+        host, run = None, []
+        for part in parts:
+            for page, url, page_html, page_host, path in part.itertuples(index=False, name=None):
+                own = blocks(page_html or "")
+                if run and own == run[-1][3]:
+                    own = run[-1][3]
+                if run and (page_host != host or own is not run[-1][3] and [t for t, _ in own] != [t for t, _ in run[-1][3]]):
+                    yield host, run
+                    run = []
+                host = page_host
+                run.append((page, url, path, own))
+        if run:
+            yield host, run
+
     def extract(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        before = page = None
         out: list[tuple] = []
-
-        def settle(after: tuple | None) -> None:
-            near = [x for x in (before, after) if x and x[2] == page[2]]
-            other = max(near, key=lambda x: _likeness(x[3], page[3]))[4] if near else []
-            out.append((page[0], page[1], main_text(page[4], other)))
-
-        for part in parts:
-            for row in part.itertuples(index=False, name=None):
-                after = (row[0], row[1], row[3], row[4], blocks(row[2] or ""))
-                if page:
-                    settle(after)
-                before, page = page, after
-            yield pd.DataFrame(out, columns=["page_id", "url", "text"])
-            out = []
-        if page:
-            settle(None)
-            yield pd.DataFrame(out, columns=["page_id", "url", "text"])
+        before, run = None, None
+        for after in itertools.chain(runs(parts), [None]):
+            if run:
+                near = [x[1][at] for x, at in ((before, -1), (after, 0)) if x and x[0] == run[0]]
+                texts: dict = {}
+                for page, url, path, own in run[1]:
+                    other = max(near, key=lambda x: _likeness(x[2], path))[3] if near else []
+                    key = id(own), id(other) if near else None
+                    if key not in texts:
+                        texts[key] = main_text(own, other)
+                    out.append((page, url, texts[key]))
+                    if len(out) == 1000:
+                        yield pd.DataFrame(out, columns=["page_id", "url", "text"])
+                        out = []
+            before, run = run, after
+        yield pd.DataFrame(out, columns=["page_id", "url", "text"])
 
     return dealt.mapInPandas(extract, "page_id long, url string, text string")
 
