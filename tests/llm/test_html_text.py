@@ -57,6 +57,17 @@ def test_copies_are_not_the_frame(spark):
     assert got == [(10 * i + copy, f"Story {i} begins.\nAnd so {i} ends.") for i in range(4) for copy in range(3)] + [(100, alone)] * 2
 
 
+def test_wrappers_named_like_side_parts():
+    main = lambda page: [t for t, part in blocks(page) if part == "main"]
+    story = "<article class='post comments-open'><header>Title</header><p>Story<div class=comments><article>First!</article></div></article>"
+    frame = "<nav>Home</nav>{}<div class=ad>Buy</div><footer>Us</footer>"
+    for wrapper in ("<body class='has-sidebar'>{}</body>", "<form id=f>{}</form>", "<div class='with sidebar'>{}</div>", "<main class=widget><h1>Top</h1><div class=sidebar>{}</div></main>"):
+        for page in (wrapper.format(frame.format(story)), frame.format(wrapper.format(story))):
+            assert [t for t in main(page) if t != "Top"] == ["Title", "Story"], page
+    assert main(story + "<div class=related><article>Other</article></div>") == ["Title", "Story"]
+    assert blocks("<form><nav>Home</nav><p>Story</form>") == [("Home", "side"), ("Story", "body")]
+
+
 def test_broken_markup():
     for page in ("<", "<p", "<p a='", "<<p>>x", "</div></p>", "<script>x", "<!-- x", "<p a=\"" + "x" * 100_000, "<" * 50_000):
         blocks(page)

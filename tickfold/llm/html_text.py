@@ -24,7 +24,7 @@ INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img
 # Blocks whose end tag may be missing: the next block ends them.
 LOOSE = set("p li dt dd tr td th option thead tbody tfoot colgroup".split())
 EMPTY = set("area base br col embed hr img input link meta source track wbr".split())
-SIDE = set("head nav aside footer form button select dialog menu".split())
+SIDE = set("head nav aside footer button select dialog menu".split())
 SIDE_NAMES = set(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies"
     " footer masthead menu nav navbar navigation newsletter notice notices popup promo related share sharing sidebar"
@@ -34,7 +34,13 @@ SIDE_NAMES = set(
 
 def blocks(page: str) -> list[tuple[str, str]]:
     """The text blocks of a page, each with the part it lies in: ``main``
-    (the article), ``side`` (menus, notices and the like) or ``body``."""
+    (the article), ``side`` (menus, notices and the like) or ``body``.
+
+    Forms and elements named like side parts may also wrap the whole page. So
+    an article in a form is one still; an article in a named element is one if
+    the page has no other; and if nothing but such wrappers has text, that is
+    the body.
+    """
     out, text, at = [], [], 0
     stack: list[tuple[str, str]] = [("", "body")]
     loose = ""  # part of an unclosed paragraph, if it has one of its own
@@ -63,18 +69,25 @@ def blocks(page: str) -> list[tuple[str, str]]:
                     break
             continue
         part = stack[-1][1]
-        names = {n for value in NAMED.findall(tag[4]) for n in re.split(r"[^a-z]+", value.lower())} if "=" in tag[4] else set()
-        if part == "side" or name in SIDE or names & SIDE_NAMES or name == "header" and part != "main":
+        names = {n for value in NAMED.findall(tag[4]) for n in re.split(r"[^a-z]+", value.lower())} if "=" in tag[4] and name not in ("html", "body") else set()
+        marked = name in ("article", "main")
+        if part == "side" or name in SIDE or name == "header" and part in ("body", "form", "named"):
             part = "side"
-        elif name in ("article", "main") or "main" in names:
-            part = "main"
+        elif not marked and (name == "form" or names & SIDE_NAMES):
+            within = any(n == "article" for n, _ in stack)
+            part = "side" if within else "form" if name == "form" and part not in ("named", "wrapped") and not names & SIDE_NAMES else "named"
+        elif marked or "main" in names:
+            part = "wrapped" if part in ("named", "wrapped") else "article" if "article" in (name, part) else "main"
         if name in LOOSE:
             loose = part
         elif name not in EMPTY:
             stack.append((name, part))
     text.append(page[at:])
     close()
-    return out
+    found = {part for _, part in out}
+    wrapper = "body" if found <= {"form", "named", "side"} else "side"
+    parts = {"article": "main", "wrapped": "side" if "article" in found else "main", "form": wrapper, "named": wrapper}
+    return [(line, parts.get(part, part)) for line, part in out]
 
 
 def _ends(a: list, b: list) -> np.ndarray:
