@@ -50,6 +50,16 @@ def test_odd_texts(spark, models):
     assert identify(docs.limit(0), models).count() == 0
 
 
+@pytest.mark.parametrize("others", [200, 0])
+def test_a_rare_label_does_not_accept_everything(spark, others):
+    rng = random.Random(4)
+    rows = [(text(lang, 40, rng), lang) for lang in ("aa", "bb") for _ in range(others)] + [(text("cc", 40, rng), "cc") for _ in range(3)]
+    models = train(spark.createDataFrame(rows, "text string, lang string"))
+    unlabelled = " ".join("".join(rng.choices("абвгдежзиклмн", k=5)) for _ in range(60))  # made up, in a script of no label
+    docs = spark.createDataFrame([(1, unlabelled), (2, text("cc", 40, rng))], "doc_id long, text string")
+    assert [r["language"]["accepted"] for r in identify(docs, models).orderBy("doc_id").collect()] == [False, True]
+
+
 def test_needs_text_to_learn_from(spark):
     with pytest.raises(ValueError):
         train(spark.createDataFrame([], "text string, lang string"))

@@ -147,7 +147,8 @@ def train(labelled: DataFrame, texts_per_language: int = 2000, chars_per_text: i
     at most ``chars_per_text`` characters. One text in five only calibrates
     the rejection: a text is rejected if its cross-entropy is at least twice
     what these texts have and well above their highest, with more room for
-    shorter texts.
+    shorter texts. A language with fewer than 20 of them is judged by those
+    of all languages together.
     """
     rows = labelled.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("hash"))
     share = F.least(F.lit(1.0), texts_per_language / F.count("*"))
@@ -170,17 +171,25 @@ def train(labelled: DataFrame, texts_per_language: int = 2000, chars_per_text: i
     if not parts:
         raise ValueError("no labelled text with a letter to learn from")
     fitted = [CharacterModel.fit(Counter(dict(zip(r["words"], r["n"]))), order) for r in parts]
-    models = LanguageModels([r["lang"] for r in parts], fitted, np.full(len(parts), np.inf), np.zeros(len(parts)), order)
+    # Without any text to calibrate by, a text must do clearly better than an even guess.
+    models = LanguageModels([r["lang"] for r in parts], fitted, np.full(len(parts), 0.75 * np.log(ALPHABET)), np.zeros(len(parts)), order)
+    calibration = []  # by language: sizes, cross-entropies and how far they are from the language's middle
     for i, r in enumerate(parts):
         held = [t.split(" ") for t in r["held"] if t]
-        if len(held) < 20:
-            continue  # too few to tell what is unusual
-        memo = _WordMemo(models)
-        sizes = np.array([sum(map(len, t)) + len(t) for t in held], float)
-        entropy = -np.array([s[i] for s in memo.of(held)]) / sizes
-        middle = np.median(entropy)
-        models.limits[i] = middle + max(1.5 * (entropy[sizes >= np.median(sizes)].max() - middle), middle)
-        models.spreads[i] = 1.5 * np.max(np.abs(entropy - middle) * np.sqrt(sizes))
+        if held:
+            memo = _WordMemo(models)
+            sizes = np.array([sum(map(len, t)) + len(t) for t in held], float)
+            entropy = -np.array([s[i] for s in memo.of(held)]) / sizes
+            calibration.append(np.stack([sizes, entropy, entropy - np.median(entropy)]))
+        else:
+            calibration.append(np.zeros((3, 0)))
+    pooled = np.concatenate(calibration, axis=1)
+    for i, own in enumerate(calibration):
+        sizes, entropy, off = own if own.shape[1] >= 20 else pooled
+        if len(sizes):
+            middle = np.median(entropy)
+            models.limits[i] = middle + max(1.5 * off[sizes >= np.median(sizes)].max(), middle)
+            models.spreads[i] = 1.5 * np.max(np.abs(off) * np.sqrt(sizes))
     return models
 
 
