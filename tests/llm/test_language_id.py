@@ -60,6 +60,17 @@ def test_a_rare_label_does_not_accept_everything(spark, others):
     assert [r["language"]["accepted"] for r in identify(docs, models).orderBy("doc_id").collect()] == [False, True]
 
 
+def test_learns_from_whole_texts_and_despite_copies(spark):
+    """Made-up texts: the letters of the second half occur nowhere else, and
+    most rows are copies of one text."""
+    rng = random.Random(6)
+    late = lambda: " ".join("".join(rng.choices("абвг", k=4)) for _ in range(5000))
+    rows = [(text("aa", 5000, rng) + " " + late(), "aa") for _ in range(20)] + [("kato rimu", "aa")] * 5000
+    models = train(spark.createDataFrame(rows + [(text("bb", 50, rng), "bb") for _ in range(20)], "text string, lang string"), 100)
+    (got,) = identify(spark.createDataFrame([(late(),)], "text string"), models).collect()
+    assert got["language"]["lang_pred"] == "aa" and got["language"]["cross_entropy"] < 2
+
+
 def test_needs_text_to_learn_from(spark):
     with pytest.raises(ValueError):
         train(spark.createDataFrame([], "text string, lang string"))

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -138,24 +138,33 @@ def letter_words(text: str | None) -> list[str]:
     return [w for w in LETTERS.findall((text or "").lower()) if w[0].isalpha() or any(map(str.isalpha, w))]
 
 
+def _spread(text: Column, chars: int, pieces: int = 20) -> Column:
+    """The whole text, or ``pieces`` of it in even distances with about
+    ``chars`` characters in all, without the words cut at their ends."""
+    size = chars // pieces
+    piece = lambda i: F.substring(text, (F.floor(i * (F.length(text) - size) / (pieces - 1)) + 1).cast("int"), F.lit(size))
+    whole_words = lambda i: F.regexp_replace(piece(i), r"^\S*\s|\s\S*$", "")
+    return F.when(F.length(text) <= chars, text).otherwise(F.array_join(F.transform(F.sequence(F.lit(0), F.lit(pieces - 1)), whole_words), " "))
+
+
 def train(labelled: DataFrame, texts_per_language: int = 2000, chars_per_text: int = 20_000, order: int = 5) -> LanguageModels:
     """Learn from ``labelled`` (``text``, ``lang``); rows with a null are left
     out.
 
     The models are fitted on a bounded sample: of each language, about
-    ``texts_per_language`` texts, chosen by their hash, and of each of those
-    at most ``chars_per_text`` characters. One text in five only calibrates
+    ``texts_per_language`` different texts, chosen by their hash, and of each
+    of those at most ``chars_per_text`` characters from all over it. One text in five only calibrates
     the rejection: a text is rejected if its cross-entropy is at least twice
     what these texts have and well above their highest, with more room for
     shorter texts. A language with fewer than 20 of them is judged by those
     of all languages together.
     """
     rows = labelled.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("hash"))
-    share = F.least(F.lit(1.0), texts_per_language / F.count("*"))
+    share = F.least(F.lit(1.0), texts_per_language / F.approx_count_distinct("hash"))
     cuts = rows.groupBy("lang").agg(((share * 2 - 1) * 2.0**63).alias("cut"))  # hashes are spread evenly
     chosen = (
         rows.join(F.broadcast(cuts), "lang").where("hash <= cut").dropDuplicates(["lang", "hash"])
-        .select("lang", "hash", F.substring("text", 1, chars_per_text).alias("text"))
+        .select("lang", "hash", _spread(F.col("text"), chars_per_text).alias("text"))
     )
 
     def count(texts: pd.DataFrame) -> pd.DataFrame:
