@@ -35,24 +35,51 @@ def sample_pool(spark: SparkSession, folder: str) -> DataFrame:
     return pool(spark, c.clean(spark, folder))
 
 
-SAMPLE_OBSERVATIONS_SQL = f"""
-SELECT symbol, trade_date, close FROM (
-  SELECT *, row_number() OVER (PARTITION BY symbol
-                               ORDER BY {h(c.SEED, 'obs', 'symbol', 'trade_date')}, trade_date) AS rn
-  FROM ({CLEAN})) WHERE rn <= {c.SAMPLE_SIZE}
+def history_draws_sql(history: str, wanted: str, keys: str = "symbol", seed: int | str = c.SEED) -> str:
+    """Loss samples drawn by position: ``draw_history`` in SQL. ``history`` has
+    ``symbol, trade_date, close``, ``wanted`` has ``keys`` and the sample size
+    ``k``. Floyd's algorithm picks the observations."""
+    pick = f"{h(seed, 'obs', 'symbol', 'j')} % (j + 1)"
+    return f"""
+SELECT d.*, hist.trade_date, hist.close
+FROM (SELECT {keys}, false AS anchor,
+             unnest(list_reduce(range(n - least(k, n), n),
+               lambda acc, j: CASE WHEN list_contains(acc, {pick}) THEN list_append(acc, j)
+                                   ELSE list_append(acc, {pick}) END,
+               []::BIGINT[])) AS pos
+      FROM ({wanted}) JOIN (SELECT symbol, count(*) AS n FROM ({history}) GROUP BY symbol) USING (symbol)
+      UNION ALL
+      SELECT {keys}, true, {h(seed, 'anchor', 'symbol')} % n
+      FROM ({wanted}) JOIN (SELECT symbol, count(*) AS n FROM ({history}) GROUP BY symbol) USING (symbol)) d
+JOIN (SELECT symbol, trade_date, close, row_number() OVER (PARTITION BY symbol ORDER BY trade_date) - 1 AS pos
+      FROM ({history})) hist USING (symbol, pos)
+"""
+
+
+def sampled_loss_sql(draws: str, keys: str = "symbol") -> str:
+    """Average loss of drawn observations against their anchor."""
+    return f"""
+SELECT {keys}, avg(CASE WHEN o.trade_date < a.d0 THEN o.close - a.c0 ELSE a.c0 - o.close END) AS avg_loss
+FROM (SELECT {keys}, trade_date, close FROM ({draws}) WHERE NOT anchor) o
+JOIN (SELECT {keys}, trade_date AS d0, close AS c0 FROM ({draws}) WHERE anchor) a USING ({keys})
+GROUP BY {keys}
 """
 
 
+def _draws_sql(where: str = "TRUE") -> str:
+    """The default draws from clean prices passing ``where``."""
+    prices = f"SELECT * FROM ({CLEAN}) WHERE {where}"
+    return history_draws_sql(prices, f"SELECT DISTINCT symbol, {c.SAMPLE_SIZE} AS k FROM ({prices})")
+
+
+SAMPLE_OBSERVATIONS_SQL = f"SELECT symbol, trade_date, close FROM ({_draws_sql()}) WHERE NOT anchor"
+
+
 def sample_observations(spark: SparkSession, folder: str) -> DataFrame:
     return sampling.sample_observations(c.clean(spark, folder), c.SAMPLE_SIZE, c.SEED)
 
 
-_ANCHOR_ORDER = f"({h(c.SEED, 'anchor', 'symbol', 'trade_date')}, trade_date)"
-
-SAMPLE_ANCHOR_SQL = f"""
-SELECT symbol, arg_min(trade_date, {_ANCHOR_ORDER}) AS trade_date, arg_min(close, {_ANCHOR_ORDER}) AS close
-FROM ({CLEAN}) GROUP BY symbol
-"""
+SAMPLE_ANCHOR_SQL = f"SELECT symbol, trade_date, close FROM ({_draws_sql()}) WHERE anchor"
 
 
 def sample_anchor(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,26 +108,11 @@ def prices_for_symbols(spark: SparkSession, folder: str) -> DataFrame:
 PRICES_FOR_SYMBOLS_SQL = RESTRICT_TO_POOL_SQL
 
 
-def _sampled_loss_sql(where: str = "TRUE") -> str:
-    """Average loss of sampled observations against a sampled anchor, over
-    clean prices restricted by ``where``."""
-    return f"""
-SELECT o.symbol, avg(CASE WHEN o.trade_date < a.d0 THEN o.close - a.c0 ELSE a.c0 - o.close END) AS avg_loss
-FROM (SELECT symbol, trade_date, close FROM (
-        SELECT *, row_number() OVER (PARTITION BY symbol
-                  ORDER BY {h(c.SEED, 'obs', 'symbol', 'trade_date')}, trade_date) AS rn
-        FROM ({CLEAN}) WHERE {where}) WHERE rn <= {c.SAMPLE_SIZE}) o
-JOIN (SELECT symbol, arg_min(trade_date, {_ANCHOR_ORDER}) AS d0, arg_min(close, {_ANCHOR_ORDER}) AS c0
-      FROM ({CLEAN}) WHERE {where} GROUP BY symbol) a USING (symbol)
-GROUP BY o.symbol
-"""
-
-
 def sampled_profile_sql(where: str = "TRUE") -> str:
     """``symbol_profile`` in SQL over clean prices passing ``where``."""
     return f"""
 WITH p AS (SELECT * FROM ({CLEAN}) WHERE {where}),
-l AS ({_sampled_loss_sql(where)}),
+l AS ({sampled_loss_sql(_draws_sql(where))}),
 m AS (SELECT min(avg_loss) AS m FROM l),
 s AS (SELECT symbol, avg(close) AS avg_close, max(close) AS max_close,
              quantile_disc(close, 0.25) AS p25, quantile_disc(close, 0.50) AS p50,

@@ -85,12 +85,6 @@ def trading_day_quotes(prices: DataFrame, holidays: DataFrame, start, end) -> Da
     return is_trading_day(holidays, ranged)
 
 
-def quotes_on_days(quotes: DataFrame, days: DataFrame) -> DataFrame:
-    """Quotes whose ``trade_date`` is one of ``days`` (a calendar table);
-    a semi join, so a repeated calendar day never repeats a quote."""
-    return quotes.join(days.select("trade_date"), "trade_date", "left_semi").select(*quotes.columns)
-
-
 def trading_quotes(prices: DataFrame, holidays: DataFrame) -> DataFrame:
     """Clean prices on trading days, all dates."""
     return is_trading_day(holidays, prices)

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickfold.functions.scalars import literal_of
-
-from tickfold.operators import stats
+from tickfold.operators import sampling, stats
 
 
 def average_loss(observations: DataFrame, anchors: DataFrame, group: list[str] | None = None) -> DataFrame:
@@ -34,33 +33,20 @@ def average_loss(observations: DataFrame, anchors: DataFrame, group: list[str] |
     )
 
 
-def sampled_losses(prices: DataFrame, k, seed, group: list[str] | None = None) -> DataFrame:
-    """``average_loss`` of the sampled observations against the sampled
-    anchor, in one pass.
+def sampled_losses(drawn: DataFrame, group: list[str] | None = None) -> DataFrame:
+    """``average_loss`` of drawn observations against their drawn anchor.
 
-    Equal to ``average_loss(sample_observations(prices, k, seed),
-    sample_anchor(prices, seed))`` (per group), but each symbol's rows are
-    ranked by the observation hash and the anchor is taken as a minimum over
-    the same window, so the history is shuffled once and no anchor join is
-    needed. The window holds one symbol's history (one row per date).
+    ``drawn`` comes from ``sampling.draw_history``. The window holds one
+    symbol's draws, the sample size and one more.
     """
-    from pyspark.sql import Window
-
-    from tickfold.functions.hashing import seeded_hash
-
     group = list(group or [])
-    limit = k if isinstance(k, Column) else F.lit(int(k))
+    mine = Window.partitionBy(*group, "symbol")
     date, close = F.col("trade_date"), F.col("close")
-    order = Window.partitionBy(*group, "symbol").orderBy(seeded_hash(seed, "obs", F.col("symbol"), date), date)
-    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    anchor = F.struct(seeded_hash(seed, "anchor", F.col("symbol"), date).alias("h"), date.alias("d0"), close.alias("c0"))
-    ranked = prices.select(
-        *group, "symbol", "trade_date", "close",
-        F.row_number().over(order).alias("rn"),
-        F.min(anchor).over(whole).alias("a"),
+    anchor = F.max(F.when(F.col("anchor"), F.struct(date.alias("date"), close.alias("close")))).over(mine)
+    loss = F.when(date < F.col("a.date"), close - F.col("a.close")).otherwise(F.col("a.close") - close)
+    return drawn.withColumn("a", anchor).where("not anchor").groupBy(*group, "symbol").agg(
+        F.avg(loss).alias("avg_loss")
     )
-    loss = F.when(date < F.col("a.d0"), close - F.col("a.c0")).otherwise(F.col("a.c0") - close)
-    return ranked.where(F.col("rn") <= limit).groupBy(*group, "symbol").agg(F.avg(loss).alias("avg_loss"))
 
 
 def _loss_to_latest() -> Column:
@@ -112,7 +98,7 @@ def full_history_profile(prices: DataFrame) -> DataFrame:
 def symbol_profile(prices: DataFrame, sample_size: int, seed: int) -> DataFrame:
     """Profile with a sampled loss: ``sample_size`` observations drawn without
     replacement and a separately drawn anchor per symbol."""
-    losses = normalize_losses(sampled_losses(prices, sample_size, seed))
+    losses = normalize_losses(sampled_losses(sampling.draw_per_symbol(prices, sample_size, seed)))
     return stats.close_statistics(prices).join(losses, "symbol").select(*PROFILE_COLUMNS)
 
 

@@ -59,36 +59,53 @@ def sample_pool(spark: SparkSession, universe: DataFrame, pool_size: int, seed:
     return picks.join(indexed, "idx").select("draw", "symbol")
 
 
-def sample_observations(prices: DataFrame, k, seed, group: list[str] | None = None) -> DataFrame:
-    """Up to ``k`` rows per symbol (and group), uniformly without replacement.
-
-    Rows are ranked by a seeded hash within their symbol and the first ``k``
-    kept. ``k`` and ``seed`` are numbers or columns of ``prices`` (one value
-    per group). The window holds one symbol's history, which has at most one
-    row per date, so it is bounded by the length of the calendar.
+def number_history(prices: DataFrame) -> DataFrame:
+    """``symbol, pos, trade_date, close``: each symbol's closes numbered from 0
+    in date order. The window holds one symbol's history, which has at most
+    one row per date, so it is bounded by the length of the calendar."""
+    pos = F.row_number().over(Window.partitionBy("symbol").orderBy("trade_date")) - 1
+    return prices.select("symbol", pos.cast("long").alias("pos"), "trade_date", "close")
+
+
+def draw_history(prices: DataFrame, wanted: DataFrame, group: list[str] | None = None) -> DataFrame:
+    """Draw observations and an anchor from symbols' histories by position.
+
+    ``wanted`` has ``*group, symbol, sample_size, seed``. Each row gets up to
+    ``sample_size`` observations, uniformly without replacement, and one
+    anchor, uniform and independent of them. Only the drawn positions meet the
+    prices, so a history is numbered once however many groups draw from it.
+    Returns ``*group, symbol, trade_date, close, anchor`` (boolean).
     """
     group = list(group or [])
-    if not isinstance(k, Column) and k < 1:
-        raise ValueError("sample size must be at least 1")
-    limit = k if isinstance(k, Column) else F.lit(int(k))
-    h = seeded_hash(seed, "obs", F.col("symbol"), F.col("trade_date"))
-    w = Window.partitionBy(*group, "symbol").orderBy(h, F.col("trade_date"))
-    return (
-        prices.withColumn("rn", F.row_number().over(w))
-        .where(F.col("rn") <= limit)
-        .drop("rn")
+    sizes = prices.groupBy("symbol").agg(F.count(F.lit(1)).alias("n"))
+    n, seed, symbol = F.col("n"), F.col("seed"), F.col("symbol")
+    observed = _floyd_subset(n, F.least(F.col("sample_size").cast("long"), n), [symbol], seed, "obs")
+    drawn = F.concat(
+        F.transform(observed, lambda pos: F.struct(pos.alias("pos"), F.lit(False).alias("anchor"))),
+        F.array(F.struct(uniform_index(seed, "anchor", n, symbol).alias("pos"), F.lit(True).alias("anchor"))),
+    )
+    picks = wanted.join(sizes, "symbol").select(*group, "symbol", F.inline(drawn))
+    return picks.join(number_history(prices), ["symbol", "pos"]).select(
+        *group, "symbol", "trade_date", "close", "anchor"
     )
 
 
-def sample_anchor(prices: DataFrame, seed, group: list[str] | None = None) -> DataFrame:
-    """One uniformly chosen row per symbol (and group), independent of the
-    observations. A partially aggregated minimum over a hash."""
-    group = list(group or [])
-    h = seeded_hash(seed, "anchor", F.col("symbol"), F.col("trade_date"))
-    pick = F.min(F.struct(h.alias("h"), F.col("trade_date"), F.col("close"))).alias("a")
-    return prices.groupBy(*group, "symbol").agg(pick).select(
-        *group, "symbol", F.col("a.trade_date").alias("trade_date"), F.col("a.close").alias("close")
-    )
+def draw_per_symbol(prices: DataFrame, sample_size: int, seed: int) -> DataFrame:
+    """``draw_history`` for every symbol with one sample size and seed."""
+    size, seed = F.lit(int(sample_size)).alias("sample_size"), F.lit(int(seed)).cast("long").alias("seed")
+    return draw_history(prices, prices.select("symbol").distinct().select("symbol", size, seed))
+
+
+def sample_observations(prices: DataFrame, k: int, seed: int) -> DataFrame:
+    """Up to ``k`` rows per symbol, uniformly without replacement."""
+    if k < 1:
+        raise ValueError("sample size must be at least 1")
+    return draw_per_symbol(prices, k, seed).where("not anchor").drop("anchor")
+
+
+def sample_anchor(prices: DataFrame, seed: int) -> DataFrame:
+    """One uniformly chosen row per symbol, independent of the observations."""
+    return draw_per_symbol(prices, 0, seed).where("anchor").drop("anchor")
 
 
 def draw_pools(spark: SparkSession, universe: DataFrame, settings: DataFrame, group: list[str]) -> DataFrame:
@@ -103,7 +120,7 @@ def draw_pools(spark: SparkSession, universe: DataFrame, settings: DataFrame, gr
     return picks.join(indexed, "idx").select(*group, "draw", "symbol")
 
 
-def _floyd_subset(q, m, key_cols, seed: int):
+def _floyd_subset(q, m, key_cols, seed, tag: str = "basket"):
     """Floyd's algorithm: ``m`` distinct uniform indices in ``[0, q)``.
 
     For j = q-m .. q-1 draw t uniform in [0, j]; add t unless already taken,
@@ -113,7 +130,7 @@ def _floyd_subset(q, m, key_cols, seed: int):
     steps = F.sequence(q - m, q - F.lit(1))
 
     def step(acc, j):
-        t = uniform_index(seed, "basket", j + F.lit(1), *key_cols, j)
+        t = uniform_index(seed, tag, j + F.lit(1), *key_cols, j)
         return F.when(F.array_contains(acc, t), F.array_append(acc, j)).otherwise(
             F.array_append(acc, t)
         )

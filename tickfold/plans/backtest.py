@@ -12,23 +12,24 @@ its shares at its last close and cannot be sold.
 
 How it runs without a loop over days
 ------------------------------------
-Sell flags, baskets and weights do not depend on the holdings, so they are
-computed for all days up front. What remains couples days only through the
-daily cash. Write ``b[j, s] = w[j, s] / close[j, s]`` for what one unit of
-day-j cash buys of s. A position bought on day j is worth
-``close[e, s] * b[j, s] * cash[j]`` when it is next sold on day e, so::
+Sell flags, carried closes and the day a position next ends depend on the
+symbol and the day only, so they are worked out once per symbol for all
+portfolios (``symbol_marks``). A purchase looks its day up there and learns
+when it will be sold. What remains couples days only through the daily cash.
+Write ``b[j, s] = w[j, s] / close[j, s]`` for what one unit of day-j cash buys
+of s. A position bought on day j is worth ``close[e, s] * b[j, s] * cash[j]``
+when it is next sold on day e, so::
 
     cash[e] = sum over j < e of K[e, j] * cash[j]
-    K[e, j] = sum over symbols s whose next reset after j is a sale on e
+    K[e, j] = sum over symbols s bought on j and next sold on e
               of close[e, s] * b[j, s]
 
-Each (run, symbol, day) row adds to exactly one cell of K, found with a
-window over the symbol's own days, and K is summed with a partially
-aggregated ``groupBy``. K has at most days^2/2 cells per run whatever the
-number of symbols, and the forward substitution over it is the only
-sequential step: a few milliseconds of numpy per run, runs in parallel.
-Shares are then a running sum of ``b * cash`` within each holding segment
-(the days since the symbol's last sale or drop), again a window.
+Each purchase adds to exactly one cell of K, which a partially aggregated
+``groupBy`` sums. K has at most days^2/2 cells per run whatever the number of
+symbols, and the forward substitution over it is the only sequential step: a
+few milliseconds of numpy per run, runs in parallel. Purchases then add up to
+stretches of days with constant shares, and only the result itself has a row
+per run, symbol and day.
 """
 
 from __future__ import annotations
@@ -37,18 +38,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-
-from tickfold.functions.scalars import literal_of
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from tickfold.operators import calendar, risk, sampling
+from tickfold.functions.scalars import literal_of
+from tickfold.operators import calendar, risk
 from tickfold.operators.calendar import check_range
 from tickfold.session import cut
 
 ON_MISSING = ("carry", "drop")
 
+
 def _cash_solver(keys: list[str]):
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
         """Forward substitution of one portfolio's cash recurrence.
@@ -73,51 +74,57 @@ def _cash_solver(keys: list[str]):
 
 @dataclass
 class Replay:
-    """The replay grid: one row per (portfolio, symbol, day) from the
-    symbol's first purchase to the portfolio's last day, with its shares
-    after trading. A portfolio is identified by ``keys`` (``run_id`` and any
-    batch keys such as ``request_id``).
-
-    Columns: keys, symbol, day_no, trade_date, quoted, close (the day's
-    close, or the carried close), sell, prev_shares, prev_close, b, cash,
-    shares.
+    """Replayed portfolios. A portfolio is identified by ``keys`` (``run_id``
+    after any batch keys such as ``request_id``).
+
+    days:      batch keys, day_no, trade_date.
+    marks:     ``symbol_marks`` of those days.
+    purchases: keys, symbol, day_no, trade_date, close, bought (shares).
+    stretches: keys, symbol, day_no, until, shares: what a portfolio holds
+               after trading on each day from day_no to the one before until.
     """
 
-    grid: DataFrame
+    days: DataFrame
+    marks: DataFrame
+    purchases: DataFrame
+    stretches: DataFrame
     first_sale_day: int
     keys: list[str]
 
-    def holdings(self) -> DataFrame:
-        return self.grid.where((F.col("day_no") >= 1) & (F.col("shares") > 0)).select(
-            *self.keys, "trade_date", "symbol", "close", "shares"
+    def _marked(self, positions: DataFrame, first: Column, last: Column) -> DataFrame:
+        """``positions`` once for each day from first to last, with its marks."""
+        group = self.keys[:-1]
+        daily = positions.where(first <= last).withColumn("day_no", F.explode(F.sequence(first, last)))
+        return daily.join(daily_marks(self.marks), [*group, "symbol", "day_no"]).join(self.days, [*group, "day_no"])
+
+    def _after_trading(self) -> DataFrame:
+        return self._marked(self.stretches, F.greatest("day_no", F.lit(1)), F.col("until") - 1)
+
+    def _before_trading(self) -> DataFrame:
+        """The previous day's positions, at the day's closes."""
+        return self._marked(
+            self.stretches, F.greatest(F.col("day_no") + 1, F.lit(self.first_sale_day)), F.col("until")
         )
 
+    def holdings(self) -> DataFrame:
+        return self._after_trading().select(*self.keys, "trade_date", "symbol", "close", "shares")
+
     def valuations(self) -> DataFrame:
         return portfolio_value(self.holdings(), self.keys)
 
-    def _held(self) -> DataFrame:
-        return self.grid.where(
-            (F.col("day_no") >= self.first_sale_day) & (F.col("prev_shares") > 0)
-        )
-
     def sell_positions(self) -> DataFrame:
-        return self._held().where(F.col("quoted") | ~F.col("drop")).select(
-            *self.keys, "trade_date", "symbol", "close",
-            F.col("prev_shares").alias("shares"), "quoted", "sell",
+        return self._before_trading().where(F.col("quoted") | ~F.col("drop")).select(
+            *self.keys, "trade_date", "symbol", "close", "shares", "quoted", "sell"
         )
 
     def sale_proceeds(self) -> DataFrame:
-        return self._held().groupBy(*self.keys, "trade_date").agg(
-            F.sum(F.when(F.col("sell"), F.col("prev_shares") * F.col("close")).otherwise(F.lit(0.0))).alias(
-                "cash"
-            )
-        )
+        sold = F.when(F.col("sell"), F.col("shares") * F.col("close")).otherwise(F.lit(0.0))
+        return self._before_trading().groupBy(*self.keys, "trade_date").agg(F.sum(sold).alias("cash"))
 
     def reinvestments(self) -> DataFrame:
-        return self.grid.where(
-            (F.col("day_no") >= self.first_sale_day) & (F.col("b") > 0) & (F.col("cash") > 0)
-        ).select(*self.keys, "trade_date", "symbol", "close", (F.col("b") * F.col("cash")).alias("bought"))
-
+        return self.purchases.where(F.col("day_no") >= self.first_sale_day).select(
+            *self.keys, "trade_date", "symbol", "close", "bought"
+        )
 
     def profit_by_symbol(self) -> DataFrame:
         """Days held, profit and final worth of each symbol ever held.
@@ -126,26 +133,36 @@ class Replay:
         day before; trading at the close is neither gain nor loss. So profits
         sum to the last value less the fund, unless positions are dropped.
         """
-        held = (F.col("day_no") >= 1) & (F.col("shares") > 0)
-        earning = (F.col("day_no") >= self.first_sale_day) & (F.col("prev_shares") > 0)
-        gain = F.col("prev_shares") * (F.col("close") - F.col("prev_close"))
-        worth = F.when(held, F.col("shares") * F.col("close")).otherwise(0.0)
-        return self.grid.groupBy(*self.keys, "symbol").agg(
-            F.count_if(held).alias("days_held"),
-            F.coalesce(F.sum(F.when(earning, gain)), F.lit(0.0)).alias("profit"),
-            F.max_by(worth, "day_no").alias("end_value"),
+        worth = F.when(F.col("day_no") == F.col("last_day"), F.col("shares") * F.col("close"))
+        held = self._after_trading().select(
+            *self.keys, "symbol", F.lit(1).alias("days"), F.lit(0.0).alias("gain"), worth.alias("worth")
+        )
+        earned = self._before_trading().select(
+            *self.keys, "symbol", F.lit(0).alias("days"),
+            (F.col("shares") * (F.col("close") - F.col("prev_close"))).alias("gain"),
+            F.lit(None).cast("double").alias("worth"),
+        )
+        return held.unionByName(earned).groupBy(*self.keys, "symbol").agg(
+            F.sum("days").alias("days_held"),
+            F.sum("gain").alias("profit"),
+            F.coalesce(F.sum("worth"), F.lit(0.0)).alias("end_value"),
         ).where("days_held > 0")
 
     def against_holding(self) -> DataFrame:
         """Each day's ``value`` and ``hold_value``, the worth of the first
         day's purchase had it never been traded; for carried positions."""
-        upto = Window.partitionBy(*self.keys, "symbol").orderBy("day_no").rowsBetween(
-            Window.unboundedPreceding, Window.currentRow
+        first = self.purchases.where("day_no = 1").select(
+            *self.keys, "symbol", "day_no", "bought", F.col("last_day").alias("end")
         )
-        first = F.max(F.when(F.col("day_no") == 1, F.col("shares"))).over(upto)
-        return self.grid.withColumn("first_shares", first).groupBy(*self.keys, "trade_date").agg(
-            F.sum(F.col("shares") * F.col("close")).alias("value"),
-            F.sum(F.col("first_shares") * F.col("close")).alias("hold_value"),
+        kept = self._marked(first, F.col("day_no"), F.col("end"))
+        zero = F.lit(0.0)
+        worth = self._after_trading().select(
+            *self.keys, "trade_date", (F.col("shares") * F.col("close")).alias("value"), zero.alias("hold_value")
+        ).unionByName(kept.select(
+            *self.keys, "trade_date", zero.alias("value"), (F.col("bought") * F.col("close")).alias("hold_value")
+        ))
+        return worth.groupBy(*self.keys, "trade_date").agg(
+            F.sum("value").alias("value"), F.sum("hold_value").alias("hold_value")
         )
 
 
@@ -163,6 +180,67 @@ def number_days(days: DataFrame, group: list[str]) -> DataFrame:
     return days.withColumn("day_no", F.row_number().over(w).cast("long"))
 
 
+def symbol_marks(
+    quotes: DataFrame, numbered: DataFrame, group: list[str], first_sale_day: int, held: DataFrame | None = None
+) -> DataFrame:
+    """What the replay needs to know of each quote, whoever holds the symbol.
+
+    One row per ``*group, symbol`` and quoted day: day_no, trade_date, close,
+    prev_close, sell, drop, last_day, until (the day of the next quote, or the
+    one after the last day), and when a position held after this day ends:
+    ``ends.day``, ``ends.sale`` (else it is dropped) and ``ends.close``.
+    ``held`` (``*group, symbol, close``) adds a day 0 with the last closes of
+    positions from before the first day.
+    """
+    days = numbered.select(*group, "trade_date", "day_no")
+    marks = quotes.join(days, [*group, "trade_date"]).select(
+        *group, "symbol", "day_no", "trade_date", "close",
+        ((F.col("close") > F.col("p75")) & (F.col("day_no") >= first_sale_day)).alias("sell"),
+    )
+    if held is not None:
+        before = held.groupBy(*group, "symbol").agg(F.max("close").alias("close"))
+        marks = marks.unionByName(before.select(
+            *group, "symbol", F.lit(0).cast("long").alias("day_no"), F.lit(None).cast("date").alias("trade_date"),
+            "close", F.lit(False).alias("sell"),
+        ))
+    last = numbered.groupBy(*group).agg(F.max("day_no").alias("last_day"), F.first("drop").alias("drop"))
+    if group:
+        marks = marks.join(last, group).select(*marks.columns, "last_day", "drop")
+    else:
+        marks = marks.withColumns({name: literal_of(last.select(name)) for name in ("last_day", "drop")})
+
+    by_day = Window.partitionBy(*group, "symbol").orderBy("day_no")
+    later = Window.partitionBy(*group, "symbol").orderBy(F.col("day_no").desc()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+
+    def end(day: Column, sale: bool, close: Column) -> Column:
+        return F.struct(day.alias("day"), F.lit(sale).alias("sale"), close.alias("close"))
+
+    marks = marks.withColumns({
+        "until": F.coalesce(F.lead("day_no").over(by_day), F.col("last_day") + 1),
+        "prev_close": F.lag("close").over(by_day),
+    })
+    next_day = F.col("day_no") + 1
+    gap = F.col("drop") & (F.col("until") > next_day) & (F.col("day_no") < F.col("last_day"))
+    dropped = F.when(gap, end(next_day, False, F.lit(None).cast("double")))
+    sold = F.when(F.col("sell"), end(F.col("day_no"), True, F.col("close")))
+    return marks.withColumn("ends", F.coalesce(dropped, F.min(F.coalesce(sold, dropped)).over(later)))
+
+
+def daily_marks(marks: DataFrame) -> DataFrame:
+    """``symbol_marks`` with a row for every day: days without a quote have the
+    carried close, or none where unquoted positions are dropped."""
+    day, quoted = F.col("day"), F.col("day") == F.col("day_no")
+    kept = marks.columns[: marks.columns.index("day_no")]
+    days = marks.withColumn("day", F.explode(F.sequence("day_no", F.col("until") - 1)))
+    return days.select(
+        *kept, "last_day", "drop", day.alias("day_no"), quoted.alias("quoted"), (quoted & F.col("sell")).alias("sell"),
+        F.when(quoted | ~F.col("drop"), F.col("close")).alias("close"),
+        F.when(quoted, F.col("prev_close")).otherwise(F.col("close")).alias("prev_close"),
+    )
+
+
 def replay(
     quotes: DataFrame,
     days: DataFrame,
@@ -184,7 +262,7 @@ def replay(
     fund:    cash every run spends on day 1, or ``funds`` with
              ``*group, run_id, cash`` per run (a fresh start); or
     opening: ``*group, run_id, symbol, shares, close``: positions held
-             before day 1.
+             before day 1, at their latest closes (one per symbol).
     group:   columns shared by quotes, days and runs of one batch entry,
              e.g. ``["request_id"]``; runs are keyed by ``*group, run_id``.
     """
@@ -201,116 +279,42 @@ def replay(
         days = days.withColumn("drop", F.lit(on_missing == "drop"))
 
     numbered = number_days(days.select(*group, "trade_date", "drop"), group)
-    last = numbered.groupBy(*group).agg(F.max("day_no").alias("last_day"), F.first("drop").alias("drop"))
     first_sale_day = 2 if fresh else 1
+    marks = cut(symbol_marks(quotes, numbered, group, first_sale_day, opening))
 
-    b = buys.join(numbered.select(*group, "trade_date", "day_no"), [*group, "trade_date"]).join(
-        quotes.select(*group, "symbol", "trade_date", F.col("close").alias("bclose")),
-        [*group, "symbol", "trade_date"],
-    ).select(*keys, "symbol", "day_no", (F.col("weight") / F.col("bclose")).alias("b"))
-    starts = b.groupBy(*keys, "symbol").agg(F.min("day_no").alias("start"))
-    if opening is not None:
-        op = opening.select(
-            *keys, "symbol", F.col("shares").alias("open_shares"), F.col("close").alias("open_close")
-        )
-        starts = starts.unionByName(op.select(*keys, "symbol", F.lit(0).cast("long").alias("start")))
-        starts = starts.groupBy(*keys, "symbol").agg(F.min("start").alias("start"))
-
-    if group:
-        spans = starts.join(last, group)
-    else:
-        spans = starts.select(
-            "*",
-            literal_of(last.select(F.max("last_day"))).alias("last_day"),
-            literal_of(last.select(F.max("drop"))).alias("drop"),
-        )
-    grid = spans.select(
-        *keys, "symbol", "drop", F.explode(F.sequence(F.col("start"), F.col("last_day"))).alias("day_no")
-    )
-    grid = grid.join(numbered.select(*group, "day_no", "trade_date"), [*group, "day_no"], "left")
-    grid = grid.join(
-        quotes.select(*group, "symbol", "trade_date", F.col("close").alias("close_q"), "p75"),
-        [*group, "symbol", "trade_date"],
-        "left",
-    ).join(b, [*keys, "symbol", "day_no"], "left")
-    if opening is not None:
-        grid = grid.join(op, [*keys, "symbol"], "left")
-        grid = grid.withColumns(
-            {
-                "b": F.when(F.col("day_no") == 0, F.col("open_shares")).otherwise(F.col("b")),
-                "close_q0": F.when(F.col("day_no") == 0, F.col("open_close")).otherwise(F.col("close_q")),
-            }
-        )
-    else:
-        grid = grid.withColumn("close_q0", F.col("close_q"))
-
-    pos = [*keys, "symbol"]
-    w = Window.partitionBy(*pos).orderBy("day_no")
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    later = Window.partitionBy(*pos).orderBy(F.col("day_no").desc()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    quoted = F.col("close_q").isNotNull() & (F.col("day_no") >= 1)
-    sell = quoted & (F.col("close_q") > F.col("p75")) & (F.col("day_no") >= first_sale_day)
-    dropped = F.col("drop") & ~quoted & (F.col("day_no") >= 1)
-    grid = grid.withColumns(
-        {
-            "quoted": quoted,
-            "sell": sell,
-            "reset": (F.col("day_no") == 0) | sell | dropped,
-            "b": F.coalesce(F.col("b"), F.lit(0.0)),
-        }
-    ).withColumns(
-        {
-            "close": F.when(F.col("drop"), F.col("close_q")).otherwise(
-                F.last("close_q0", ignorenulls=True).over(upto)
-            ),
-            "seg": F.sum(F.col("reset").cast("int")).over(upto),
-            "next_reset": F.min(
-                F.when(
-                    F.col("reset"),
-                    F.struct(F.col("day_no").alias("e"), F.col("sell").alias("sale"), F.col("close_q").alias("c")),
-                )
-            ).over(later),
-        }
-    )
-
-    grid = cut(grid)
-    kernel = grid.where((F.col("b") > 0) & F.col("next_reset.sale")).groupBy(
-        *keys, F.col("next_reset.e").alias("e"), F.col("day_no").alias("j")
-    ).agg(F.sum(F.col("next_reset.c") * F.col("b")).alias("k"))
+    bought = buys.join(marks, [*group, "symbol", "trade_date"]).withColumn("b", F.col("weight") / F.col("close"))
+    wanted = [*keys, "symbol", "day_no", "trade_date", "close", "b", "ends", "last_day"]
+    purchases = bought.select(*wanted)
     if opening is not None:
-        seeds = opening.select(*keys).distinct().select(
-            *keys, F.lit(0).cast("long").alias("e"), F.lit(-1).cast("long").alias("j"), F.lit(1.0).alias("k")
+        held = opening.select(*keys, "symbol", F.col("shares").alias("b")).join(
+            marks.where("day_no = 0"), [*group, "symbol"]
         )
+        purchases = purchases.unionByName(held.select(*wanted))
+        seeds = opening.select(*keys).distinct().select(*keys, F.lit(0).alias("e"), F.lit(1.0).alias("k"))
     else:
         if funds is None:
             funds = buys.select(*keys).distinct().withColumn("cash", F.lit(float(fund)))
-        seeds = funds.select(
-            *keys, F.lit(1).cast("long").alias("e"), F.lit(-1).cast("long").alias("j"),
-            F.col("cash").cast("double").alias("k"),
-        )
+        seeds = funds.select(*keys, F.lit(1).alias("e"), F.col("cash").cast("double").alias("k"))
+
+    kernel = purchases.where((F.col("b") > 0) & F.col("ends.sale")).groupBy(
+        *keys, F.col("ends.day").alias("e"), F.col("day_no").alias("j")
+    ).agg(F.sum(F.col("ends.close") * F.col("b")).alias("k"))
+    seeds = seeds.select(*keys, F.col("e").cast("long"), F.lit(-1).cast("long").alias("j"), "k")
     schema = StructType(
         [*(kernel.schema[k] for k in keys), StructField("day_no", LongType()), StructField("cash", DoubleType())]
     )
     cash = kernel.unionByName(seeds).groupBy(*keys).applyInPandas(_cash_solver(keys), schema)
 
-    seg_w = Window.partitionBy(*pos, "seg").orderBy("day_no").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    grid = grid.join(cash, [*keys, "day_no"], "left").withColumn(
-        "cash", F.coalesce(F.col("cash"), F.lit(0.0))
+    purchases = purchases.join(cash.where("cash > 0"), [*keys, "day_no"]).where("b > 0").withColumn(
+        "bought", F.col("b") * F.col("cash")
     )
-    grid = grid.withColumn("shares", F.sum(F.col("b") * F.col("cash")).over(seg_w))
-    grid = grid.withColumns({"prev_shares": F.lag("shares").over(w), "prev_close": F.lag("close").over(w)})
-    return Replay(
-        grid.select(
-            *keys, "symbol", "day_no", "trade_date", "drop", "quoted", "close", "sell",
-            "prev_shares", "prev_close", "b", "cash", "shares",
-        ),
-        first_sale_day,
-        keys,
+    holding = Window.partitionBy(*keys, "symbol", "ends.day").orderBy("day_no")
+    stretches = purchases.select(
+        *keys, "symbol", "day_no",
+        F.coalesce(F.lead("day_no").over(holding), "ends.day", F.col("last_day") + 1).alias("until"),
+        F.sum("bought").over(holding.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("shares"),
     )
+    return Replay(numbered.select(*group, "day_no", "trade_date"), marks, purchases, stretches, first_sale_day, keys)
 
 
 def range_calendar(spark: SparkSession, holidays: DataFrame, start, end) -> DataFrame:

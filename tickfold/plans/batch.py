@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickfold.operators import calendar, risk, sampling, stats
+from tickfold.operators import calendar, risk, sampling, selection, stats
 from tickfold.plans import backtest
 from tickfold.session import cut
 
@@ -82,24 +82,28 @@ def parameter_settings(
     return spark.createDataFrame([row], schema)
 
 
-def request_profiles(spark: SparkSession, prices: DataFrame, settings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each request's pool history and its profile.
+def request_quotes(spark: SparkSession, prices: DataFrame, holidays: DataFrame, settings: DataFrame) -> DataFrame:
+    """The trading-day quotes of each request's pool and range, with the
+    profile of the pool's whole history.
 
-    Returns ``(pooled, profile)``: ``pooled`` is ``request_id, symbol,
-    trade_date, close`` and ``profile`` is ``request_id, symbol, p75, risk``
-    plus the other statistics.
+    Returns ``request_id, symbol, trade_date, close, p75, risk``, materialised
+    since the replay reads it several times. Statistics that no draw touches
+    are computed once per symbol, whatever the number of requests.
     """
     g = GROUP
-    pools = sampling.draw_pools(spark, prices, settings, g)
     # One row per request and pooled symbol (parameter-sized); it feeds three
     # branches, so it is materialised once rather than re-drawn in each.
-    members = cut(pools.select(*g, "symbol").distinct())
-    pooled = prices.select("symbol", "trade_date", "close").join(members, "symbol")
-    keyed = pooled.join(settings.select(*g, "seed", "sample_size"), g)
-    losses = risk.normalize_losses(risk.sampled_losses(keyed, F.col("sample_size"), F.col("seed"), g), g)
-    shared = stats.close_statistics(prices.join(members.select("symbol").distinct(), "symbol", "left_semi"))
-    profile = members.join(shared, "symbol").join(losses, [*g, "symbol"])
-    return pooled, profile
+    members = cut(sampling.draw_pools(spark, prices, settings, g).select(*g, "symbol").distinct())
+    pooled = cut(selection.restrict_to_pool(prices.select("symbol", "trade_date", "close"), members))
+    wanted = members.join(settings.select(*g, "seed", "sample_size"), g)
+    losses = risk.normalize_losses(risk.sampled_losses(sampling.draw_history(pooled, wanted, g), g), g)
+    profile = losses.join(stats.close_statistics(pooled).select("symbol", "p75"), "symbol")
+
+    span = settings.agg(F.min("start_day"), F.max("end_day")).first()
+    ranges = members.join(settings.select(*g, "start_day", "end_day"), g)
+    quotes = calendar.trading_quotes(selection.prices_in_range(pooled, *span), holidays) if span[0] else pooled.limit(0)
+    ranged = quotes.join(ranges, "symbol").where(F.col("trade_date").between(F.col("start_day"), F.col("end_day")))
+    return cut(ranged.join(profile, [*g, "symbol"]).select(*g, "symbol", "trade_date", "close", "p75", "risk"))
 
 
 def run_requests(
@@ -113,11 +117,7 @@ def run_requests(
     """Replay every run of every request in ``settings``."""
     g = GROUP
     settings = cut(settings)
-    pooled, profile = request_profiles(spark, prices, settings)
-    ranges = settings.select(*g, "start_day", "end_day")
-    ranged = pooled.join(ranges, g).where(F.col("trade_date").between(F.col("start_day"), F.col("end_day")))
-    quotes = calendar.trading_quotes(ranged.select(*g, "symbol", "trade_date", "close"), holidays)
-    enriched = cut(quotes.join(profile.select(*g, "symbol", "p75", "risk"), [*g, "symbol"]))
+    enriched = request_quotes(spark, prices, holidays, settings)
 
     first = enriched.groupBy(*g).agg(F.min("trade_date").alias("first_day"))
     days = calendar.is_trading_day(
@@ -137,10 +137,17 @@ def run_requests(
         *g, "runs", "seed", F.lit(min_size).cast("long").alias("min_size"), F.lit(max_size).cast("long").alias("max_size")
     )
     baskets = sampling.draw_baskets(later.select(*g, "trade_date", "symbol"), sizes, g)
-    picked = baskets.join(later.select(*g, "symbol", "trade_date", "risk"), [*g, "symbol", "trade_date"])
-    bought = risk.loss_weights(picked, [*g, "run_id", "trade_date"])
     cols = [*g, "run_id", "trade_date", "symbol", "weight"]
-    buys = cut(opening.select(*cols).unionByName(bought.select(*cols)))
+    buys = opening.select(*cols).unionByName(basket_weights(baskets, later, g).select(*cols))
 
     funds = run_ids.join(settings.select(*g, F.col("fund").alias("cash")), g)
     return backtest.replay(enriched, days, buys, funds=funds, group=g)
+
+
+def basket_weights(baskets: DataFrame, quotes: DataFrame, group: list[str] | None = None) -> DataFrame:
+    """``*group, run_id, trade_date, symbol, weight``: each basket's symbols
+    weighted by their risk. Symbols without a quote that day are left out."""
+    group = list(group or [])
+    picked = baskets.join(quotes.select(*group, "symbol", "trade_date", "risk"), [*group, "symbol", "trade_date"])
+    weighted = risk.loss_weights(picked, [*group, "run_id", "trade_date"])
+    return weighted.select(*group, "run_id", "trade_date", "symbol", "weight")
