@@ -4,7 +4,7 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PythonException
 from pyspark.sql import functions as F
 
 from tickfold import schemas
@@ -42,8 +42,27 @@ def test_price_csv_matches_columns_by_name(spark, scratch):
     ]
     with open(os.path.join(scratch, "c.csv"), "w") as f:
         f.write("symbol,timestamp\nA,2019-10-01 00:00:00\n")
-    with pytest.raises(ValueError, match="close"):
-        tables.read_price_csv(spark, scratch)
+    with pytest.raises(PythonException, match="ValueError: no column close"):
+        tables.read_price_csv(spark, scratch).collect()
+
+
+def test_price_csv_is_read_once_in_any_batches(spark, scratch):
+    # made-up files of many lines, one with its header only, one without a line
+    for n in range(5):
+        with open(os.path.join(scratch, f"{n}.csv"), "w") as f:
+            names = ["timestamp", "symbol", "close", "volume"]
+            names = names[n % 4:] + names[:n % 4]
+            lines = [{"timestamp": "2019-10-01 00:00:00", "symbol": f"S{n}", "close": str(i + 1), "volume": ""} for i in range(25 * (n > 0))]
+            f.write("".join(",".join(row[k] for k in names) + "\n" for row in [dict(zip(names, names)), *lines]))
+    open(os.path.join(scratch, "empty.csv"), "w").close()
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        read = tables.read_price_csv(spark, scratch)
+        got = sorted((r.symbol, r.close, r.volume) for r in read.collect())
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert got == sorted((f"S{n}", float(i + 1), None) for n in range(1, 5) for i in range(25))
+    assert read._jdf.queryExecution().executedPlan().toString().count("FileScan csv") == 1
 
 
 def test_project_prices_by_name(spark):

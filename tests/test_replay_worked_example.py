@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickfold.operators import risk
-from tickfold.plans import backtest
+from tickfold.plans import backtest, jobs
 
 D = [dt.date(2019, 10, 3), dt.date(2019, 10, 4), dt.date(2019, 10, 7), dt.date(2019, 10, 8)]
 CLOSES = {
@@ -150,3 +150,41 @@ def test_profit_by_symbol(spark):
     assert {s: r.profit for s, r in rows.items()} == pytest.approx({"AAA": 450, "BBB": 1400, "CCC": 112.5, "DDD": -360})
     assert {s: r.end_value for s, r in rows.items()} == pytest.approx({"AAA": 1525, "BBB": 0, "CCC": 2137.5, "DDD": 940})
     assert {s: r.days_held for s, r in rows.items()} == {"AAA": 4, "BBB": 3, "CCC": 4, "DDD": 4}
+
+
+def test_trade_day_with_given_baskets(spark):
+    quotes, _, _ = _inputs(spark)
+    day = quotes.where(F.col("trade_date") == D[3])
+    held = {"AAA": (12.0, 37.5), "BBB": (25.0, 70.0), "CCC": (40.0, 25.25), "DDD": (20.0, 24.0), "EEE": (7.0, 1.0)}
+    positions = spark.createDataFrame(
+        [(run, s, c, n) for run in (1, 2, 3) for s, (c, n) in held.items()],
+        "run_id long, symbol string, close double, shares double",
+    )
+    baskets = spark.createDataFrame(
+        [(1, "AAA"), (1, "CCC"), (1, "DDD"), (1, "DDD"), (2, "EEE"), (2, None), (3, "BBB"), (None, "AAA")],
+        "run_id long, symbol string",
+    )
+    got = {(r.run_id, r.symbol): (r.close, r.shares) for r in backtest.trade_day(positions, day, baskets).collect()}
+    unsold = {"AAA": (8.0, 37.5), "BBB": (40.0, 70.0), "CCC": (50.0, 25.25), "DDD": (10.0, 24.0), "EEE": (7.0, 1.0)}
+    bought = {"AAA": (8.0, 190.625), "CCC": (50.0, 42.75), "DDD": (10.0, 94.0), "EEE": (7.0, 1.0)}
+    want = {(1, s): v for s, v in bought.items()} | {(run, s): v for run in (2, 3) for s, v in unsold.items()}
+    assert got.keys() == want.keys()
+    for key, pair in want.items():
+        assert got[key] == pytest.approx(pair, rel=1e-12), key
+
+
+def test_stored_runs_need_their_baskets(spark):
+    quotes, days, buys = _inputs(spark)
+    two = buys.unionByName(buys.withColumn("run_id", F.lit(2).cast("long")))
+    stored = backtest.replay(quotes, days, two, fund=3000.0).holdings().where(F.col("trade_date") <= D[1])
+    with pytest.raises(ValueError, match="baskets"):
+        jobs.extend_holdings(spark, stored, quotes, spark.createDataFrame([], "holiday date, name string"), D[3])
+    lists = spark.createDataFrame(
+        [(run, d, s) for run in (1, 2) for d, ss in BASKETS.items() for s in ss], "run_id long, trade_date date, symbol string"
+    )
+    grown = jobs.extend_holdings(
+        spark, stored, quotes, spark.createDataFrame([], "holiday date, name string"), D[3], baskets=lists
+    )
+    got = {(r.run_id, r.trade_date, r.symbol): r.shares for r in grown.holdings().collect()}
+    want = {(run, d, s): v for run in (1, 2) for d in D[2:] for s, v in EXPECTED["carry"][d].items()}
+    assert got == pytest.approx(want, rel=1e-12)

@@ -16,7 +16,7 @@ from tickfold.catalog import common as c
 from tickfold.catalog import sampling as csa
 from tickfold.catalog import stats as cst
 from tickfold.operators import adjustments, cleaning, risk, sampling, selection, calendar
-from tickfold.plans import backtest, jobs, walk_forward
+from tickfold.plans import backtest, batch, jobs, walk_forward
 
 HOLIDAY_SET = cst.HOLIDAY_SET
 
@@ -261,15 +261,33 @@ def extend_backtest(spark: SparkSession, folder: str) -> DataFrame:
 # Many-run queries: values depend on the seeded draws.
 
 
-def _runs(spark: SparkSession, folder: str) -> backtest.Replay:
-    """The default runs, replayed by the batch plan as a batch of one."""
-    from tickfold.plans import batch
+def _run_settings(spark: SparkSession, holidays: DataFrame, end=c.END) -> DataFrame:
+    return batch.parameter_settings(
+        spark, holidays, c.START, end, c.POOL_SIZE, c.RUNS, c.SAMPLE_SIZE, c.FUND, c.SEED, c.ON_MISSING
+    )
+
 
+def _runs(spark: SparkSession, folder: str, end=c.END) -> backtest.Replay:
+    """The default runs, replayed by the batch plan as a batch of one."""
     prices, holidays = c.clean(spark, folder), c.holidays(spark, folder)
-    settings = batch.parameter_settings(
-        spark, holidays, c.START, c.END, c.POOL_SIZE, c.RUNS, c.SAMPLE_SIZE, c.FUND, c.SEED, c.ON_MISSING
+    return batch.run_requests(spark, prices, holidays, _run_settings(spark, holidays, end))
+
+
+def extend_backtest_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the default runs up to ``EXTEND_END1``, carry every run on in two
+    steps to ``EXTEND_MID`` and ``END``, each buying its own random baskets,
+    and return the appended holdings (days after ``EXTEND_END1``)."""
+    work = _folder(spark, "extend_backtest_runs")
+    holidays = c.holidays(spark, folder)
+    jobs.write_backtest(work, _runs(spark, folder, c.EXTEND_END1).holdings())
+    quotes = batch.request_quotes(spark, c.clean(spark, folder), holidays, _run_settings(spark, holidays))
+    baskets = sampling.sample_baskets(spark, quotes, c.RUNS, c.SEED)
+    for step_end in (c.EXTEND_MID, c.END):
+        jobs.extend_stored_backtest(spark, work, quotes, holidays, step_end, c.ON_MISSING, baskets)
+    stored = spark.read.schema(jobs.STORED_HOLDING).parquet(f"{work}/holdings")
+    return stored.where(F.col("trade_date") > F.lit(c.EXTEND_END1)).select(
+        "run_id", "trade_date", "symbol", "close", "shares"
     )
-    return batch.run_requests(spark, prices, holidays, settings)
 
 
 def _settings_runs_sql(select: str, levels, sizes) -> str:
@@ -381,6 +399,11 @@ _VALUES_SELECT = (
     "FROM h JOIN days d USING (day_no) WHERE h.shares > 0 GROUP BY h.run_id, d.trade_date"
 )
 
+EXTEND_BACKTEST_RUNS_SQL = _runs_sql(f"""
+SELECT h.run_id, d.trade_date, h.symbol, h.close, h.shares
+FROM h JOIN days d USING (day_no) WHERE h.shares > 0 AND d.trade_date > {c.sql_date(c.EXTEND_END1)}
+""")
+
 SAMPLE_BASKETS_SQL = _runs_sql("SELECT run_id, trade_date, symbol FROM basket")
 
 RUN_SUMMARY_SQL = _runs_sql(f"""

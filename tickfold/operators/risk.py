@@ -117,3 +117,12 @@ def loss_weights(quotes: DataFrame, group: list[str], risk: str = "risk") -> Dat
         (F.col("_L") - F.col(risk)) / ((F.col("_n") - 1) * F.col("_L"))
     )
     return quotes.join(totals, group).withColumn("weight", w).drop("_L", "_n")
+
+
+def basket_weights(baskets: DataFrame, quotes: DataFrame, group: list[str] | None = None) -> DataFrame:
+    """``*group, run_id, trade_date, symbol, weight``: each basket's symbols
+    weighted by their risk. Symbols without a quote that day are left out."""
+    group = list(group or [])
+    picked = baskets.join(quotes.select(*group, "symbol", "trade_date", "risk"), [*group, "symbol", "trade_date"])
+    weighted = loss_weights(picked, [*group, "run_id", "trade_date"])
+    return weighted.select(*group, "run_id", "trade_date", "symbol", "weight")

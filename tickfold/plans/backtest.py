@@ -317,6 +317,38 @@ def replay(
     return Replay(numbered.select(*group, "day_no", "trade_date"), marks, purchases, stretches, first_sale_day, keys)
 
 
+def trade_day(positions: DataFrame, quotes: DataFrame, baskets: DataFrame) -> DataFrame:
+    """One day's trading of many portfolios that buy given baskets.
+
+    positions: ``run_id, symbol, close, shares`` held before the day.
+    quotes:    ``symbol, close, p75, risk`` of the day.
+    baskets:   ``run_id, symbol``; repeats count once, unquoted symbols not.
+
+    A run sells its positions above their p75 and spreads the cash over its
+    basket by risk; one without a quoted basket symbol keeps what it has.
+    Positions without a quote are carried at their close. Returns ``run_id,
+    symbol, close, shares``.
+    """
+    day = quotes.select("symbol", F.col("close").alias("quote"), "p75")
+    wanted = baskets.where("run_id is not null").select("run_id", "symbol").distinct().join(
+        quotes.select("symbol", "close", "risk"), "symbol"
+    )
+    wanted = risk.loss_weights(wanted, ["run_id"])
+    held = positions.join(day, "symbol", "left").join(
+        wanted.select("run_id", F.lit(True).alias("buys")).distinct(), "run_id", "left"
+    ).select(
+        "run_id", "symbol", F.coalesce("quote", "close").alias("close"), "shares",
+        F.coalesce(F.col("buys") & (F.col("quote") > F.col("p75")), F.lit(False)).alias("sell"),
+    )
+    cash = held.where("sell").groupBy("run_id").agg(F.sum(F.col("shares") * F.col("close")).alias("cash"))
+    bought = wanted.join(cash, "run_id").select(
+        "run_id", "symbol", "close", (F.col("weight") * F.col("cash") / F.col("close")).alias("shares")
+    )
+    return held.where("not sell").drop("sell").unionByName(bought).groupBy("run_id", "symbol").agg(
+        F.max("close").alias("close"), F.sum("shares").alias("shares")
+    ).where("shares > 0")
+
+
 def range_calendar(spark: SparkSession, holidays: DataFrame, start, end) -> DataFrame:
     """Trading days of the range. Raises ``ValueError`` for start after end or
     a range without a trading day; call it before any price work."""

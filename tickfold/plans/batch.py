@@ -138,16 +138,7 @@ def run_requests(
     )
     baskets = sampling.draw_baskets(later.select(*g, "trade_date", "symbol"), sizes, g)
     cols = [*g, "run_id", "trade_date", "symbol", "weight"]
-    buys = opening.select(*cols).unionByName(basket_weights(baskets, later, g).select(*cols))
+    buys = opening.select(*cols).unionByName(risk.basket_weights(baskets, later, g).select(*cols))
 
     funds = run_ids.join(settings.select(*g, F.col("fund").alias("cash")), g)
     return backtest.replay(enriched, days, buys, funds=funds, group=g)
-
-
-def basket_weights(baskets: DataFrame, quotes: DataFrame, group: list[str] | None = None) -> DataFrame:
-    """``*group, run_id, trade_date, symbol, weight``: each basket's symbols
-    weighted by their risk. Symbols without a quote that day are left out."""
-    group = list(group or [])
-    picked = baskets.join(quotes.select(*group, "symbol", "trade_date", "risk"), [*group, "symbol", "trade_date"])
-    weighted = risk.loss_weights(picked, [*group, "run_id", "trade_date"])
-    return weighted.select(*group, "run_id", "trade_date", "symbol", "weight")

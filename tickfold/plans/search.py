@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tickfold.operators import risk, sampling, stats
-from tickfold.plans import backtest, batch
+from tickfold.plans import backtest
 from tickfold.session import cut
 
 # Settings tried by default: sell levels crossed with basket size ranges.
@@ -81,7 +81,7 @@ def threshold_search(
         *g, F.lit(int(runs)).cast("long").alias("runs"), F.lit(int(seed)).cast("long").alias("seed"), "min_size", "max_size"
     )
     baskets = sampling.draw_baskets(later.select(*g, "trade_date", "symbol"), draw, g)
-    buys = opening.unionByName(batch.basket_weights(baskets, later, g))
+    buys = opening.unionByName(risk.basket_weights(baskets, later, g))
     funds = grid.select(*g, run_list, F.lit(float(fund)).alias("cash"))
 
     rep = backtest.replay(enriched, set_days, buys, funds=funds, group=g, on_missing=on_missing)

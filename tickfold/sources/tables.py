@@ -8,9 +8,13 @@ the same. Parquet is the native format; CSV price files (the legacy layout of
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tickfold import schemas
 
@@ -50,32 +54,50 @@ def read_corporate_actions(spark: SparkSession, path: str) -> DataFrame:
 
 
 CSV = {"header": True, "multiLine": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+MAX_CSV_COLUMNS = 100
+REQUIRED = ("timestamp", "symbol", "close")
+
+
+def _name_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of whole files in file order, the file's path last: take each file's
+    first row as its header and put the price-line columns in order."""
+    names = schemas.PRICE_LINE.fieldNames()
+    current, places = None, {}
+    for batch in batches:
+        files = np.asarray(batch.column(batch.num_columns - 1).to_pandas())
+        starts = np.flatnonzero(np.append(True, files[1:] != files[:-1])) if len(files) else []
+        for start, end in zip(starts, [*starts[1:], len(files)]):
+            if files[start] != current:
+                current = files[start]
+                header = [column[start].as_py() for column in batch.columns[:-1]]
+                missing = [name for name in REQUIRED if name not in header]
+                if missing or header[-1] is not None:
+                    fault = f"no column {', '.join(missing)}" if missing else f"more than {MAX_CSV_COLUMNS} columns"
+                    raise ValueError(f"{fault} in {current}")
+                places = {name: header.index(name) for name in names if name in header}
+                start += 1
+            rows = batch.slice(start, end - start)
+            columns = [rows.column(places[n]) if n in places else pa.nulls(len(rows), pa.string()) for n in names]
+            yield pa.RecordBatch.from_arrays(columns, names)
 
 
 def read_price_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a folder of CSV price files, each with a header line.
 
     The header of each file names its columns, so files may differ in their
-    order; files with the same header are read together. Columns beyond the
-    declared price-line columns are ignored, and optional ones that a file
-    lacks are null; a file without ``timestamp``, ``symbol`` or ``close`` is
-    an error. Text that is not a valid value of its column's type becomes
-    null, so the line is quarantined instead of failing the whole read.
-    Quoted fields may hold commas, quotes (doubled) and line breaks.
+    order. Files are read once: a task takes whole files, since quoted fields
+    may hold line breaks, and finds the header in the first row of each.
+    Columns beyond the declared price-line columns are ignored, and optional
+    ones that a file lacks are null; a file without ``timestamp``, ``symbol``
+    or ``close``, or with more than ``MAX_CSV_COLUMNS`` columns, fails the job.
+    Text that is not a valid value of its column's type becomes null, so the
+    line is quarantined instead of failing the whole read. Quoted fields may
+    hold commas, quotes (doubled) and line breaks.
     """
-    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), "value", F.monotonically_increasing_id().alias("n"), F.col("_metadata.file_block_start").alias("at"))
-    headers = lines.where("at = 0").groupBy("file").agg(F.min_by("value", "n").alias("header"))
-    found = None
-    for header in headers.groupBy("header").agg(F.collect_list("file").alias("files")).collect():
-        # With a null value of its own, "" stays an empty text and only a
-        # field with nothing in it is null.
-        raw = spark.read.options(**CSV, nullValue="\0").csv(header["files"])
-        missing = {"timestamp", "symbol", "close"} - set(raw.columns)
-        if missing:
-            raise ValueError(f"no column {', '.join(sorted(missing))} in {header['files'][0]}")
-        part = raw.select(*[
-            (F.col(f.name).try_cast(f.dataType) if f.name in raw.columns else F.lit(None).cast(f.dataType)).alias(f.name)
-            for f in schemas.PRICE_LINE.fields
-        ])
-        found = part if found is None else found.unionByName(part)
-    return spark.createDataFrame([], schemas.PRICE_LINE) if found is None else found
+    places = StructType([StructField(f"c{n}", StringType()) for n in range(MAX_CSV_COLUMNS + 1)])
+    # With a null value of its own, "" stays an empty text and only a field
+    # with nothing in it is null.
+    raw = spark.read.schema(places).options(**{**CSV, "header": False}, nullValue="\0").csv(path)
+    text = StructType([StructField(name, StringType()) for name in schemas.PRICE_LINE.fieldNames()])
+    lines = raw.select("*", F.col("_metadata.file_path")).mapInArrow(_name_columns, text)
+    return lines.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schemas.PRICE_LINE.fields])
