@@ -6,42 +6,17 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tickfold.llm.vectors import matrix, products, scaled, usable
 from tickfold.session import cut
 
 PLACED = "vec_id long, vector array<long>, cell int, reach double"
 FOUND = "query_id long, vec_id long, score long"
 
 
-def scaled(embedding: Column, scale: int = 1024) -> Column:
-    """Each component x as floor(scale * x)."""
-    return F.transform(embedding, lambda x: F.floor(x.cast("double") * scale))
-
-
-def usable(embedding: Column) -> Column:
-    """False for null and for vectors with a null or non-finite component."""
-    return embedding.isNotNull() & F.forall(
-        embedding, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
-    )
-
-
-def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
-    """Vectors as rows; shorter ones are filled up with zeros."""
-    out = np.zeros((len(vectors), width), np.int64)
-    for row, v in zip(out, vectors):
-        row[: len(v)] = v
-    return out
-
-
-def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Exact integer inner products; by floating point where that is exact."""
-    top = float(np.abs(a).max(initial=0)) * float(np.abs(b).max(initial=0)) * a.shape[1]
-    return (a.astype(float) @ b.T.astype(float)).astype(np.int64) if top < 2.0**53 else a @ b.T
-
-
 def _place(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
     """Put each vector into the cell of its nearest pivot."""
     shared = vectors.sparkSession.sparkContext.broadcast(pivots)
@@ -49,7 +24,7 @@ def _place(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
     def place(parts):
         pivots = shared.value.astype(float)
         for part in parts:
-            own = _matrix(part["vector"], pivots.shape[1]).astype(float)
+            own = matrix(part["vector"], pivots.shape[1]).astype(float)
             far = (own**2).sum(1)[:, None] - 2 * own @ pivots.T + (pivots**2).sum(1)
             part["cell"] = far.argmin(axis=1).astype(np.int32)
             part["reach"] = np.sqrt(np.maximum(far.min(axis=1), 0))
@@ -82,7 +57,7 @@ def top_k(
     known = vectors.where("vec_id is not null and vector is not null").select(F.col("vec_id").cast("long").alias("vec_id"), "vector")
     chosen = known.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots).collect()
     width = known.agg(F.max(F.size("vector"))).first()[0] or 0
-    centre = _matrix(pd.Series([r["vector"] for r in chosen]), width)
+    centre = matrix(pd.Series([r["vector"] for r in chosen]), width)
     centre_ids = np.array([r["vec_id"] for r in chosen], np.int64)
     placed = cut(_place(known, centre if len(centre) else np.zeros((1, width), np.int64)))
     cells = placed.groupBy("cell").agg(F.count("*").alias("n"), F.max("reach").alias("radius")).orderBy("cell").toPandas()
@@ -91,8 +66,8 @@ def top_k(
     def route(parts):
         centre, centre_ids, cells = shared.value
         for part in parts:
-            own = _matrix(part["vector"].map(lambda v: v[:width]), width)
-            scores = _products(own, centre)
+            own = matrix(part["vector"].map(lambda v: v[:width]), width)
+            scores = products(own, centre)
             # Pivots are vectors too: the k-th best of them is a lower bound.
             others = np.where(part["vec_id"].to_numpy()[:, None] == centre_ids, np.iinfo(np.int64).min, scores)
             floor = np.sort(others, axis=1)[:, -k].astype(float) if others.shape[1] >= k else np.full(len(part), -np.inf)
@@ -121,7 +96,7 @@ def top_k(
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype=np.int64)
         block = block.sort_values("vec_id", ignore_index=True)
         ids, asking = block["vec_id"].to_numpy(), queries["vec_id"].to_numpy()
-        scores = _products(_matrix(queries["vector"].map(lambda v: v[:width]), width), _matrix(block["vector"], width))
+        scores = products(matrix(queries["vector"].map(lambda v: v[:width]), width), matrix(block["vector"], width))
         out = []
         for query, own in zip(asking, scores):
             others = np.flatnonzero(ids != query)
