@@ -1,3 +1,4 @@
+import hashlib
 import os
 import random
 import unicodedata
@@ -33,9 +34,19 @@ def test_columns_round_trip(spark, library):
     vocabulary = Vocabulary(spark, PATH)
     docs = spark.createDataFrame([(i, t) for i, t in enumerate([*ODD, None])], "ids int, text string")
     got = docs.withColumn("tokens", vocabulary.encode("text")).withColumn("back", vocabulary.decode("tokens"))
-    got = got.withColumn("both", vocabulary.recode("text")).collect()
+    got = got.withColumn("both", vocabulary.round_trip("text")).collect()
     for row in got:
         ids = library.encode(row["text"] or "", add_special_tokens=False).ids
-        assert row["both"]["ids"] == ids and row["both"]["text"] == row["back"]
+        texts = " ".join(map(str, ids)), row["back"]
+        assert tuple(row["both"]) == (len(ids), *(hashlib.sha256(t.encode()).hexdigest() for t in texts))
         assert row["tokens"] == ids and row["back"] == library.decode(ids, skip_special_tokens=False)
     assert docs.limit(0).select(vocabulary.encode("text")).count() == 0
+
+
+def test_known_words_are_bounded_by_size(monkeypatch):
+    monkeypatch.setattr("tickfold.llm.bpe.MEMO_BYTES", 20_000)
+    encoder = Encoder(open(PATH, encoding="utf-8").read())
+    rng = random.Random(1)
+    for _ in range(300):
+        encoder.encode(" ".join("".join(rng.choices("abcdefg", k=9)) for _ in range(20)))
+        assert len(encoder.memo) + len(encoder.pieces) < 150

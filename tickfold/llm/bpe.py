@@ -6,6 +6,7 @@ and drop white space.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import math
 import os
@@ -17,6 +18,7 @@ from itertools import chain
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +30,9 @@ NOT_SPACES = regex.compile("[\x1c-\x1f]")
 CHUNK = regex.compile(f"[^{SPACES}]+")
 PIECE = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{SPACES}\p{{L}}\p{{N}}]+")
 WORD_END = "\n"  # stands for the word-end suffix; no byte is spelt so
-MEMO = 200_000
+MEMO = 200_000  # pairs of tokens to remember
+MEMO_BYTES = 48 * 2**20  # and words, by their size and what Python adds to each
+ENTRY_BYTES = 200
 
 
 def byte_letters() -> list[str]:
@@ -90,6 +94,7 @@ class Encoder:
         # plain bytes are small and cost the garbage collector nothing.
         self.memo: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
+        self.held = 0
 
     def _first_across(self, a: int, b: int) -> tuple[int, int] | None:
         """The first merge that joins the end of ``a`` with the start of
@@ -157,6 +162,7 @@ class Encoder:
                 word = plain[piece.start() : piece.end()]
                 if word not in self.pieces:
                     self.pieces[word] = np.array(self.piece(word), np.int32).tobytes()
+                    self.held += len(word) + len(self.pieces[word]) + ENTRY_BYTES
                 ids += self.pieces[word]
             if found:
                 ids += np.int32(self.special[found[0]]).tobytes()
@@ -165,12 +171,14 @@ class Encoder:
 
     def encode(self, text: str) -> np.ndarray:
         chunks = CHUNK.findall(text) if NOT_SPACES.search(text) else text.split()
-        for known in (self.memo, self.pieces):
-            if len(known) > MEMO:
-                known.clear()
+        if self.held > MEMO_BYTES:
+            self.memo.clear()
+            self.pieces.clear()
+            self.held = 0
         memo = self.memo
         for chunk in set(chunks).difference(memo):
             memo[chunk] = self.chunk(chunk)
+            self.held += len(chunk) + len(memo[chunk]) + ENTRY_BYTES
         return np.frombuffer(b"".join(map(memo.__getitem__, chunks)), np.int32)
 
 
@@ -183,11 +191,11 @@ class OffsetTable:
         self.size = np.array([len(p) for p in parts])
         self.start = np.cumsum(self.size) - self.size
 
-    def spell(self, ids: np.ndarray) -> str:
-        """The spellings of ``ids``, joined by one space."""
+    def spell(self, ids: np.ndarray) -> bytes:
+        """The spellings of ``ids``, joined by one space, in UTF-8."""
         size = self.size[ids]
         shift = self.start[ids] - (np.cumsum(size) - size)
-        return self.text[np.repeat(shift, size) + np.arange(size.sum())].tobytes()[:-1].decode()
+        return self.text[np.repeat(shift, size) + np.arange(size.sum())].tobytes()[:-1]
 
 
 @lru_cache(maxsize=2)
@@ -233,24 +241,33 @@ class Vocabulary:
         def decode(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
             table = _offset_table(shared.value)
             for part in parts:
-                yield pd.Series([table.spell(i) if i is not None and len(i) else "" for i in part], dtype=object)
+                yield pd.Series([table.spell(i).decode() if i is not None and len(i) else "" for i in part], dtype=object)
 
         decode.__annotations__ = {"parts": Iterator[pd.Series], "return": Iterator[pd.Series]}
         return F.pandas_udf(decode, "string")(ids)
 
-    def recode(self, text: Column | str) -> Column:
-        """``ids`` and the decoded ``text`` in one pass, as :meth:`encode` and
-        :meth:`decode` give them one after the other."""
+    def round_trip(self, text: Column | str) -> Column:
+        """``n_tokens`` and SHA-256 digests of what :meth:`encode` and then
+        :meth:`decode` give: ``ids`` (decimal numbers joined by spaces) and
+        ``decoded``. Ids and decoded texts never leave the Python worker, which
+        holds those of one text at a time."""
         shared = self.shared
 
-        def recode(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        @F.arrow_udf("n_tokens long, ids string, decoded string")
+        def digest(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encoder, table = _encoder(shared.value), _offset_table(shared.value)
+            numbers = OffsetTable(map(str, range(len(table.size))))
             for part in parts:
-                ids = [encoder.encode(t or "") for t in part]
-                yield pd.DataFrame({"ids": ids, "text": [table.spell(i) if len(i) else "" for i in ids]})
+                rows = []
+                for text in part:
+                    ids = encoder.encode(text.as_py() or "")
+                    spelt = [t.spell(ids) if len(ids) else b"" for t in (numbers, table)]
+                    rows.append((len(ids), *(hashlib.sha256(t).hexdigest() for t in spelt)))
+                counts, *digests = zip(*rows) if rows else ((), (), ())
+                columns = pa.array(counts, pa.int64()), *(pa.array(d, pa.string()) for d in digests)
+                yield pa.StructArray.from_arrays(columns, ["n_tokens", "ids", "decoded"])
 
-        recode.__annotations__ = {"parts": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
-        return F.pandas_udf(recode, "ids array<int>, text string")(text)
+        return digest(text)
 
 
 def bpe_round_trip(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
@@ -261,8 +278,6 @@ def bpe_round_trip(spark: SparkSession, folder: str, vocabulary: str | None = No
     """
     vocabulary = Vocabulary(spark, vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     documents = spark.read.parquet(f"{folder}/documents.parquet")
-    return documents.select("doc_id", vocabulary.recode("text").alias("coded")).select(
-        "doc_id", F.size("coded.ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("coded.ids", " ").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(F.col("coded.text").cast("binary"), 256).alias("decoded_sha256"),
+    return documents.select("doc_id", vocabulary.round_trip("text").alias("coded")).select(
+        "doc_id", "coded.n_tokens", F.col("coded.ids").alias("ids_sha256"), F.col("coded.decoded").alias("decoded_sha256")
     )
