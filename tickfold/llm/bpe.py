@@ -31,7 +31,7 @@ CHUNK = regex.compile(f"[^{SPACES}]+")
 PIECE = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{SPACES}\p{{L}}\p{{N}}]+")
 WORD_END = "\n"  # stands for the word-end suffix; no byte is spelt so
 MEMO = 200_000  # pairs of tokens to remember
-MEMO_BYTES = 48 * 2**20  # and words, by their size and what Python adds to each
+MEMO_BYTES = 160 * 2**20  # and words, by their size and what Python adds to each
 ENTRY_BYTES = 200
 
 
