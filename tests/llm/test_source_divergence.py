@@ -68,9 +68,9 @@ def test_empty_table(spark):
 def test_terms_with_equal_hashes_keep_their_own_slots():
     import pandas as pd
 
-    table = pd.DataFrame({"lang": "en", "shard": 0, "term": [b"one", b"two", b"three"], "hash": [5, 5, 9]})
+    table = pd.DataFrame({"lang": "en", "shards": 1, "shard": 0, "term": [b"one", b"two", b"three"], "hash": [5, 5, 9]})
     row = sd._pack(table).iloc[0]
-    shard = sd.Shard(row[3], np.frombuffer(row[4], np.int64), row[5])
+    shard = sd.Shard(row[4], np.frombuffer(row[5], np.int64), row[6])
     found = shard.slots([b"one", b"two", b"three", b"four"], np.array([5, 5, 9, 5], np.uint64))
     assert sorted(found[:3]) == [0, 1, 2] and found[3] == -1
 

@@ -21,7 +21,7 @@ from tickfold.session import cut
 LETTERS = folding(bytes(b for b in range(128) if not chr(b).isalpha()))
 SCALE = 10**9
 
-INDEX = "lang string, shard long, terms long, levels array<binary>, starts binary, text binary"
+INDEX = "lang string, shards long, shard long, terms long, levels array<binary>, starts binary, text binary"
 COUNTS = "lang string, source string, shard long, slot int, n long"
 COMPARED = "source string, part string, item string, value long"
 
@@ -52,6 +52,34 @@ class Shard:
         return found
 
 
+class Vocabulary:
+    """The broadcast shards of one language, their slots numbered on."""
+
+    def __init__(self, packed: list[tuple]):
+        self.shards = packed[0][0]
+        self.numbers = np.array([row[1] for row in packed])
+        self.parts = [Shard(levels, np.frombuffer(starts, np.int64), text) for _, _, levels, starts, text in packed]
+        self.first = np.cumsum([0, *(len(part.starts) - 1 for part in self.parts)])
+        self.size = int(self.first[-1])
+
+    def places(self, terms: list[bytes]) -> dict[bytes, int]:
+        """The place of each term, or -1."""
+        hashes = np.fromiter((xxhash.xxh64_intdigest(t, 42) for t in terms), np.uint64, len(terms))
+        shard_of = hashes.view(np.int64) % self.shards
+        order, found = np.argsort(shard_of, kind="stable"), np.full(len(terms), -1, np.int64)
+        starts, ends = (np.searchsorted(shard_of[order], self.numbers, side) for side in ("left", "right"))
+        for part, first, start, end in zip(self.parts, self.first, starts, ends):
+            chunk = order[start:end]
+            slots = part.slots([terms[n] for n in chunk], hashes[chunk])
+            found[chunk] = np.where(slots >= 0, slots + first, -1)
+        return dict(zip(terms, found.tolist()))
+
+    def split(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Shard and slot of each place."""
+        part = np.searchsorted(self.first, places, "right") - 1
+        return self.numbers[part], (places - self.first[part]).astype(np.int32)
+
+
 def _pack(terms: pd.DataFrame) -> pd.DataFrame:
     """One shard's terms as a row of ``INDEX``."""
     hashes = terms["hash"].to_numpy(np.int64).view(np.uint64)
@@ -62,7 +90,7 @@ def _pack(terms: pd.DataFrame) -> pd.DataFrame:
     rest = np.setdiff1d(np.arange(len(terms)), first)
     stored = [terms["term"].iloc[n] for n in [*order, *rest]]
     starts = np.cumsum([0, *map(len, stored)], dtype=np.int64)
-    row = [terms["lang"].iloc[0], terms["shard"].iloc[0], len(stored), levels, starts.tobytes(), b"".join(stored)]
+    row = [*terms[["lang", "shards", "shard"]].iloc[0], len(stored), levels, starts.tobytes(), b"".join(stored)]
     return pd.DataFrame([row])
 
 
@@ -83,49 +111,49 @@ def frequent_terms(documents: DataFrame, min_documents: int) -> DataFrame:
     return counted.groupBy("lang", "term").agg(F.sum("n").alias("n")).where(F.col("n") >= min_documents).drop("n")
 
 
-def _recount(documents: DataFrame, index: DataFrame, shards: int, slots_held: int) -> DataFrame:
-    """Occurrences of the index's terms by language and source. Each task adds
-    into one dense array for each group and shard that it meets, and hands
-    them over whenever they hold ``slots_held`` numbers."""
-    packed = {
-        (r["lang"], r["shard"]): (list(map(bytes, r["levels"])), bytes(r["starts"]), bytes(r["text"]))
-        for r in index.toLocalIterator()
-    }
+def _recount(documents: DataFrame, index: DataFrame, slots_held: int) -> DataFrame:
+    """Occurrences of the index's terms by language and source. Terms are
+    looked up once for all sources of a language in a batch. Each task adds
+    into one dense array for each group, with a place for every term of the
+    language, and hands them over whenever they hold ``slots_held`` numbers."""
+    packed: dict[str, list[tuple]] = {}
+    for row in index.orderBy("lang", "shard").toLocalIterator():
+        shard = row["shard"], list(map(bytes, row["levels"])), bytes(row["starts"]), bytes(row["text"])
+        packed.setdefault(row["lang"], []).append((row["shards"], *shard))
     shared = documents.sparkSession.sparkContext.broadcast(packed)
 
     def count(parts):
-        ready: dict[tuple, Shard] = {}
-        dense: dict[tuple, np.ndarray] = {}
+        ready: dict[str, Vocabulary] = {}
+        dense: dict[tuple[str, str], np.ndarray] = {}
 
         def hand_over():
-            for (lang, source, shard), counts in dense.items():
-                slots = np.flatnonzero(counts)
-                yield pd.DataFrame({"lang": lang, "source": source, "shard": shard, "slot": slots.astype(np.int32), "n": counts[slots]})
+            for (lang, source), counts in dense.items():
+                places = np.flatnonzero(counts)
+                shard, slot = ready[lang].split(places)
+                yield pd.DataFrame({"lang": lang, "source": source, "shard": shard, "slot": slot, "n": counts[places]})
             dense.clear()
 
         for part in parts:
-            for (lang, source), texts in part.groupby(["lang", "source"])["text"]:
-                held = Counter()
-                for text in texts:
-                    held.update(words(text, LETTERS))
-                terms, counts = list(held), np.fromiter(held.values(), np.int64, len(held))
-                hashes = np.fromiter((xxhash.xxh64_intdigest(t, 42) for t in terms), np.uint64, len(terms))
-                shard_of = hashes.view(np.int64) % shards
-                order = np.argsort(shard_of, kind="stable")
-                for chunk in np.split(order, np.flatnonzero(np.diff(shard_of[order])) + 1) if terms else ():
-                    key = lang, int(shard_of[chunk[0]])
-                    if key not in shared.value:
-                        continue
-                    if key not in ready:
-                        levels, starts, text = shared.value[key]
-                        ready[key] = Shard(levels, np.frombuffer(starts, np.int64), text)
-                    slots = ready[key].slots([terms[n] for n in chunk], hashes[chunk])
-                    group = lang, source, key[1]
-                    if group not in dense:
-                        dense[group] = np.zeros(len(ready[key].starts) - 1, np.int64)
-                    dense[group][slots[slots >= 0]] += counts[chunk[slots >= 0]]
-                if sum(map(len, dense.values())) > slots_held:
-                    yield from hand_over()
+            for lang, rows in part.groupby("lang"):
+                if lang not in shared.value:
+                    continue
+                if lang not in ready:
+                    ready[lang] = Vocabulary(shared.value[lang])
+                vocabulary = ready[lang]
+                held = {}
+                for source, texts in rows.groupby("source")["text"]:
+                    held[source] = Counter()
+                    for text in texts:
+                        held[source].update(words(text, LETTERS))
+                places = vocabulary.places(list(set().union(*held.values())))
+                for source, counts in held.items():
+                    at = np.fromiter(map(places.__getitem__, counts), np.int64, len(counts))
+                    n = np.fromiter(counts.values(), np.int64, len(counts))
+                    if (lang, source) not in dense:
+                        dense[lang, source] = np.zeros(vocabulary.size, np.int64)
+                    dense[lang, source][at[at >= 0]] += n[at >= 0]
+                    if sum(map(len, dense.values())) > slots_held:
+                        yield from hand_over()
         yield from hand_over()
 
     counted = documents.select("lang", "source", "text").mapInPandas(count, COUNTS)
@@ -180,8 +208,8 @@ def _compare(top: int):
 
 
 def source_divergence(
-    documents: DataFrame, min_documents: int = 3, top: int = 200, terms_per_shard: int = 8192,
-    bytes_per_pass: int = 64 * 2**20, slots_held: int = 4_000_000,
+    documents: DataFrame, min_documents: int = 3, top: int = 200, terms_per_shard: int = 4096,
+    bytes_per_pass: int = 64 * 2**20, slots_held: int = 8_000_000,
 ) -> DataFrame:
     """Compare how the sources of each language use its frequent terms.
 
@@ -210,16 +238,16 @@ def source_divergence(
     """
     rows = documents.select(*[F.coalesce(F.col(name), F.lit("")).alias(name) for name in ("lang", "source", "text")])
     kept = cut(frequent_terms(rows, min_documents))
-    shards = math.ceil(kept.count() / terms_per_shard) or 1
-    hashed = F.xxhash64("term")
-    dealt = kept.select("lang", "term", hashed.alias("hash"), F.pmod(hashed, F.lit(shards).cast("long")).alias("shard"))
+    shards = kept.groupBy("lang").agg(F.ceil(F.count("*") / terms_per_shard).alias("shards"))
+    dealt = kept.join(shards, "lang").select("lang", "shards", "term", F.xxhash64("term").alias("hash"))
+    dealt = dealt.withColumn("shard", F.pmod("hash", "shards"))
     index = cut(dealt.groupBy("lang", "shard").applyInPandas(_pack, INDEX))
     size = index.agg(F.sum(F.length("text") + F.length("starts") + 2 * F.col("terms"))).first()[0] or 0
     passes = math.ceil(size / bytes_per_pass) or 1
     lot = F.pmod(F.xxhash64("lang", "shard"), F.lit(passes))
     counts = None
     for number in range(passes):
-        found = _recount(rows, index.where(lot == number), shards, slots_held)
+        found = _recount(rows, index.where(lot == number), slots_held)
         counts = found if counts is None else counts.unionByName(found)
 
     groups = rows.select("lang", "source").distinct().join(
@@ -229,7 +257,7 @@ def source_divergence(
     sizes = index.groupBy("lang").agg(F.sum("terms").alias("kept"))
     langs = cut(groups.groupBy("lang").agg(listed.alias("groups")).join(sizes, "lang", "left"))
 
-    whole = index.drop("levels").join(
+    whole = index.drop("levels", "shards").join(
         langs.select("lang", "kept", F.col("groups.source").alias("sources"), F.col("groups.total").alias("totals")), "lang"
     )
     compared = counts.groupBy("lang", "shard").cogroup(whole.groupBy("lang", "shard")).applyInPandas(
