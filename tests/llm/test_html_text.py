@@ -1,6 +1,9 @@
+import os
 import random
 
-from tickfold.llm.html_text import blocks, common, extract_text
+import pytest
+
+from tickfold.llm.html_text import blocks, common, extract_text, main_text
 
 PAGE = (
     '<!DOCTYPE html><html><head><title>T</title><script>var t="</p>";</script></head><body><header><h2>Site</h2></header>'
@@ -57,6 +60,35 @@ def test_copies_are_not_the_frame(spark):
     assert got == [(10 * i + copy, f"Story {i} begins.\nAnd so {i} ends.") for i in range(4) for copy in range(3)] + [(100, alone)] * 2
 
 
+@pytest.mark.parametrize("partitions, pages_per_block", [(1, 2000), (6, 2000), (24, 2000), (6, 40), (24, 7), (3, 2)])
+def test_texts_do_not_depend_on_how_pages_are_dealt(spark, partitions, pages_per_block):
+    rng = random.Random(5)
+    rows = []
+    for host, count in (("a", 90), ("b", 30), ("c", 1)):
+        for _ in range(count):
+            story = rng.choice([0, 0, 0, *range(1, 40)])  # many copies of one page
+            menu = f"<div>Part {rng.randint(0, 2)}</div>"
+            page = f"<div>Site {host}</div>{menu}<div>Story {story}</div><div>All about us</div>"
+            rows.append((len(rows), f"http://{host}/{rng.choice('xyz')}/{story}", page))
+    rows += [(None, "http://a/y/3", "<p>No number</p>"), (5, "http://a/y/3", "<p>Five again</p>"), rows[7]]
+
+    def place(row):  # pages of the same URL by number, then by the order of their digests
+        return row[1].split("/")[2], row[1].split("/", 3)[3], -1 if row[0] is None else row[0]
+
+    lines = {row: blocks(row[2]) for row in rows}
+    order, want = sorted(rows, key=place), []
+    for at, row in enumerate(order):
+        near = []
+        for side in (order[:at][::-1], order[at + 1 :]):
+            other = next((o for o in side if place(o)[0] == place(row)[0] and lines[o] != lines[row]), None)
+            near += [other] if other else []
+        other = max(near, key=lambda o: len(os.path.commonprefix([o[1], row[1]])), default=None)
+        want.append((str(row[0]), main_text(lines[row], lines[other] if other else [])))
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(partitions)
+    got = extract_text(pages, pages_per_block).collect()
+    assert sorted((str(r["page_id"]), r["text"]) for r in got) == sorted(want)
+
+
 def test_wrappers_named_like_side_parts():
     main = lambda page: [t for t, part in blocks(page) if part == "main"]
     story = "<article class='post comments-open'><header>Title</header><p>Story<div class=comments><article>First!</article></div></article>"

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import bisect
 import html
 import itertools
+import math
 import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -143,36 +146,100 @@ def _likeness(a: str, b: str) -> int:
     return next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
 
 
-def extract_text(pages: DataFrame) -> DataFrame:
+PLACE = ["host", "path", "number", "digest"]
+
+
+def _blocks_with_edges(keyed: DataFrame, pages_per_block: int) -> DataFrame:
+    """``keyed`` cut into blocks of consecutive pages, in the order of ``PLACE``.
+    A block that starts or ends within a host also gets, as ``guest``, the
+    nearest page beyond that edge whose text differs from the page at the edge,
+    however many copies or whole blocks lie between."""
+    spark = keyed.sparkSession
+    blocks_wanted = math.ceil(keyed.count() / pages_per_block)
+    if blocks_wanted < 2:
+        return keyed.withColumns({"block": F.lit(0), "guest": F.lit(False)})
+    per_block = 20
+    sample = keyed.select(*PLACE).orderBy(F.xxhash64(*PLACE), *PLACE).limit(per_block * blocks_wanted).collect()
+    edges = sorted(map(tuple, sample))[per_block::per_block]
+    shared = spark.sparkContext.broadcast(edges)
+
+    def block_of(*place: pd.Series) -> pd.Series:
+        return pd.Series([bisect.bisect_right(shared.value, row) for row in zip(*place)], dtype=np.int32)
+
+    block_of.__annotations__ = {"place": pd.Series, "return": pd.Series}
+    dealt = keyed.withColumn("block", F.pandas_udf(block_of, "int")(*PLACE))
+
+    def same_text(htmls: pd.Series) -> pd.Series:
+        texts = ("\n".join(t for t, _ in blocks(page or "")) for page in htmls)
+        return pd.Series([xxhash.xxh3_64_intdigest(t.encode("utf-8", "surrogatepass")) >> 1 for t in texts], dtype=np.int64)
+
+    same_text.__annotations__ = {"htmls": pd.Series, "return": pd.Series}
+    # Only hosts that an edge falls into have pages in several blocks.
+    cut_hosts = dealt.where(F.col("host").isin(sorted({edge[0] for edge in edges})))
+    known = cut_hosts.select(*PLACE, "block", F.pandas_udf(same_text, "long")("html").alias("text"))
+
+    def ends(pages: pd.DataFrame) -> pd.DataFrame:
+        """The first and last page of a block, and the nearest to each that differs."""
+        pages = pages.sort_values(PLACE[1:], ignore_index=True)
+        wanted = {0, len(pages) - 1}
+        for edge, side in ((0, 0), (-1, -1)):
+            others = np.flatnonzero(pages["text"] != pages["text"].iloc[edge])
+            wanted |= {int(others[side])} if len(others) else set()
+        return pages.iloc[sorted(wanted)]
+
+    def guests(pages: pd.DataFrame) -> pd.DataFrame:
+        """For each block of a host the differing pages before and after it."""
+        pages = pages.sort_values(["block", *PLACE[1:]], ignore_index=True)
+        out = []
+        for block, own in pages.groupby("block"):
+            before, after = pages[pages["block"] < block], pages[pages["block"] > block]
+            out.append(before[before["text"] != own["text"].iloc[0]].tail(1).assign(block=block))
+            out.append(after[after["text"] != own["text"].iloc[-1]].head(1).assign(block=block))
+        return pd.concat(out)
+
+    summary = known.groupBy("host", "block").applyInPandas(ends, known.schema)
+    asked = summary.groupBy("host").applyInPandas(guests, known.schema).select(*PLACE, "block")
+    visiting = keyed.join(asked, PLACE).select(*keyed.columns, "block", F.lit(True).alias("guest"))
+    return dealt.withColumn("guest", F.lit(False)).unionByName(visiting)
+
+
+def extract_text(pages: DataFrame, pages_per_block: int = 2000) -> DataFrame:
     """``page_id``, ``url`` and the main ``text`` of every row of ``pages``
     (``page_id``, ``url``, ``html``; other columns are ignored).
 
     Pages are sorted by host and path, and each is compared with the nearest
     one before or after it on the same host that has other text: the one whose
-    path has more in common with its own (at the edge of a partition, the one
-    that is there). Lines that both have, in the same order, are the site's
-    frame and go. Where a partition holds only copies of one page of a host,
-    they keep all lines of their body.
+    path has more in common with its own. Lines that both have, in the same
+    order, are the site's frame and go. Where all pages of a host are copies of
+    one, they keep all lines of their body.
 
     A null or empty page gives the empty text. Pages without a URL count as
     one host. Repeated rows are pages like any other. Character references are
     decoded; the white space of a block becomes single spaces; blocks are
     lines.
 
-    Sorting by path deals a large host out to many tasks. Each holds the text
-    of three pages at a time besides its batch, and of copies in a row only
-    their ids and URLs.
+    Sorted pages are dealt out in blocks of about ``pages_per_block``, so a
+    large host goes to many tasks. Pages from beyond its edges visit a block,
+    so the blocks do not change what is found. A task holds the text of three
+    pages at a time besides its batch, and of copies in a row only their ids
+    and URLs.
     """
     host, path = host_and_path(F.col("url"))
-    keyed = pages.select("page_id", "url", "html", host.alias("host"), path.alias("path"))
-    dealt = keyed.repartitionByRange("host", "path", "page_id").sortWithinPartitions("host", "path", "page_id")
+    keyed = pages.select(
+        "page_id", "url", "html", host.alias("host"), path.alias("path"),
+        F.coalesce(F.col("page_id").cast("long"), F.lit(-(2**63))).alias("number"), F.xxhash64("html").alias("digest"),
+    )
+    dealt = _blocks_with_edges(keyed, pages_per_block).select("page_id", "url", "html", "host", "path", "block", "guest", "number", "digest")
+    dealt = dealt.repartition("block").sortWithinPartitions("block", *PLACE).drop("number", "digest")
 
-    def runs(parts: Iterator[pd.DataFrame]) -> Iterator[tuple[str, list]]:
-        """Pages in a row with the same host and text: host, and for each page
-        its id, URL, path and blocks (one list for all that have the same)."""
+    def runs(parts: Iterator[pd.DataFrame]) -> Iterator[tuple[tuple, list]]:
+        """Pages in a row with the same host and text: block and host, and for
+        each page its id, URL, path, blocks (one list for all that have the
+        same) and whether it is a guest."""
         host, run = None, []
         for part in parts:
-            for page, url, page_html, page_host, path in part.itertuples(index=False, name=None):
+            for page, url, page_html, page_host, path, block, guest in part.itertuples(index=False, name=None):
+                page_host = block, page_host
                 own = blocks(page_html or "")
                 if run and own == run[-1][3]:
                     own = run[-1][3]
@@ -180,7 +247,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
                     yield host, run
                     run = []
                 host = page_host
-                run.append((page, url, path, own))
+                run.append((page, url, path, own, guest))
         if run:
             yield host, run
 
@@ -191,7 +258,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
             if run:
                 near = [x[1][at] for x, at in ((before, -1), (after, 0)) if x and x[0] == run[0]]
                 texts: dict = {}
-                for page, url, path, own in run[1]:
+                for page, url, path, own, guest in run[1]:
+                    if guest:
+                        continue
                     other = max(near, key=lambda x: _likeness(x[2], path))[3] if near else []
                     key = id(own), id(other) if near else None
                     if key not in texts:
