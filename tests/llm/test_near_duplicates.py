@@ -62,3 +62,13 @@ def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, "one text", "x"), (1, "one text", "y"), (None, "one text", None), (2, "one text", "z")], "doc_id long, text string, content string")
     assert sorted(tuple(r) for r in near_duplicates(docs).collect()) == [(1, 1, 1), (2, 1, 1)]
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_repeated_ids_are_one_document(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    near, other = text.replace("w59", "x"), "quite another text of six words"
+    rows = [(1, text)] * 5 + [(2, near)] * 3 + [(3, near), (3, other), (3, near), (4, other), (5, "?!"), (5, "?!")]
+    got = {r.doc_id: (r.class_id, r.n_links) for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    with_near = {1: (1, 2), 2: (1, 2), 3: (1, 2), 4: (4, 0), 5: (5, 0)}
+    with_other = {1: (1, 1), 2: (1, 1), 3: (3, 1), 4: (3, 1), 5: (5, 0)}
+    assert got in (with_near, with_other)

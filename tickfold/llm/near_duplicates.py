@@ -143,8 +143,8 @@ def _similar(one: list[np.ndarray], other: list[np.ndarray], threshold: float) -
 
 
 def _verify(documents: DataFrame, clusters: DataFrame, size: int, threshold: float, block: int) -> DataFrame:
-    """Exact similarities inside clusters of (``doc_id``, ``copies``,
-    ``cluster``, ``n``): rows of ``a``, ``b`` (a link that joins ``a`` to its
+    """Exact similarities inside clusters of (``doc_id``, ``content``,
+    ``copies``, ``cluster``, ``n``): rows of ``a``, ``b`` (a link that joins ``a`` to its
     class) and ``links`` (partners of ``a`` found here, with their copies).
 
     A cluster of more than ``block`` texts is cut into blocks, and each pair
@@ -155,11 +155,13 @@ def _verify(documents: DataFrame, clusters: DataFrame, size: int, threshold: flo
         hashes = _WordHashes()
         for part in parts:
             part["text"] = [shingles(t, size, hashes).tobytes() for t in part["text"]]
-            yield part
+            # Of rows that repeat a document, those with its chosen text.
+            chosen = [xxhash.xxh3_128_digest(t) == bytes(c) for t, c in zip(part["text"], part["content"])]
+            yield part[chosen].drop(columns="content")
 
     blocks = F.ceil(F.col("n") / block).cast("int")
-    placed = clusters.select("doc_id", "copies", "cluster", blocks.alias("blocks"), F.pmod(F.xxhash64("doc_id"), blocks).cast("int").alias("own"))
-    sets = documents.join(placed, "doc_id").select("doc_id", "copies", "cluster", "blocks", "own", "text").mapInPandas(
+    placed = clusters.select("doc_id", "content", "copies", "cluster", blocks.alias("blocks"), F.pmod(F.xxhash64("doc_id"), blocks).cast("int").alias("own"))
+    sets = documents.join(placed, "doc_id").select("doc_id", "content", "copies", "cluster", "blocks", "own", "text").mapInPandas(
         shingle, "doc_id long, copies long, cluster long, blocks int, own int, text binary"
     )
     pairs = sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumns(
@@ -167,7 +169,7 @@ def _verify(documents: DataFrame, clusters: DataFrame, size: int, threshold: flo
     )
 
     def compare(part: pd.DataFrame) -> pd.DataFrame:
-        part = part.sort_values("doc_id", ignore_index=True)
+        part = part.drop_duplicates("doc_id").sort_values("doc_id", ignore_index=True)
         i, j = part["i"].iloc[0], part["j"].iloc[0]
         own = [np.frombuffer(t, np.uint64) for t in part["text"]]
         rows, columns = np.flatnonzero(part["own"] == i), np.flatnonzero(part["own"] == j)
@@ -205,19 +207,22 @@ def near_duplicates(
     inside them every similarity is worked out exactly.
 
     A text without words (null or empty, too) is linked with nothing. Rows
-    without a ``doc_id`` are left out; rows that repeat one are one document
-    with one of their texts. Other columns are ignored.
+    without a ``doc_id`` are left out; rows that repeat one are one document,
+    with the text whose shingles have the smallest digest. Other columns are
+    ignored.
     """
     documents = documents.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     length = prefix_length(threshold, trees, depth, recall)
-    sketches = cut(_sketches(documents, shingle_words, trees * length)).dropDuplicates(["doc_id"])
+    sketches = cut(_sketches(documents, shingle_words, trees * length)).groupBy("doc_id").agg(
+        F.min("content").alias("content"), F.min_by("signature", "content").alias("signature")
+    )
     texts = cut(sketches.groupBy("content").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("signature").alias("signature")))
     clusters = connected_components(_forest_links(texts, trees, length, threshold))
     roots = clusters.groupBy(F.col("root").alias("cluster")).agg((F.count("*") + 1).alias("n"))
     members = clusters.select(F.col("node").alias("doc_id"), F.col("root").alias("cluster")).unionByName(
         roots.select(F.col("cluster").alias("doc_id"), "cluster")
     )
-    members = members.join(roots, "cluster").join(texts.select("doc_id", "copies"), "doc_id")
+    members = members.join(roots, "cluster").join(texts.select("doc_id", "content", "copies"), "doc_id")
     verified = cut(_verify(documents, members, shingle_words, threshold, block))
     classes = connected_components(verified.select("a", "b"))
     links = verified.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
