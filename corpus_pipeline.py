@@ -16,18 +16,22 @@ from pyspark.sql import functions as F
 
 from tickfold.llm import bpe, decontamination, language_id, line_dedup, near_duplicates
 from tickfold.session import work_path
+from tickfold.sources import fs
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a letter or unlike every labelled language."""
-    judged = language_id.identify(docs, language_id.train(docs.select("text", "lang")))
-    return judged.where("language.accepted").select(docs.columns)
+    models = language_id.train(docs.select("text", "lang"))
+    judged = language_id.identify(docs.select(F.struct("*").alias("doc"), "text"), models)
+    return judged.where("language.accepted").select("doc.*")
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave each shared line in one document only."""
-    kept = line_dedup.drop_shared_lines(docs)
-    return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    others = F.struct(*[name for name in docs.columns if name not in ("doc_id", "text")])
+    kept = line_dedup.drop_shared_lines(docs.select("doc_id", "text", others.alias("others")))
+    kept = kept.select("doc_id", "text", "others.*").withColumn("n_chars", F.length("text").cast("long"))
+    return kept.select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -44,8 +48,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that repeat passages of benchmark items."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
-    found = decontamination.find_benchmark_passages(docs, benchmark)
-    return found.where("found.n_hit = 0").select(docs.columns)
+    found = decontamination.find_benchmark_passages(docs.select(F.struct("*").alias("doc"), "text"), benchmark)
+    return found.where("found.n_hit = 0").select("doc.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -66,11 +70,14 @@ STAGES = [
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the ``documents`` of ``folder``. What each stage
     leaves is written to the shared work folder, so that a lost executor
-    costs no more than part of the running stage."""
+    costs no more than part of the running stage. Once the last stage is
+    written, the others' copies are removed."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     work = work_path(spark, f"corpus-{uuid.uuid4().hex}")
     for number, (_, stage) in enumerate(STAGES, 1):
         path = f"{work}/{number}"
         stage(spark, docs, folder).write.parquet(path)
         docs = spark.read.parquet(path)
+    for number in range(1, len(STAGES)):
+        fs.delete_own(spark, f"{work}/{number}")
     return docs
