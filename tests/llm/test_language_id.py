@@ -71,6 +71,9 @@ def test_learns_from_whole_texts_and_despite_copies(spark):
     assert got["language"]["lang_pred"] == "aa" and got["language"]["cross_entropy"] < 2
 
 
-def test_needs_text_to_learn_from(spark):
-    with pytest.raises(ValueError):
-        train(spark.createDataFrame([], "text string, lang string"))
+@pytest.mark.parametrize("labelled", [[], [("12 ?!", "aa"), (None, "aa"), ("kato", None)]])
+def test_without_labelled_texts_nothing_is_rejected_but_texts_without_letters(spark, labelled):
+    models = train(spark.createDataFrame(labelled, "text string, lang string"))
+    docs = spark.createDataFrame([(1, "kato rimu"), (2, "12"), (3, None)], "doc_id long, text string")
+    got = [tuple(r["language"]) for r in identify(docs, models).orderBy("doc_id").collect()]
+    assert got == [("und", 0.0, None, True), ("und", 0.0, None, False), ("und", 0.0, None, False)]

@@ -54,3 +54,25 @@ def test_one_of_equal_texts_without_words_stays(spark):
     left = corpus_pipeline.drop_near_copies(spark, docs, "")
     assert left.columns == docs.columns
     assert sorted(r["doc_id"] for r in left.collect()) == [1, 2, 40, 42, 44]
+
+
+def test_odd_tables(spark, tmp_path):
+    """Made-up rows: no labels, null and repeated ids, a very long text, and
+    columns named like those that the stages work with. Of the copies of 1 the
+    first stays, without its lines."""
+    rng = random.Random(2)
+    text = lambda n: " ".join("".join(rng.choices("etaoinshr", k=rng.randint(2, 8))) for _ in range(n))
+    twice, long = text(70), text(60_000)
+    rows = [(1, twice), (1, twice), (2, twice), (None, text(50)), (None, text(50)), (3, long), (4, ""), (5, None), (6, text(40)), (6, text(40))]
+    names = "n_lines", "n_dropped", "language", "found", "content", "cluster", "doc"
+    schema = "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"{n} string" for n in names)
+    docs = spark.createDataFrame([(*r, None, None, None, *names) for r in rows], schema)
+    spark.createDataFrame([(None, None), (7, "")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for table, ids in ((docs, {None, 1, 2, 3, 6}), (docs.limit(0), set())):
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            table = stage(spark, table, str(tmp_path)).cache()
+            assert table.columns == docs.columns
+            assert all(tuple(r[n] for n in names) == names for r in table.collect())
+        assert {r["doc_id"] for r in table.collect()} == ids
+        encoded = corpus_pipeline.encode(spark, table, str(tmp_path))
+        assert encoded.count() == table.count()

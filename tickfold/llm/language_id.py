@@ -39,6 +39,9 @@ def character_grams(words: list[str], order: int) -> tuple[np.ndarray, list[np.n
     return place, grams
 
 
+POOLED_TEXTS = 20  # how many texts of its own weigh as much as those of all languages
+
+
 @dataclass
 class CharacterModel:
     """Interpolated Kneser-Ney model of one language. For each order, sorted
@@ -156,8 +159,10 @@ def train(labelled: DataFrame, texts_per_language: int = 2000, chars_per_text: i
     of those at most ``chars_per_text`` characters from all over it. One text in five only calibrates
     the rejection: a text is rejected if its cross-entropy is at least twice
     what these texts have and well above their highest, with more room for
-    shorter texts. A language with fewer than 20 of them is judged by those
-    of all languages together.
+    shorter texts. The fewer of them a language has, the more its limit leans
+    on those of all languages together.
+
+    Without a labelled text that has a letter no language is learnt.
     """
     rows = labelled.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("hash"))
     share = F.least(F.lit(1.0), texts_per_language / F.approx_count_distinct("hash"))
@@ -177,8 +182,6 @@ def train(labelled: DataFrame, texts_per_language: int = 2000, chars_per_text: i
 
     learnt = chosen.groupBy("lang").applyInPandas(count, "lang string, words array<string>, n array<long>, held array<string>")
     parts = [r for r in learnt.orderBy("lang").collect() if r["words"]]
-    if not parts:
-        raise ValueError("no labelled text with a letter to learn from")
     fitted = [CharacterModel.fit(Counter(dict(zip(r["words"], r["n"]))), order) for r in parts]
     # Without any text to calibrate by, a text must do clearly better than an even guess.
     models = LanguageModels([r["lang"] for r in parts], fitted, np.full(len(parts), 0.75 * np.log(ALPHABET)), np.zeros(len(parts)), order)
@@ -192,16 +195,23 @@ def train(labelled: DataFrame, texts_per_language: int = 2000, chars_per_text: i
             calibration.append(np.stack([sizes, entropy, entropy - np.median(entropy)]))
         else:
             calibration.append(np.zeros((3, 0)))
-    pooled = np.concatenate(calibration, axis=1)
+    pooled = np.concatenate([np.zeros((3, 0)), *calibration], axis=1)
     for i, own in enumerate(calibration):
-        sizes, entropy, off = own if own.shape[1] >= 20 else pooled
-        if len(sizes):
-            middle = np.median(entropy)
-            models.limits[i] = middle + max(1.5 * off[sizes >= np.median(sizes)].max(), middle)
-            models.spreads[i] = 1.5 * np.max(np.abs(off) * np.sqrt(sizes))
+        if pooled.shape[1]:
+            weight = own.shape[1] / (own.shape[1] + POOLED_TEXTS)
+            limits = np.array([_limit(*texts) if texts.shape[1] else (0.0, 0.0) for texts in (own, pooled)])
+            models.limits[i], models.spreads[i] = weight * limits[0] + (1 - weight) * limits[1]
     return models
 
 
+def _limit(sizes: np.ndarray, entropy: np.ndarray, off: np.ndarray) -> tuple[float, float]:
+    """Highest accepted cross-entropy of an endless text, and how much a text
+    of one character may exceed it."""
+    middle = np.median(entropy)
+    highest = middle + max(1.5 * off[sizes >= np.median(sizes)].max(), middle)
+    return highest, 1.5 * np.max(np.abs(off) * np.sqrt(sizes))
+
+
 def identify(documents: DataFrame, models: LanguageModels) -> DataFrame:
     """``documents`` (``text``, any other columns) with a column ``language``:
     ``lang_pred``, the language in which the whole text has the lowest
@@ -210,7 +220,8 @@ def identify(documents: DataFrame, models: LanguageModels) -> DataFrame:
     ``accepted``, false where the text looks like none of them.
 
     A null text or one without a letter is ``und`` with score 0 and is not
-    accepted. A column named ``language`` is replaced.
+    accepted. If no language was learnt, the others are ``und`` with score 0
+    too, but accepted, since nothing speaks against them. A column named ``language`` is replaced.
 
     The models are a few MB for each language whatever the corpus, since
     their sample is bounded, and are broadcast.
@@ -226,9 +237,10 @@ def identify(documents: DataFrame, models: LanguageModels) -> DataFrame:
                 if len(memo) > 500_000:
                     memo = _WordMemo(models)
                 texts = [letter_words(t) for t in part.iloc[at : at + 200]]
-                for text, total in zip(texts, memo.of(texts)):
-                    if not text:
-                        out.append(("und", 0.0, None, False))
+                totals = memo.of(texts) if models.languages else texts
+                for text, total in zip(texts, totals):
+                    if not text or not models.languages:
+                        out.append(("und", 0.0, None, bool(text)))
                         continue
                     size = sum(map(len, text)) + len(text)
                     best = int(np.argmax(total))
