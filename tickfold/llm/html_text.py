@@ -199,7 +199,8 @@ def _blocks_with_edges(keyed: DataFrame, pages_per_block: int) -> DataFrame:
 
     summary = known.groupBy("host", "block").applyInPandas(ends, known.schema)
     asked = summary.groupBy("host").applyInPandas(guests, known.schema).select(*PLACE, "block")
-    visiting = keyed.join(asked, PLACE).select(*keyed.columns, "block", F.lit(True).alias("guest"))
+    # At most two keys for each block that an edge cuts from its host.
+    visiting = keyed.join(F.broadcast(asked), PLACE).select(*keyed.columns, "block", F.lit(True).alias("guest"))
     return dealt.withColumn("guest", F.lit(False)).unionByName(visiting)
 
 
