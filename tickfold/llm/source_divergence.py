@@ -241,7 +241,8 @@ def source_divergence(
     shards = kept.groupBy("lang").agg(F.ceil(F.count("*") / terms_per_shard).alias("shards"))
     dealt = kept.join(shards, "lang").select("lang", "shards", "term", F.xxhash64("term").alias("hash"))
     dealt = dealt.withColumn("shard", F.pmod("hash", "shards"))
-    index = cut(dealt.groupBy("lang", "shard").applyInPandas(_pack, INDEX))
+    # Dealt anew, or the join by language would leave each to one task.
+    index = cut(dealt.repartition("lang", "shard").groupBy("lang", "shard").applyInPandas(_pack, INDEX))
     size = index.agg(F.sum(F.length("text") + F.length("starts") + 2 * F.col("terms"))).first()[0] or 0
     passes = math.ceil(size / bytes_per_pass) or 1
     lot = F.pmod(F.xxhash64("lang", "shard"), F.lit(passes))
