@@ -149,13 +149,12 @@ def _likeness(a: str, b: str) -> int:
 PLACE = ["host", "path", "number", "digest"]
 
 
-def _blocks_with_edges(keyed: DataFrame, pages_per_block: int) -> DataFrame:
+def _blocks_with_edges(keyed: DataFrame, blocks_wanted: int) -> DataFrame:
     """``keyed`` cut into blocks of consecutive pages, in the order of ``PLACE``.
     A block that starts or ends within a host also gets, as ``guest``, the
     nearest page beyond that edge whose text differs from the page at the edge,
     however many copies or whole blocks lie between."""
     spark = keyed.sparkSession
-    blocks_wanted = math.ceil(keyed.count() / pages_per_block)
     if blocks_wanted < 2:
         return keyed.withColumns({"block": F.lit(0), "guest": F.lit(False)})
     per_block = 20
@@ -230,8 +229,9 @@ def extract_text(pages: DataFrame, pages_per_block: int = 2000) -> DataFrame:
         "page_id", "url", "html", host.alias("host"), path.alias("path"),
         F.coalesce(F.col("page_id").cast("long"), F.lit(-(2**63))).alias("number"), F.xxhash64("html").alias("digest"),
     )
-    dealt = _blocks_with_edges(keyed, pages_per_block).select("page_id", "url", "html", "host", "path", "block", "guest", "number", "digest")
-    dealt = dealt.repartition("block").sortWithinPartitions("block", *PLACE).drop("number", "digest")
+    wanted = math.ceil(keyed.count() / pages_per_block) or 1
+    dealt = _blocks_with_edges(keyed, wanted).select("page_id", "url", "html", "host", "path", "block", "guest", "number", "digest")
+    dealt = dealt.repartition(wanted, "block").sortWithinPartitions("block", *PLACE).drop("number", "digest")
 
     def runs(parts: Iterator[pd.DataFrame]) -> Iterator[tuple[tuple, list]]:
         """Pages in a row with the same host and text: block and host, and for
