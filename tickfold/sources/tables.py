@@ -58,27 +58,30 @@ MAX_CSV_COLUMNS = 100
 REQUIRED = ("timestamp", "symbol", "close")
 
 
-def _name_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of whole files in file order, the file's path last: take each file's
-    first row as its header and put the price-line columns in order."""
-    names = schemas.PRICE_LINE.fieldNames()
-    current, places = None, {}
-    for batch in batches:
-        files = np.asarray(batch.column(batch.num_columns - 1).to_pandas())
-        starts = np.flatnonzero(np.append(True, files[1:] != files[:-1])) if len(files) else []
-        for start, end in zip(starts, [*starts[1:], len(files)]):
-            if files[start] != current:
-                current = files[start]
-                header = [column[start].as_py() for column in batch.columns[:-1]]
-                missing = [name for name in REQUIRED if name not in header]
-                if missing or header[-1] is not None:
-                    fault = f"no column {', '.join(missing)}" if missing else f"more than {MAX_CSV_COLUMNS} columns"
-                    raise ValueError(f"{fault} in {current}")
-                places = {name: header.index(name) for name in names if name in header}
-                start += 1
-            rows = batch.slice(start, end - start)
-            columns = [rows.column(places[n]) if n in places else pa.nulls(len(rows), pa.string()) for n in names]
-            yield pa.RecordBatch.from_arrays(columns, names)
+def _column_namer(names: list[str], required: tuple[str, ...], most: int):
+    # A function of its own values only, so executors need not have this package.
+    def name_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows of whole files in file order, the file's path last: take each
+        file's first row as its header and put ``names`` in order."""
+        current, places = None, {}
+        for batch in batches:
+            files = np.asarray(batch.column(batch.num_columns - 1).to_pandas())
+            starts = np.flatnonzero(np.append(True, files[1:] != files[:-1])) if len(files) else []
+            for start, end in zip(starts, [*starts[1:], len(files)]):
+                if files[start] != current:
+                    current = files[start]
+                    header = [column[start].as_py() for column in batch.columns[:-1]]
+                    missing = [name for name in required if name not in header]
+                    if missing or header[-1] is not None:
+                        fault = f"no column {', '.join(missing)}" if missing else f"more than {most} columns"
+                        raise ValueError(f"{fault} in {current}")
+                    places = {name: header.index(name) for name in names if name in header}
+                    start += 1
+                rows = batch.slice(start, end - start)
+                columns = [rows.column(places[n]) if n in places else pa.nulls(len(rows), pa.string()) for n in names]
+                yield pa.RecordBatch.from_arrays(columns, names)
+
+    return name_columns
 
 
 def read_price_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -99,5 +102,5 @@ def read_price_csv(spark: SparkSession, path: str) -> DataFrame:
     # with nothing in it is null.
     raw = spark.read.schema(places).options(**{**CSV, "header": False}, nullValue="\0").csv(path)
     text = StructType([StructField(name, StringType()) for name in schemas.PRICE_LINE.fieldNames()])
-    lines = raw.select("*", F.col("_metadata.file_path")).mapInArrow(_name_columns, text)
+    lines = raw.select("*", F.col("_metadata.file_path")).mapInArrow(_column_namer(text.names, REQUIRED, MAX_CSV_COLUMNS), text)
     return lines.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schemas.PRICE_LINE.fields])
