@@ -15,8 +15,10 @@ from tickfold.functions.scalars import literal_of
 from tickfold.catalog import common as c
 from tickfold.catalog import sampling as csa
 from tickfold.catalog import stats as cst
-from tickfold.operators import adjustments, cleaning, risk, sampling, selection, calendar
-from tickfold.plans import backtest, batch, jobs, walk_forward
+from tickfold.catalog.prices import ALL_LINES, MERGED_PRICES_SQL
+from tickfold.operators import adjustments, cleaning, risk, sampling, selection, calendar, symbols
+from tickfold.plans import backtest, batch, jobs, portfolio_range, reports, walk_forward
+from tickfold.session import cut
 
 HOLIDAY_SET = cst.HOLIDAY_SET
 
@@ -156,17 +158,74 @@ def backtest_valuations(spark: SparkSession, folder: str) -> DataFrame:
     return stored.select("trade_date", "value")
 
 
-def adjusted_backtest_valuations(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily value of the same backtest on closes adjusted for splits and
-    dividends, so that a split is neither a loss nor a reason to keep."""
-    holidays = c.holidays(spark, folder)
+def _value_curve(spark: SparkSession, prices: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Daily value of the default backtest, profile included, on any prices."""
     backtest.range_calendar(spark, holidays, c.START, c.END)
-    prices = adjustments.adjusted_closes(c.clean(spark, folder), c.corporate_actions(spark, folder))
     enriched = cst.enriched_prices(prices, holidays, c.START, c.END)
     replayed = backtest.single_portfolio(spark, enriched, holidays, c.START, c.END, c.FUND)
     return replayed.valuations().select("trade_date", "value")
 
 
+def adjusted_backtest_valuations(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily value of the same backtest on closes adjusted for splits and
+    dividends, so that a split is neither a loss nor a reason to keep."""
+    prices = adjustments.adjusted_closes(c.clean(spark, folder), c.corporate_actions(spark, folder))
+    return _value_curve(spark, prices, c.holidays(spark, folder))
+
+
+def repaired_backtest_valuations(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily value of the same backtest with prices of mistyped symbols moved
+    to the proper ones, so that no phantom symbol is bought."""
+    return _value_curve(spark, symbols.repaired_prices(c.price_bars(spark, folder)), c.holidays(spark, folder))
+
+
+REVISION_EFFECT_SQL = f"""
+SELECT trade_date, b.value AS reported_value, a.value AS revised_value, coalesce(n, 0) AS changed_quotes
+FROM ({BACKTEST_VALUATIONS_SQL}) b
+FULL JOIN ({BACKTEST_VALUATIONS_SQL.replace("FROM price_bars", "FROM " + ALL_LINES)}) a USING (trade_date)
+LEFT JOIN (SELECT trade_date, count(*) AS n
+           FROM ({MERGED_PRICES_SQL}) m LEFT JOIN ({c.CLEAN_PRICES_SQL}) o USING (symbol, trade_date)
+           WHERE m.close IS DISTINCT FROM o.close GROUP BY trade_date) USING (trade_date)
+"""
+
+
+def revision_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """The default backtest before and after the price revisions, day by day."""
+    holidays = c.holidays(spark, folder)
+    stored = cut(cleaning.clean_prices_stored(c.price_bars(spark, folder)))
+    revised = cut(cleaning.merge_updates(stored, c.price_updates(spark, folder)))
+    curves = [_value_curve(spark, prices, holidays) for prices in (stored, revised)]
+    return reports.revision_effect(*curves, stored, revised)
+
+
+STALE_VALUE_SQL = replay_sql(f"""
+, tq AS (SELECT symbol, trade_date FROM ({c.CLEAN_PRICES_SQL}) WHERE isodow(trade_date) < 6 AND trade_date NOT IN {HOLIDAY_SET}),
+a AS (SELECT x.trade_date, x.shares * x.close AS value,
+             (SELECT max(trade_date) FROM tq WHERE tq.symbol = x.symbol AND tq.trade_date <= x.trade_date) AS latest,
+             (SELECT max(trade_date) FROM tq WHERE tq.symbol = x.symbol) AS last
+      FROM ({_HOLDINGS_SELECT}) x)
+SELECT trade_date, sum(value) AS value, sum(CASE WHEN latest < trade_date THEN value ELSE 0 END) AS unquoted_value,
+       sum(CASE WHEN last < trade_date THEN value ELSE 0 END) AS gone_value,
+       CAST(max(trade_date - latest) AS INTEGER) AS oldest_days
+FROM a GROUP BY trade_date
+""", on_missing="carry")
+
+
+def stale_value_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Value of the default backtest that sits in symbols no longer quoted."""
+    holdings = _single(spark, folder, on_missing="carry").holdings()
+    return reports.stale_value_by_day(holdings, calendar.trading_quotes(c.clean(spark, folder), c.holidays(spark, folder)))
+
+
+def forecast_portfolio_value(spark: SparkSession, folder: str) -> DataFrame:
+    """The range in which the default backtest's last portfolio will probably
+    be worth a month later."""
+    holdings = cut(_single(spark, folder, on_missing="carry").holdings())
+    last = literal_of(holdings.select(F.max("trade_date")))
+    history = cst.reliable_adjusted_prices(spark, folder).where(F.col("trade_date") <= last)
+    return portfolio_range.forecast_portfolio_value(holdings.where(F.col("trade_date") == last), history, seed=c.SEED)
+
+
 def profit_by_symbol(spark: SparkSession, folder: str) -> DataFrame:
     """What each symbol earned or lost in the default backtest."""
     replayed = _single(spark, folder, on_missing="carry")

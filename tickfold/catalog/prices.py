@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickfold.catalog import common as c
-from tickfold.operators import adjustments, cleaning, selection, stats
+from tickfold.operators import adjustments, cleaning, selection, stats, symbols
 from tickfold.sources import store, tables
 
 CLEAN_PRICES_SQL = c.CLEAN_PRICES_SQL
@@ -197,3 +197,28 @@ def stream_sell_signals(spark: SparkSession, folder: str) -> DataFrame:
         spark.read.parquet(f"{work}/p75"), c.holidays(spark, folder), f"{work}/checkpoint",
     )
     return ingest.read_signals(spark, f"{work}/signals")
+
+
+# Unicode's white space characters, for engines whose patterns know ASCII only.
+_SPACES = " || ".join(
+    f"chr({n})" for n in (*range(9, 14), 32, 133, 160, 5760, *range(8192, 8203), 8232, 8233, 8239, 8287, 12288)
+)
+
+REPAIRED_PRICES_SQL = f"""
+SELECT proper AS symbol, trade_date, close, symbol <> proper AS repaired FROM (
+  SELECT *, row_number() OVER (PARTITION BY proper, trade_date
+                               ORDER BY received_at DESC, close DESC, symbol = proper DESC) AS rn
+  FROM (SELECT symbol, CAST("timestamp" AS DATE) AS trade_date, close, received_at,
+               translate(trim(symbol, {_SPACES}), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS proper
+        FROM price_bars
+        WHERE "timestamp" IS NOT NULL AND symbol IS NOT NULL AND close IS NOT NULL AND isfinite(close) AND close > 0)
+) WHERE rn = 1
+"""
+
+
+def repair_symbols(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean prices with mistyped symbols joined to the proper ones; the
+    mistyped ones are stored as a list for the owners of the feeds."""
+    lines = c.price_bars(spark, folder)
+    symbols.mistyped_symbols(lines).write.parquet(f"{_job_folder(spark, 'repair_symbols')}/mistyped_symbols")
+    return symbols.repaired_prices(lines)

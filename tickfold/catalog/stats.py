@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickfold.catalog import common as c
-from tickfold.operators import calendar, cleaning, risk, selection, signals, stats
+from tickfold.operators import adjustments, calendar, cleaning, returns, risk, selection, signals, stats
+from tickfold.session import cut, work_path
 
 CLEAN = c.CLEAN_PRICES_SQL
 HOLIDAY_SET = "(SELECT holiday FROM market_holidays WHERE holiday IS NOT NULL)"
@@ -219,3 +222,20 @@ def watch_list_profile(spark: SparkSession, folder: str) -> DataFrame:
     names = c.price_bars(spark, folder).select("symbol").where("symbol is not null")
     unknown = spark.createDataFrame([("NOT LISTED",), ("NOT LISTED",)], "symbol string")
     return selection.watch_list_profile(names.unionByName(unknown), risk.full_history_profile(c.clean(spark, folder)))
+
+
+def reliable_adjusted_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Adjusted closes on trading days, without those far off both neighbours."""
+    prices = c.clean(spark, folder)
+    adjusted = adjustments.adjust_prices(prices, c.corporate_actions(spark, folder))
+    suspect = cleaning.suspect_prices(prices).select("symbol", "trade_date")
+    return calendar.trading_quotes(adjusted, c.holidays(spark, folder)).join(suspect, ["symbol", "trade_date"], "left_anti")
+
+
+def symbol_market_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Volatility of every symbol and how closely it follows the market, whose
+    daily returns are stored as a table of their own."""
+    changes = cut(returns.daily_returns(reliable_adjusted_prices(spark, folder)))
+    table = work_path(spark, "market_risk", uuid.uuid4().hex, "market_returns")
+    returns.market_returns(changes).write.parquet(table)
+    return returns.market_risk(changes, spark.read.parquet(table))
