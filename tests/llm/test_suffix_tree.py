@@ -42,3 +42,23 @@ def test_empty_and_untrained(spark):
     (row,) = score_texts(docs, F.lit(True)).collect()
     assert (row["n_tokens"], row["n_known"], row["train_tokens"]) == (3, 0, 0) and row["score"] == row["base_score"] == 0
     assert score_texts(docs.limit(0), F.lit(False)).count() == 0
+
+
+def test_words_are_predicted_from_the_whole_word_before(spark):
+    rows = corpus()
+    after = Counter()
+    for _, text, held in rows:
+        own = (text or "").lower().split() + [""]
+        after.update(zip(own, own[1:]) if not held else ())
+    follows = Counter()
+    for (one, _), n in after.items():
+        follows[one] += n
+    share = lambda one, other: math.log10(after[one, other] / follows[one])
+    pairs = [p for p in sorted(after) if p[1] and after[p[0], ""] and after[p[1], ""]][:300]
+    asked = [(10_000 + 2 * i + j, text, True) for i, (a, b) in enumerate(pairs) for j, text in enumerate((f"{a} {b}", a))]
+    docs = spark.createDataFrame(rows + asked + [(None, "left out", False)], "doc_id long, text string, held boolean").repartition(4)
+    got = {r["doc_id"]: r["score"] for r in score_texts(docs, F.col("held"), word_weight=1e-9, texts_per_block=70, texts_per_shard=90).collect()}
+    assert None not in got and len(pairs) > 50
+    for i, (a, b) in enumerate(pairs):
+        # The first word has no word before it and costs the same in both texts.
+        assert math.isclose(got[10_000 + 2 * i] - got[10_001 + 2 * i], share(a, b) + share(b, "") - share(a, ""), abs_tol=1e-6)

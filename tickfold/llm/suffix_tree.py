@@ -17,21 +17,21 @@ from pyspark.sql import functions as F
 from tickfold.llm.words import SPACED, words
 from tickfold.session import cut
 
-DEPTH = 3  # a context is what the text before a word ends with: up to 3 bytes
-BLOCKS = "block long, shard int, docs binary, held_out binary, sizes binary, tokens binary, words binary, pairs binary, tails binary, counts binary"
+DEPTH = 3  # short contexts: what the text before a word ends with, up to 3 bytes
+STEPS = 4096  # short contexts' log10 probabilities are passed on in such parts
+BLOCKS = "block long, shard int, docs binary, held_out binary, sizes binary, tokens binary, words binary, pairs binary, tails binary, counts binary, spread binary, marks binary, seen binary"
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 
 
 def _packed(numbers: np.ndarray, kind: type) -> bytes:
-    return zlib.compress(numbers.astype(kind).tobytes(), 1)
+    """Compressed with all first bytes first, since the last ones vary least."""
+    numbers = numbers.astype(kind)
+    return zlib.compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), 1)
 
 
 def _unpacked(data: bytes, kind: type) -> np.ndarray:
-    return np.frombuffer(zlib.decompress(data), kind)
-
-
-def _shard(word: bytes, shards: int) -> int:
-    return zlib.crc32(word) % shards
+    planes = np.frombuffer(zlib.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind)[:, 0]
 
 
 def _tail(word: bytes) -> int:
@@ -43,9 +43,11 @@ def _blocks(documents: DataFrame, shards: int, texts_per_block: int) -> DataFram
     """Texts as numbers of (word, context) pairs, a block at a time.
 
     For each block one row (shard -1) with its documents and tokens, and for
-    each shard a row with the block's own list of words, their contexts and
-    how often its training documents have them. The end of a text is the
-    empty word.
+    each shard a row with the block's own list of words, their short contexts
+    (``tails``) and how often its training documents have them. Each of these
+    pairs is spread over the words that end so, told apart by 16 more bits
+    (``marks``) and with counts of their own (``seen``). The end of a text is
+    the empty word.
     """
 
     def pack(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -64,24 +66,30 @@ def _blocks(documents: DataFrame, shards: int, texts_per_block: int) -> DataFram
             sizes = np.array([len(t) for t in tokens])
             known, tokens = list(numbers), np.concatenate(tokens)
             # Words are numbered anew, shard by shard, as the replies will be.
-            shard = np.fromiter((_shard(w, shards) for w in known), np.int64, len(known))
+            digest = np.fromiter(map(zlib.crc32, known), np.int64, len(known))
+            shard = digest % shards
             order = np.argsort(shard, kind="stable")
             place = np.empty(len(order), np.int64)
             place[order] = np.arange(len(order))
-            tails = np.fromiter(map(_tail, known), np.int64, len(known))[tokens]
-            tails = np.concatenate([[0], tails[:-1]])
-            tails[np.cumsum(sizes) - sizes] = 0
-            pairs, which = np.unique(place[tokens] << 8 * DEPTH | tails, return_inverse=True)
-            counts = np.bincount(which, np.repeat(~np.array(held_out), sizes), len(pairs))
+            before = (np.fromiter(map(_tail, known), np.int64, len(known)) << 16 | digest >> 16)[tokens]
+            before = np.concatenate([[0], before[:-1]])
+            before[np.cumsum(sizes) - sizes] = 0
+            whole, which = np.unique(place[tokens] << 8 * DEPTH + 16 | before, return_inverse=True)
+            seen = np.bincount(which, np.repeat(~np.array(held_out), sizes), len(whole))
+            start = np.flatnonzero(np.diff(whole >> 16, prepend=-1))
+            pairs, spread, counts = whole[start] >> 16, np.diff(start, append=len(whole)), np.add.reduceat(seen, start)
+            start = np.append(start, len(whole))
             key = (TaskContext.get().partitionId() << 32) + number
-            out = [(key, -1, np.array(ids, np.int64).tobytes(), np.array(held_out).tobytes(), sizes.tobytes(), _packed(which, np.uint32), None, None, None, None)]
+            out = [(key, -1, np.array(ids, np.int64).tobytes(), np.array(held_out).tobytes(), sizes.tobytes(), _packed(which, np.uint32), *[None] * 7)]
             first = np.searchsorted(pairs >> 8 * DEPTH, np.arange(len(known) + 1))
             bounds = np.flatnonzero(np.diff(shard[order], prepend=-1, append=shards))
             for low, high in itertools.pairwise(bounds):
                 own = slice(first[low], first[high])
+                parts = slice(start[own.start], start[own.stop])
                 out.append((
                     key, int(shard[order[low]]), None, None, None, None, zlib.compress(b"\n".join(known[i] for i in order[low:high]), 1),
                     _packed(np.diff(first[low : high + 1]), np.uint32), _packed(pairs[own] & (1 << 8 * DEPTH) - 1, np.uint32), _packed(counts[own], np.uint32),
+                    _packed(spread[own], np.uint32), _packed(whole[parts] & 65535, np.uint16), _packed(seen[parts], np.uint32),
                 ))
             yield pd.DataFrame(out, columns=[c.split()[0] for c in BLOCKS.split(", ")])
 
@@ -103,6 +111,14 @@ class _Shard:
         self.counts = np.concatenate([_unpacked(c, np.uint32) for c in part["counts"]]).astype(float)
         self.total = np.bincount(self.word, self.counts)
 
+    def after_words(self, part: pd.DataFrame) -> list[np.ndarray]:
+        """For each block, how often each word comes after each whole word."""
+        spread = [_unpacked(s, np.uint32) for s in part["spread"]]
+        pair = np.repeat(self.word << 8 * DEPTH | self.tail, np.concatenate(spread)) << 16
+        _, which = np.unique(pair | np.concatenate([_unpacked(m, np.uint16) for m in part["marks"]]), return_inverse=True)
+        seen = np.bincount(which, np.concatenate([_unpacked(s, np.uint32) for s in part["seen"]]))[which]
+        return np.split(seen, np.cumsum([s.sum() for s in spread])[:-1])
+
     def level(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """For contexts of ``length`` bytes: the context of each different
         pair, its count, the number of each given pair, and the words."""
@@ -176,7 +192,8 @@ def _learn(lists: DataFrame, divergence: float) -> SuffixTree:
 
 
 def score_texts(
-    documents: DataFrame, held_out: Column, divergence: float = 0.01, texts_per_block: int = 8000, texts_per_shard: int = 10_000
+    documents: DataFrame, held_out: Column, divergence: float = 0.01, word_weight: float = 1000.0,
+    texts_per_block: int = 6000, texts_per_shard: int = 5000,
 ) -> DataFrame:
     """One row for each row of ``documents`` (``doc_id``, ``text``; others are
     ignored): ``doc_id``, ``held_out``, ``n_tokens``, ``n_known``,
@@ -185,9 +202,10 @@ def score_texts(
     Tokens are the words between white space, A-Z lower-cased, and one end
     for each text. The base is a unigram model over the tokens of documents
     that are not ``held_out``. The score is that of a suffix tree learnt from
-    the same documents: each token is predicted from the longest ending of
-    the text before it that the tree holds, and each distribution is smoothed
-    with that of the next shorter ending, down to the unigrams.
+    the same documents: each token is predicted from the whole word before it,
+    smoothed as if ``word_weight`` more tokens had followed that word as the
+    longest ending of up to three bytes that the tree holds predicts. Each
+    ending is smoothed with the next shorter one, down to the unigrams.
 
     A null or empty text has its end only. Repeated rows are learnt and
     scored repeatedly. With no training text both scores are 0.
@@ -195,14 +213,16 @@ def score_texts(
     Counts cover the whole corpus and stay distributed: blocks of texts send
     their lists of words to shards and get counts and scores back in the same
     order. Words, not contexts, choose the shard, so a frequent context is
-    spread over all of them. Only the tree's contexts are broadcast: endings
-    of up to three bytes, of which text has some ten thousand at any size.
+    spread over all of them. Only the tree's endings are broadcast, of which
+    text has some ten thousand at any size; what follows whole words grows with
+    the corpus and stays in the shards. Rows without a ``doc_id`` are left out.
     """
+    documents = documents.where("doc_id is not null")
     shards = math.ceil(documents.count() / texts_per_shard) or 1
     source = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", held_out.alias("held_out"))
     packed = cut(_blocks(source, shards, texts_per_block))
-    lists = packed.where("shard >= 0").select("block", "shard", "words", "pairs", "tails", "counts")
-    tree = _learn(lists, divergence)
+    lists = packed.where("shard >= 0").drop("docs", "held_out", "sizes", "tokens")
+    tree = _learn(lists.select("shard", "words", "pairs", "tails", "counts"), divergence)
     shared = documents.sparkSession.sparkContext.broadcast(tree)
 
     def answer(part: pd.DataFrame) -> pd.DataFrame:
@@ -213,22 +233,31 @@ def score_texts(
         counts, scores = np.split(shard.total[shard.word], ends), np.split(np.log10(p), ends)
         return pd.DataFrame({
             "block": part["block"], "shard": part["shard"],
-            "counts": [_packed(c, np.uint32) for c in counts], "scores": [s.astype(np.float32).tobytes() for s in scores],
+            "counts": [_packed(c, np.uint32) for c in counts], "scores": [_packed(np.rint(-STEPS * s), np.uint16) for s in scores],
+            "spread": part["spread"], "seen": [_packed(s, np.uint32) for s in shard.after_words(part)],
         })
 
     def finish(block: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
         replies, block = replies.sort_values("shard"), block.iloc[0]
-        count = np.concatenate([_unpacked(c, np.uint32) for c in replies["counts"]])
-        score = np.frombuffer(b"".join(replies["scores"]), np.float32).astype(float)
+        count, scores, spread, seen = (
+            np.concatenate([_unpacked(r, kind) for r in replies[name]])
+            for name, kind in (("counts", np.uint32), ("scores", np.uint16), ("spread", np.uint32), ("seen", np.uint32))
+        )
         tokens, size = _unpacked(block["tokens"], np.uint32), np.frombuffer(block["sizes"], np.int64)
         first = np.cumsum(size) - size
+        seen, tokens = seen[tokens], np.repeat(np.arange(len(count)), spread)[tokens]
+        # What follows a word is as frequent as the word.
+        before = np.concatenate([[0], count[tokens][:-1]]).astype(float)
+        before[first] = 0
+        short = 10.0 ** (scores / -STEPS)
+        score = np.log10((np.minimum(seen, before) + word_weight * short[tokens]) / (before + word_weight))
         return pd.DataFrame({
             "doc_id": np.frombuffer(block["docs"], np.int64), "held_out": np.frombuffer(block["held_out"], bool), "n_tokens": size,
             "n_known": np.add.reduceat((count > 0)[tokens].astype(np.int64), first),
-            "base_score": np.add.reduceat(np.log10(shared.value.base(count))[tokens], first), "score": np.add.reduceat(score[tokens], first),
+            "base_score": np.add.reduceat(np.log10(shared.value.base(count))[tokens], first), "score": np.add.reduceat(score, first),
         })
 
-    replies = lists.groupBy("shard").applyInPandas(answer, "block long, shard int, counts binary, scores binary")
+    replies = lists.groupBy("shard").applyInPandas(answer, "block long, shard int, counts binary, scores binary, spread binary, seen binary")
     texts = packed.where("shard = -1").select("block", "docs", "held_out", "sizes", "tokens")
     scored = texts.groupBy("block").cogroup(replies.groupBy("block")).applyInPandas(finish, SCORES)
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tree.n_tokens).cast("long").alias("train_tokens"), "base_score", "score")
