@@ -26,7 +26,7 @@ SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score
 def _packed(numbers: np.ndarray, kind: type) -> bytes:
     """Compressed with all first bytes first, since the last ones vary least."""
     numbers = numbers.astype(kind)
-    return zlib.compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), 1)
+    return zlib.compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), 6)
 
 
 def _unpacked(data: bytes, kind: type) -> np.ndarray:
@@ -68,7 +68,9 @@ def _blocks(documents: DataFrame, shards: int, texts_per_block: int) -> DataFram
             # Words are numbered anew, shard by shard, as the replies will be.
             digest = np.fromiter(map(zlib.crc32, known), np.int64, len(known))
             shard = digest % shards
-            order = np.argsort(shard, kind="stable")
+            # Sorted words take much less room.
+            order = np.array(sorted(range(len(known)), key=known.__getitem__))
+            order = order[np.argsort(shard[order], kind="stable")]
             place = np.empty(len(order), np.int64)
             place[order] = np.arange(len(order))
             before = (np.fromiter(map(_tail, known), np.int64, len(known)) << 16 | digest >> 16)[tokens]
@@ -87,7 +89,7 @@ def _blocks(documents: DataFrame, shards: int, texts_per_block: int) -> DataFram
                 own = slice(first[low], first[high])
                 parts = slice(start[own.start], start[own.stop])
                 out.append((
-                    key, int(shard[order[low]]), None, None, None, None, zlib.compress(b"\n".join(known[i] for i in order[low:high]), 1),
+                    key, int(shard[order[low]]), None, None, None, None, zlib.compress(b"\n".join(known[i] for i in order[low:high]), 6),
                     _packed(np.diff(first[low : high + 1]), np.uint32), _packed(pairs[own] & (1 << 8 * DEPTH) - 1, np.uint32), _packed(counts[own], np.uint32),
                     _packed(spread[own], np.uint32), _packed(whole[parts] & 65535, np.uint16), _packed(seen[parts], np.uint32),
                 ))
