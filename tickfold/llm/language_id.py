@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -162,7 +163,8 @@ def train(labelled: DataFrame, texts_per_language: int = 2000, chars_per_text: i
     shorter texts. The fewer of them a language has, the more its limit leans
     on those of all languages together.
 
-    Without a labelled text that has a letter no language is learnt.
+    Each language is fitted in a task of its own; only finished models reach
+    the driver. Without a labelled text that has a letter no language is learnt.
     """
     rows = labelled.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("hash"))
     share = F.least(F.lit(1.0), texts_per_language / F.approx_count_distinct("hash"))
@@ -172,29 +174,32 @@ def train(labelled: DataFrame, texts_per_language: int = 2000, chars_per_text: i
         .select("lang", "hash", _spread(F.col("text"), chars_per_text).alias("text"))
     )
 
-    def count(texts: pd.DataFrame) -> pd.DataFrame:
-        found = [Counter(), Counter()]
-        own = []
+    def fit(texts: pd.DataFrame) -> pd.DataFrame:
+        """One language's model, and of the texts that calibrate it the sizes,
+        cross-entropies and how far these are from their middle."""
+        lang, counts, held = texts["lang"].iloc[0], Counter(), []
         for text, hash_ in zip(texts["text"], texts["hash"]):
             words = letter_words(text)
-            found[0].update(words) if hash_ % 5 else own.append(" ".join(words))
-        return pd.DataFrame([[texts["lang"].iloc[0], list(found[0]), list(found[0].values()), own]])
-
-    learnt = chosen.groupBy("lang").applyInPandas(count, "lang string, words array<string>, n array<long>, held array<string>")
-    parts = [r for r in learnt.orderBy("lang").collect() if r["words"]]
-    fitted = [CharacterModel.fit(Counter(dict(zip(r["words"], r["n"]))), order) for r in parts]
-    # Without any text to calibrate by, a text must do clearly better than an even guess.
-    models = LanguageModels([r["lang"] for r in parts], fitted, np.full(len(parts), 0.75 * np.log(ALPHABET)), np.zeros(len(parts)), order)
-    calibration = []  # by language: sizes, cross-entropies and how far they are from the language's middle
-    for i, r in enumerate(parts):
-        held = [t.split(" ") for t in r["held"] if t]
+            if hash_ % 5:
+                counts.update(words)
+            elif words:
+                held.append(words)
+        if not counts:
+            return pd.DataFrame([[lang, None, None]], columns=["lang", "model", "calibration"])
+        model, calibration = CharacterModel.fit(counts, order), np.zeros((3, 0))
         if held:
-            memo = _WordMemo(models)
             sizes = np.array([sum(map(len, t)) + len(t) for t in held], float)
-            entropy = -np.array([s[i] for s in memo.of(held)]) / sizes
-            calibration.append(np.stack([sizes, entropy, entropy - np.median(entropy)]))
-        else:
-            calibration.append(np.zeros((3, 0)))
+            memo = _WordMemo(LanguageModels([lang], [model], np.zeros(1), np.zeros(1), order))
+            entropy = -np.array([s[0] for s in memo.of(held)]) / sizes
+            calibration = np.stack([sizes, entropy, entropy - np.median(entropy)])
+        return pd.DataFrame([[lang, pickle.dumps(model), calibration.tobytes()]], columns=["lang", "model", "calibration"])
+
+    learnt = chosen.groupBy("lang").applyInPandas(fit, "lang string, model binary, calibration binary")
+    parts = sorted(learnt.where("model is not null").collect(), key=lambda r: r["lang"])
+    fitted = [pickle.loads(r["model"]) for r in parts]
+    calibration = [np.frombuffer(r["calibration"]).reshape(3, -1) for r in parts]
+    # Without any text to calibrate by, a text must do clearly better than an even guess.
+    models = LanguageModels([r["lang"] for r in parts], fitted, np.full(len(parts), 0.75 * np.log(ALPHABET)), np.zeros(len(parts)), order)
     pooled = np.concatenate([np.zeros((3, 0)), *calibration], axis=1)
     for i, own in enumerate(calibration):
         if pooled.shape[1]:
