@@ -1,8 +1,9 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from tickfold.llm.components import connected_components
+from tickfold.llm.components import connected_components, with_group_total
 from tickfold.llm.near_duplicates import near_duplicates, prefix_length
 
 
@@ -35,14 +36,21 @@ def test_components(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_totals_of_groups_in_parts(spark):
+    rows = [(1, i % 40) for i in range(200)] + [(2, 7), (None, 3)]
+    got = with_group_total(spark.createDataFrame(rows, "a long, b long"), "a", "b", F.count, F.sum, 9).collect()
+    assert sorted((r.a, r.b, r.total) for r in got) == sorted((a, b, 200 if a == 1 else 1) for a, b in rows if a)
+
+
 def test_prefixes_shorten_until_the_recall_is_met():
     assert prefix_length(0.8, 16, 8, 0.999) == 4
     assert prefix_length(0.95, 16, 8, 0.999) == 8
     assert prefix_length(0.1, 2, 8, 0.999) == 1
 
 
-@pytest.mark.parametrize("block", [256, 7])
-def test_matches_brute_force(spark, block):
+@pytest.mark.parametrize("block, held", [(256, 5000), (7, 3)])
+def test_matches_brute_force(spark, monkeypatch, block, held):
+    monkeypatch.setattr("tickfold.llm.near_duplicates.HELD_TEXTS", held)
     rng = random.Random(4)
     word = lambda: "w%d" % rng.randint(0, 400)
     rows = []

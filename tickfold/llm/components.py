@@ -2,15 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickfold.session import cut
 
 
-def _lowest(edges: DataFrame) -> DataFrame:
-    """Each edge (``a``, ``b``) with the lowest ``b`` of its ``a``."""
-    return edges.join(edges.groupBy("a").agg(F.min("b").alias("low")), "a")
+def with_group_total(rows: DataFrame, key: str, value: str, total: Callable[[str], Column], merge: Callable[[str], Column], parts: int) -> DataFrame:
+    """``rows`` with a column ``total`` over all rows of the same ``key``.
+
+    Rows are dealt to ``parts`` parts of their group by ``value``, and the
+    total goes to each part by itself, so that no task gets a whole large
+    group. ``merge`` makes one total of those of the parts.
+    """
+    rows = rows.withColumn("part", F.pmod(F.xxhash64(value), F.lit(parts)))
+    partial = rows.groupBy(key, "part").agg(total(value).alias("total"))
+    whole = partial.groupBy(key).agg(merge("total").alias("total"))
+    return rows.join(partial.select(key, "part").join(whole, key), [key, "part"]).drop("part")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,17 +33,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     each node to its smallest one, then link the smaller neighbours likewise.
     The number of rounds grows with the logarithm of the longest chain.
     Links to oneself and repeated links don't matter; no links give no rows.
+    The links of one node are spread over as many parts as the root of the
+    number of all links, so a node that most others hang on is no task's own.
     """
-    edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
-    state = None
-    while True:
+    edges = cut(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct())
+    size, state = edges.count(), None
+    while size:
+        parts = math.isqrt(size) + 1
+        lowest = lambda links: with_group_total(links, "a", "b", F.min, F.min, parts)
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = _lowest(both).where("b > a").select(F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct()
-        small = _lowest(large)
-        small = small.select("a", F.col("low").alias("b")).unionByName(
-            small.where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        large = lowest(both).where("b > a").select(F.col("b").alias("a"), F.least("a", "total").alias("b")).distinct()
+        small = lowest(large)
+        small = small.select("a", F.col("total").alias("b")).unionByName(
+            small.where("b > total").select(F.col("b").alias("a"), F.col("total").alias("b"))
         )
         edges = cut(small.distinct())
         before, state = state, edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first()
-        if state == before or not state[0]:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
+        size = state[0]
+        if state == before:
+            break
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -10,12 +11,12 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickfold.llm.components import connected_components
+from tickfold.llm.components import connected_components, with_group_total
 from tickfold.llm.words import ALPHANUMERIC, words
 from tickfold.session import cut
 
 STEP = np.uint64(0x9E3779B97F4A7C15)
-SPREAD = np.uint64(0xD6E8FEB86659FD93)
+HELD_TEXTS = 5000  # texts of one branch that are compared at a time, besides its leaders
 
 
 class _WordHashes(dict):
@@ -94,25 +95,32 @@ def _forest_links(texts: DataFrame, trees: int, length: int, threshold: float) -
         branch, ids, signatures = None, [], []
 
         def links() -> pd.DataFrame:
-            """Every text of the branch with the smallest one it hangs together with."""
+            """Every text at hand with the first leader it hangs together
+            with. Only the leaders are kept for the rest of the branch."""
+            leaders = []
             all_ids, own = np.array(ids, np.int64), np.frombuffer(b"".join(signatures), np.uint32).reshape(len(ids), -1)
             left, root = np.arange(len(ids)), np.arange(len(ids))
-            while len(left) > 1:
+            while len(left):
+                leaders.append(left[0])
                 alike = (own[left] == own[left[0]]).mean(axis=1)
                 near_by = root[left[alike >= wide]]
                 root[np.isin(root, near_by)] = near_by.min()
                 far = alike < near
                 far[0] = False
                 left = left[far]
-            return pd.DataFrame({"a": all_ids, "b": all_ids[root]})[root != np.arange(len(ids))]
+            ids[:], signatures[:] = [ids[i] for i in leaders], [signatures[i] for i in leaders]
+            return pd.DataFrame({"a": all_ids, "b": all_ids[root]})[root != np.arange(len(root))]
 
-        found = []
+        found, full = [], HELD_TEXTS
         for part in parts:
             for key, doc, signature in zip(part["branch"], part["doc_id"], part["signature"]):
                 if key != branch:
                     if len(ids) > 1:
                         found.append(links())
-                    branch, ids, signatures = key, [], []
+                    branch, ids, signatures, full = key, [], [], HELD_TEXTS
+                elif len(ids) >= full:
+                    found.append(links())
+                    full = 2 * len(ids) + HELD_TEXTS
                 ids.append(doc)
                 signatures.append(signature)
             if found:
@@ -218,11 +226,10 @@ def near_duplicates(
     )
     texts = cut(sketches.groupBy("content").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("signature").alias("signature")))
     clusters = connected_components(_forest_links(texts, trees, length, threshold))
-    roots = clusters.groupBy(F.col("root").alias("cluster")).agg((F.count("*") + 1).alias("n"))
-    members = clusters.select(F.col("node").alias("doc_id"), F.col("root").alias("cluster")).unionByName(
-        roots.select(F.col("cluster").alias("doc_id"), "cluster")
-    )
-    members = members.join(roots, "cluster").join(texts.select("doc_id", "content", "copies"), "doc_id")
+    members = clusters.select(F.col("node").alias("doc_id"), F.col("root").alias("cluster"))
+    members = members.unionByName(members.select(F.col("cluster").alias("doc_id"), "cluster").distinct())
+    members = with_group_total(members, "cluster", "doc_id", F.count, F.sum, math.isqrt(clusters.count()) + 1)
+    members = members.withColumnRenamed("total", "n").join(texts.select("doc_id", "content", "copies"), "doc_id")
     verified = cut(_verify(documents, members, shingle_words, threshold, block))
     classes = connected_components(verified.select("a", "b"))
     links = verified.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
