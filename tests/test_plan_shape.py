@@ -4,9 +4,10 @@ Python never runs in it. Prices are made up for the test."""
 import datetime as dt
 import re
 
+import pandas as pd
 from pyspark.sql import functions as F
 
-from tickfold.operators import risk
+from tickfold.operators import adjustments, risk, sampling
 from tickfold.plans import backtest
 
 
@@ -37,4 +38,16 @@ def test_plan_size_does_not_depend_on_days_or_runs(spark):
 def test_no_row_at_a_time_python(spark):
     plan = replay_plan(spark, 5, 2)
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert plan.count("FlatMapGroupsInPandas") == 1
+    # Many portfolios share one call of the only Python step.
+    assert plan.count("FlatMapGroupsInPandas") == 0 and plan.count("MapInPandas") == 1
+
+
+def test_cash_does_not_depend_on_how_portfolios_fall_into_batches():
+    rows = pd.DataFrame(
+        [(1, 1, -1, 100.0), (1, 3, 1, 0.5), (1, 4, 1, 0.2), (1, 4, 3, 2.0), (2, 1, -1, 7.0), (2, 4, 1, 1.0), (2, 4, 3, 9.0)],
+        columns=["run_id", "e", "j", "k"],
+    )
+    for size in (1, 2, 3, 7):
+        batches = (rows[at : at + size] for at in range(0, len(rows), size))
+        found = pd.concat(backtest._cash_solver(["run_id"])(batches))
+        assert found.values.tolist() == [[1, 1, 100], [1, 3, 50], [1, 4, 120], [2, 1, 7], [2, 4, 7]]
