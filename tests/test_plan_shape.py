@@ -51,3 +51,10 @@ def test_cash_does_not_depend_on_how_portfolios_fall_into_batches():
         batches = (rows[at : at + size] for at in range(0, len(rows), size))
         found = pd.concat(backtest._cash_solver(["run_id"])(batches))
         assert found.values.tolist() == [[1, 1, 100], [1, 3, 50], [1, 4, 120], [2, 1, 7], [2, 4, 7]]
+
+
+def test_draws_are_spread_over_tasks_however_small_their_rows(spark):
+    days = [(dt.date(2021, 1, 1) + dt.timedelta(days=i), s) for i in range(60) for s in "ABCDEFGH"]
+    quotes = spark.createDataFrame(days, "trade_date date, symbol string")
+    baskets = sampling.sample_baskets(spark, quotes, 3, 1)
+    assert baskets._jdf.queryExecution().executedPlan().toString().count("REPARTITION_BY_NUM") == 1
