@@ -58,3 +58,13 @@ def test_draws_are_spread_over_tasks_however_small_their_rows(spark):
     quotes = spark.createDataFrame(days, "trade_date date, symbol string")
     baskets = sampling.sample_baskets(spark, quotes, 3, 1)
     assert baskets._jdf.queryExecution().executedPlan().toString().count("REPARTITION_BY_NUM") == 1
+
+
+def test_adjusting_prices_sorts_once_in_tasks_of_a_fixed_share(spark):
+    prices = spark.createDataFrame([("A", dt.date(2021, 1, 4), 1.0)], "symbol string, trade_date date, close double")
+    actions = spark.createDataFrame(
+        [], "action_id long, symbol string, ex_date date, kind string, ratio double, amount double"
+    )
+    plan = adjustments.adjust_prices(prices, actions)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_NUM") == 1
+    assert len(re.findall(r"Sort \[symbol", plan)) == 1

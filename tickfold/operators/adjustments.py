@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickfold.session import spread
+
 
 def adjust_prices(prices: DataFrame, actions: DataFrame) -> DataFrame:
     """Every clean price with its ``factor`` and ``adjusted_close``.
@@ -23,30 +25,29 @@ def adjust_prices(prices: DataFrame, actions: DataFrame) -> DataFrame:
     has no price on one side of ``ex_date``.
 
     Prices and actions are put in one date order per symbol, so neither is
-    joined to the other by a range; a symbol has one price per date.
+    joined to the other by a range; a symbol has one price per date. All that a
+    row needs comes from that one order, latest first, so a task sorts once.
     """
     once = actions.where("symbol is not null and ex_date is not null").dropDuplicates(["action_id"])
+    ratio, amount, prior = F.col("ratio"), F.col("amount"), F.col("prior")
     events = prices.select("symbol", "trade_date", "close").unionByName(
-        once.select("symbol", F.col("ex_date").alias("trade_date"), "kind", "ratio", "amount"),
+        once.select(
+            "symbol", F.col("ex_date").alias("trade_date"),
+            F.when((F.col("kind") == "split") & (ratio > 0) & (ratio < float("inf")), 1 / ratio).alias("split"),
+            F.when((F.col("kind") == "dividend") & (amount > 0), amount).alias("dividend"),
+        ),
         allowMissingColumns=True,
-    )
+    ).withColumn("priced", F.col("close").isNotNull())
     # An action comes before the prices of its own date.
-    priced = F.col("close").isNotNull()
-    symbol = Window.partitionBy("symbol")
-    before = symbol.orderBy("trade_date", priced).rowsBetween(Window.unboundedPreceding, -1)
-    after = symbol.orderBy(F.desc("trade_date"), priced.desc()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    ratio, amount, prior = F.col("ratio"), F.col("amount"), F.col("prior")
-    effect = F.when(
-        (F.col("kind") == "split") & (ratio > 0) & (ratio < float("inf")), 1 / ratio
-    ).when((F.col("kind") == "dividend") & (amount > 0) & (amount < prior), 1 - amount / prior)
-    counts = ~priced & prior.isNotNull() & (F.col("later_prices") > 0) & effect.isNotNull()
+    latest_first = Window.partitionBy("symbol").orderBy(F.desc("trade_date"), F.desc("priced"))
+    after = latest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    dividend = F.when(F.col("dividend") < prior, 1 - F.col("dividend") / prior)
+    effect = F.when(~F.col("priced") & prior.isNotNull() & (F.col("later_prices") > 0), F.coalesce("split", dividend))
     return (
-        events.withColumn("prior", F.last("close", ignorenulls=True).over(before))
+        spread(events, "symbol").withColumn("prior", F.expr("lead(close) ignore nulls").over(latest_first))
         .withColumn("later_prices", F.count("close").over(after))
-        .withColumn("factor", F.product(F.when(counts, effect).otherwise(1.0)).over(after))
-        .where(priced)
+        .withColumn("factor", F.product(F.coalesce(effect, F.lit(1.0))).over(after))
+        .where("priced")
         .select("symbol", "trade_date", "close", "factor", (F.col("close") * F.col("factor")).alias("adjusted_close"))
     )
 
