@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tickfold.functions.scalars import literal_of
 
 from tickfold.functions.hashing import seeded_hash, uniform_index
-from tickfold.session import spread
+from tickfold.session import cut, spread
 
 # Symbols are spread over this many hash buckets to number them 0..N-1
 # without funnelling the universe through one task.
@@ -113,8 +113,10 @@ def sample_anchor(prices: DataFrame, seed: int) -> DataFrame:
 def draw_pools(spark: SparkSession, universe: DataFrame, settings: DataFrame, group: list[str]) -> DataFrame:
     """Pools for many backtests: ``settings`` has ``*group, pool_size, seed``;
     each group gets draws 1..pool_size exactly as ``sample_pool`` draws them."""
-    indexed = dense_index(universe.select("symbol").distinct(), "symbol")
-    n = literal_of(indexed.select(F.count(F.lit(1))))
+    # One row per symbol, read several times: the prices behind it are read once.
+    symbols = cut(universe.select("symbol").distinct())
+    indexed = dense_index(symbols, "symbol")
+    n = literal_of(symbols.select(F.count(F.lit(1))))
     draws = settings.select(
         *group, "seed", F.explode(F.sequence(F.lit(1).cast("long"), F.col("pool_size").cast("long"))).alias("draw")
     )
