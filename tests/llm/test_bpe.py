@@ -2,11 +2,14 @@ import hashlib
 import os
 import random
 import unicodedata
+from collections.abc import Iterator
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tickfold.llm.bpe import Encoder, Vocabulary
+from tickfold.llm.bpe import Encoder, Vocabulary, _encoder
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 ODD = [
@@ -50,3 +53,20 @@ def test_known_words_are_bounded_by_size(monkeypatch):
     for _ in range(300):
         encoder.encode(" ".join("".join(rng.choices("abcdefg", k=9)) for _ in range(20)))
         assert len(encoder.memo) + len(encoder.pieces) < 150
+
+
+def test_workers_keep_no_words_after_a_task(spark, library):
+    vocabulary = Vocabulary(spark, PATH)
+    shared = vocabulary.shared
+    docs = spark.createDataFrame([(f"some words, word {i}",) for i in range(450)], "text string").coalesce(1)
+
+    @F.arrow_udf("long")
+    def held(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for part in parts:
+            yield pa.array([_encoder(shared.value).held] * len(part), pa.int64())
+
+    for coded in (vocabulary.encode, vocabulary.round_trip):
+        rows = docs.select("text", coded("text").alias("coded")).collect()
+        sizes = [len(library.encode(r["text"], add_special_tokens=False).ids) for r in rows]
+        assert [len(r["coded"]) if coded == vocabulary.encode else r["coded"]["n_tokens"] for r in rows] == sizes
+        assert docs.select(held("text").alias("held")).distinct().collect() == [(0,)]

@@ -31,8 +31,9 @@ CHUNK = regex.compile(f"[^{SPACES}]+")
 PIECE = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{SPACES}\p{{L}}\p{{N}}]+")
 WORD_END = "\n"  # stands for the word-end suffix; no byte is spelt so
 MEMO = 200_000  # pairs of tokens to remember
-MEMO_BYTES = 160 * 2**20  # and words, by their size and what Python adds to each
+MEMO_BYTES = 80 * 2**20  # and words, by their size and what Python adds to each
 ENTRY_BYTES = 200
+TEXTS = 200  # whose ids leave the Python worker together
 
 
 def byte_letters() -> list[str]:
@@ -160,10 +161,15 @@ class Encoder:
             plain = plain.replace("Σ", "σ").lower()  # no final sigma
             for piece in PIECE.finditer(_settled(plain)):
                 word = plain[piece.start() : piece.end()]
-                if word not in self.pieces:
-                    self.pieces[word] = np.array(self.piece(word), np.int32).tobytes()
-                    self.held += len(word) + len(self.pieces[word]) + ENTRY_BYTES
-                ids += self.pieces[word]
+                known = self.pieces.get(word)
+                if known is None and not self.special_pattern.search(word):
+                    known = self.memo.get(word)  # it also stood alone
+                if known is None:
+                    known = np.array(self.piece(word), np.int32).tobytes()
+                    if word != text:  # else the chunk itself is remembered
+                        self.pieces[word] = known
+                        self.held += len(word) + len(known) + ENTRY_BYTES
+                ids += known
             if found:
                 ids += np.int32(self.special[found[0]]).tobytes()
                 done = found.end()
@@ -172,15 +178,20 @@ class Encoder:
     def encode(self, text: str) -> np.ndarray:
         chunks = CHUNK.findall(text) if NOT_SPACES.search(text) else text.split()
         if self.held > MEMO_BYTES:
-            self.memo.clear()
-            self.pieces.clear()
-            self.held = 0
+            self.forget()
         memo = self.memo
         for chunk in set(chunks).difference(memo):
             memo[chunk] = self.chunk(chunk)
             self.held += len(chunk) + len(memo[chunk]) + ENTRY_BYTES
         return np.frombuffer(b"".join(map(memo.__getitem__, chunks)), np.int32)
 
+    def forget(self) -> None:
+        """Free the memory of all words and pairs met so far."""
+        self.memo.clear()
+        self.pieces.clear()
+        self.apart.clear()
+        self.held = 0
+
 
 class OffsetTable:
     """The spellings of all ids in one string, and where each begins."""
@@ -222,16 +233,26 @@ class Vocabulary:
         """The token ids of whole texts, as the ``tokenizers`` library gives
         them without added special tokens. Null counts as the empty text,
         which has no tokens. Special tokens spelt out in a text are encoded
-        as such, as the library does."""
+        as such, as the library does.
+
+        A Python worker holds the ids of a few texts at a time, and the words
+        it has met only until its task ends: workers live on and share their
+        executor's memory with whatever runs next."""
         shared = self.shared
 
-        def encode(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        @F.arrow_udf("array<int>")
+        def encode(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encoder = _encoder(shared.value)
-            for part in parts:
-                yield pd.Series([encoder.encode(t or "") for t in part], dtype=object)
+            try:
+                for part in parts:
+                    for at in range(0, len(part), TEXTS):
+                        ids = [encoder.encode(text.as_py() or "") for text in part[at : at + TEXTS]]
+                        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                        yield pa.ListArray.from_arrays(ends, np.concatenate(ids))
+            finally:
+                encoder.forget()
 
-        encode.__annotations__ = {"parts": Iterator[pd.Series], "return": Iterator[pd.Series]}
-        return F.pandas_udf(encode, "array<int>")(text)
+        return encode(text)
 
     def decode(self, ids: Column | str) -> Column:
         """The texts of token ids: their spellings joined by spaces, since
@@ -257,15 +278,18 @@ class Vocabulary:
         def digest(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encoder, table = _encoder(shared.value), _offset_table(shared.value)
             numbers = OffsetTable(map(str, range(len(table.size))))
-            for part in parts:
-                rows = []
-                for text in part:
-                    ids = encoder.encode(text.as_py() or "")
-                    spelt = [t.spell(ids) if len(ids) else b"" for t in (numbers, table)]
-                    rows.append((len(ids), *(hashlib.sha256(t).hexdigest() for t in spelt)))
-                counts, *digests = zip(*rows) if rows else ((), (), ())
-                columns = pa.array(counts, pa.int64()), *(pa.array(d, pa.string()) for d in digests)
-                yield pa.StructArray.from_arrays(columns, ["n_tokens", "ids", "decoded"])
+            try:
+                for part in parts:
+                    rows = []
+                    for text in part:
+                        ids = encoder.encode(text.as_py() or "")
+                        spelt = [t.spell(ids) if len(ids) else b"" for t in (numbers, table)]
+                        rows.append((len(ids), *(hashlib.sha256(t).hexdigest() for t in spelt)))
+                    counts, *digests = zip(*rows) if rows else ((), (), ())
+                    columns = pa.array(counts, pa.int64()), *(pa.array(d, pa.string()) for d in digests)
+                    yield pa.StructArray.from_arrays(columns, ["n_tokens", "ids", "decoded"])
+            finally:
+                encoder.forget()
 
         return digest(text)
 
