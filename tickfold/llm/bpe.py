@@ -31,7 +31,7 @@ CHUNK = regex.compile(f"[^{SPACES}]+")
 PIECE = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{SPACES}\p{{L}}\p{{N}}]+")
 WORD_END = "\n"  # stands for the word-end suffix; no byte is spelt so
 MEMO = 200_000  # pairs of tokens to remember
-MEMO_BYTES = 80 * 2**20  # and words, by their size and what Python adds to each
+MEMO_BYTES = 160 * 2**20  # and words, by their size and what Python adds to each
 ENTRY_BYTES = 200
 TEXTS = 200  # whose ids leave the Python worker together
 
@@ -96,6 +96,7 @@ class Encoder:
         self.memo: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
         self.held = 0
+        self.limit = MEMO_BYTES
 
     def _first_across(self, a: int, b: int) -> tuple[int, int] | None:
         """The first merge that joins the end of ``a`` with the start of
@@ -177,7 +178,7 @@ class Encoder:
 
     def encode(self, text: str) -> np.ndarray:
         chunks = CHUNK.findall(text) if NOT_SPACES.search(text) else text.split()
-        if self.held > MEMO_BYTES:
+        if self.held > self.limit:
             self.forget()
         memo = self.memo
         for chunk in set(chunks).difference(memo):
@@ -243,6 +244,7 @@ class Vocabulary:
         @F.arrow_udf("array<int>")
         def encode(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encoder = _encoder(shared.value)
+            encoder.limit = MEMO_BYTES // 2  # ids take room too
             try:
                 for part in parts:
                     for at in range(0, len(part), TEXTS):
@@ -278,6 +280,7 @@ class Vocabulary:
         def digest(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encoder, table = _encoder(shared.value), _offset_table(shared.value)
             numbers = OffsetTable(map(str, range(len(table.size))))
+            encoder.limit = MEMO_BYTES
             try:
                 for part in parts:
                     rows = []
